@@ -14,3 +14,21 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle plateflow's functions by value when Spark sends Python UDFs to executors.
+
+    Executors then need no installed copy of the package; its pandas UDFs travel with the
+    tasks that use them.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

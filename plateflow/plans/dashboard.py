@@ -23,6 +23,25 @@ FROM deliveries GROUP BY restaurant_id
 """
 
 
+RESTAURANT_DELIVERY_METRICS_NAMED_SQL = """
+WITH snap AS (SELECT DISTINCT restaurant_id, name, cuisine, snapshot_date FROM restaurant_snapshots),
+seq AS (
+  SELECT *, LAG(snapshot_date) OVER w AS prev_date, LAG(name) OVER w AS prev_name,
+         LAG(cuisine) OVER w AS prev_cuisine,
+         ROW_NUMBER() OVER (PARTITION BY restaurant_id ORDER BY snapshot_date DESC) AS from_last
+  FROM snap WINDOW w AS (PARTITION BY restaurant_id ORDER BY snapshot_date)),
+changes AS (
+  SELECT restaurant_id, name, cuisine, snapshot_date,
+         ROW_NUMBER() OVER (PARTITION BY restaurant_id ORDER BY snapshot_date DESC) AS newest
+  FROM seq
+  WHERE prev_date IS NULL OR name IS DISTINCT FROM prev_name OR cuisine IS DISTINCT FROM prev_cuisine),
+current AS (SELECT restaurant_id, name, cuisine FROM changes WHERE newest = 1),
+m AS (SELECT restaurant_id, COUNT(*) AS delivery_count, AVG(delivery_time) AS avg_delivery_time
+      FROM deliveries GROUP BY restaurant_id)
+SELECT m.restaurant_id, c.name, c.cuisine, m.delivery_count, m.avg_delivery_time
+FROM m LEFT JOIN current AS c ON m.restaurant_id = c.restaurant_id
+"""
+
 def daily_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per order day, null day first."""
     return metrics.daily_order_metrics(read_by_name(spark, "food_orders", source_dir))

@@ -53,6 +53,47 @@ RESTAURANT_DIMENSION_UPSERT_SQL = f"""
 SELECT * FROM ({RESTAURANT_DIMENSION_SCD2_SQL}) AS versions WHERE is_current
 """
 
+ORDER_RESTAURANT_AS_OF_SQL = f"""
+SELECT o.order_id, o.restaurant_id, o.order_ts, v.name, v.cuisine
+FROM food_orders AS o
+LEFT JOIN ({RESTAURANT_DIMENSION_SCD2_SQL}) AS v
+  ON o.restaurant_id = v.restaurant_id AND v.effective_date <= o.order_ts
+ AND (v.end_date IS NULL OR o.order_ts < v.end_date)
+"""
+
+RESTAURANT_DIMENSION_FROM_FEED_SQL = r"""
+WITH parsed AS (
+  SELECT fetched_at,
+         CASE WHEN regexp_matches(payload, '^\s*\{.*\}\s*$', 's') THEN TRY(json(payload)) END AS j
+  FROM restaurant_responses),
+feed AS (
+  SELECT fetched_at,
+         CASE WHEN json_type(j, '$.restaurant.R.res_id') = 'VARCHAR' THEN j ->> '$.restaurant.R.res_id'
+              WHEN json_type(j, '$.restaurant.R.res_id') NOT IN ('NULL', 'OBJECT', 'ARRAY')
+              THEN CAST(json_extract(j, '$.restaurant.R.res_id') AS VARCHAR) END AS restaurant_id,
+         CASE WHEN json_type(j, '$.restaurant.name') <> 'NULL' THEN j ->> '$.restaurant.name' END AS name,
+         CASE WHEN json_type(j, '$.restaurant.cuisines') <> 'NULL' THEN j ->> '$.restaurant.cuisines' END AS cuisine
+  FROM parsed),
+daily AS (
+  SELECT restaurant_id, name, cuisine, CAST(timezone('UTC', fetched_at) AS DATE) AS snapshot_date,
+         ROW_NUMBER() OVER (PARTITION BY restaurant_id, CAST(timezone('UTC', fetched_at) AS DATE)
+                            ORDER BY fetched_at DESC) AS rn
+  FROM feed WHERE restaurant_id IS NOT NULL),
+snap AS (SELECT restaurant_id, name, cuisine, snapshot_date FROM daily WHERE rn = 1),
+seq AS (
+  SELECT *, LAG(snapshot_date) OVER w AS prev_date, LAG(name) OVER w AS prev_name,
+         LAG(cuisine) OVER w AS prev_cuisine
+  FROM snap WINDOW w AS (PARTITION BY restaurant_id ORDER BY snapshot_date)),
+changes AS (
+  SELECT restaurant_id, name, cuisine, CAST(snapshot_date AS TIMESTAMP) AS effective_date FROM seq
+  WHERE prev_date IS NULL OR name IS DISTINCT FROM prev_name OR cuisine IS DISTINCT FROM prev_cuisine)
+SELECT restaurant_id, name, cuisine,
+       LEAD(effective_date) OVER (PARTITION BY restaurant_id ORDER BY effective_date) IS NULL AS is_current,
+       effective_date,
+       LEAD(effective_date) OVER (PARTITION BY restaurant_id ORDER BY effective_date) AS end_date
+FROM changes
+"""
+
 _MERGES = {"scd2": dims.scd2_merge, "upsert": dims.upsert_merge}
 
 

@@ -11,6 +11,10 @@ from plateflow.sources.files import export_parquet
 from plateflow.sources.tables import read_source
 
 
+PARQUET_EXPORT_SQL = "SELECT * FROM food_orders"
+
+CATALOG_TABLE_ROUNDTRIP_SQL = "SELECT * FROM restaurant_snapshots"
+
 def parquet_export(spark: SparkSession, source_dir: str, target_uri: str | None = None,
                    partition_by_date: bool = True) -> DataFrame:
     """Export the landed orders to a Parquet folder (by order date) and read it back."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.timeutil import timestamp_lit
 from plateflow.operators import utilization
 from plateflow.schemas import SOURCE_TABLES
+from plateflow.sources.catalog import append_table
 from plateflow.sources.tables import read_source
 
 HOURLY_UTILIZATION_SQL = """
@@ -98,7 +99,7 @@ def log_metrics(spark: SparkSession, metrics, table: str = "pipeline_metrics",
     rows = metric_rows(spark, metrics, at)
     if isinstance(metrics, dict) and not metrics:
         return rows
-    rows.write.format(fmt).mode("append").saveAsTable(table)
+    append_table(rows, table, fmt)
     return spark.table(table).where(F.col("timestamp") == timestamp_lit(at))
 
 

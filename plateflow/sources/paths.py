@@ -28,3 +28,8 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write job finished in ``path`` (it left a ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.schemas import SOURCE_TABLES
+from plateflow.sources.paths import is_file
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -33,10 +34,14 @@ def stream_source(spark: SparkSession, source_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a file stream: every new Parquet file becomes new input.
 
-    The schema is taken from the files already there, as a stream needs it up front.
+    The schema is taken from the files already there, as a stream needs it up front. A
+    table landed as a folder is watched as a whole; a table that is a single file is
+    watched through its parent folder, restricted to that file name.
     """
     path = table_path(source_dir, name)
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
     return reader.parquet(path)
