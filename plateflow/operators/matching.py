@@ -29,8 +29,9 @@ from plateflow.session import work_root
 
 # Upper bound of (largest / smallest) ratio of ellipsoidal to spherical distance, rounded up.
 CANDIDATE_FACTOR = 1.011
-# Cube sides in km; the last spans the globe (the largest chord is about 12,742 km).
-DEFAULT_RADII_KM = (1.0, 4.0, 16.0, 64.0, 256.0, 1024.0, 4096.0, 13000.0)
+# Cube sides in km, growing eightfold; the last spans the globe (the largest chord is about
+# 12,742 km). Small first cubes keep the candidate count per pickup low in dense cities.
+DEFAULT_RADII_KM = (0.5, 4.0, 32.0, 256.0, 2048.0, 13000.0)
 
 _NEIGHBOURS = list(product((-1, 0, 1), repeat=3))
 
@@ -92,9 +93,9 @@ def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
         found.append(done.select("p_lat", "p_lon", "driver_id", "d_lat", "d_lon"))
         if last:
             break
-        remaining = (remaining.join(done.select("p_lat", "p_lon").distinct(),
-                                    ["p_lat", "p_lon"], "left_anti")
-                     .checkpoint(eager=True))
+        # built from checkpointed tables only, so it is cheap to recompute
+        remaining = remaining.join(done.select("p_lat", "p_lon").distinct(),
+                                   ["p_lat", "p_lon"], "left_anti")
         if remaining.isEmpty():
             break
     settled = reduce(DataFrame.unionByName, found)
