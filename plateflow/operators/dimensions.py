@@ -89,6 +89,25 @@ def empty_dimension(spark, key: str = "restaurant_id",
     return spark.createDataFrame([], ddl)
 
 
+def _merge_join(dimension_current: DataFrame, snapshot: DataFrame, key: str,
+                attrs: tuple[str, ...]) -> tuple[DataFrame, Column, Column]:
+    """Full outer join of a validated snapshot with the current versions, plus the
+    ``known`` (key has a current version) and ``changed`` (new or different) conditions.
+
+    The validated snapshot is already hash-partitioned by key, so only the dimension side
+    is shuffled for the join.
+    """
+    snap = (validated_snapshot(snapshot.select(key, *attrs), key, attrs)
+            .withColumn("_in_snap", F.lit(True)))
+    cur = dimension_current.select(key, *[F.col(a).alias(f"_cur_{a}") for a in attrs],
+                                   F.col("effective_date").alias("_cur_from"))
+    joined = snap.join(cur, key, "full")
+    known = F.col("_cur_from").isNotNull()
+    same = _same([F.col(a) for a in attrs], [F.col(f"_cur_{a}") for a in attrs])
+    changed = F.col("_in_snap").isNotNull() & (~known | ~same)
+    return joined, known, changed
+
+
 def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "restaurant_id",
                attrs: tuple[str, ...] = ("name", "cuisine")) -> DataFrame:
     """Merge one full snapshot into a type 2 dimension at instant ``as_of``.
@@ -97,31 +116,27 @@ def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "res
     new one opened; unchanged keys, keys absent from the snapshot and closed versions are
     left alone. Merging the same snapshot again changes nothing. A change at or before the
     current version's ``effective_date`` fails the job, so history cannot fold back.
+    One join per merge: each joined row yields its kept or closed current version and, when
+    changed, the opened one.
     """
     as_of_col = timestamp_lit(as_of)
-    snap = validated_snapshot(snapshot.select(key, *attrs), key, attrs)
-    current = dimension.where(F.col("is_current"))
-    history = dimension.where(~F.col("is_current"))
-    cur = current.select(key, *[F.col(a).alias(f"_cur_{a}") for a in attrs],
-                         F.col("effective_date").alias("_cur_from"), F.lit(True).alias("_known"))
-    joined = snap.join(cur, key, "left")
-    changed = (F.col("_known").isNull()
-               | ~_same([F.col(a) for a in attrs], [F.col(f"_cur_{a}") for a in attrs]))
-    guarded_from = (F.when(F.col("_cur_from") >= as_of_col,
-                           F.raise_error(F.lit("merge instant is not after the current version")))
-                    .otherwise(as_of_col))
-    opened = (joined.where(changed)
-              .select(key, *attrs, F.lit(True).alias("is_current"),
-                      guarded_from.alias("effective_date"),
-                      F.lit(None).cast("timestamp").alias("end_date")))
-    touched = opened.select(key)
-    closed = (current.join(touched, key, "left_semi")
-              .withColumn("is_current", F.lit(False))
-              .withColumn("end_date", as_of_col))
-    kept = current.join(touched, key, "left_anti")
     cols = [key, *attrs, "is_current", "effective_date", "end_date"]
-    return (history.select(cols).unionByName(kept.select(cols))
-            .unionByName(closed.select(cols)).unionByName(opened.select(cols)))
+    history = dimension.where(~F.col("is_current")).select(cols)
+    joined, known, changed = _merge_join(dimension.where(F.col("is_current")), snapshot, key, attrs)
+    opened_from = (F.when(known & (F.col("_cur_from") >= as_of_col),
+                          F.raise_error(F.lit("merge instant is not after the current version")))
+                   .otherwise(as_of_col))
+    existing = F.when(known, F.struct(
+        F.col(key).alias(key), *[F.col(f"_cur_{a}").alias(a) for a in attrs],
+        (~changed).alias("is_current"), F.col("_cur_from").alias("effective_date"),
+        F.when(changed, as_of_col).alias("end_date")))
+    opened = F.when(changed, F.struct(
+        F.col(key).alias(key), *[F.col(a).alias(a) for a in attrs],
+        F.lit(True).alias("is_current"), opened_from.alias("effective_date"),
+        F.lit(None).cast("timestamp").alias("end_date")))
+    versions = (joined.select(F.explode(F.array(existing, opened)).alias("_v"))
+                .where(F.col("_v").isNotNull()).select("_v.*"))
+    return history.unionByName(versions.select(cols))
 
 
 def upsert_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "restaurant_id",
@@ -131,19 +146,12 @@ def upsert_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "r
     Every row stays current; ``effective_date`` is when the values were last set.
     """
     as_of_col = timestamp_lit(as_of)
-    snap = validated_snapshot(snapshot.select(key, *attrs), key, attrs)
-    cur = dimension.select(key, *[F.col(a).alias(f"_cur_{a}") for a in attrs],
-                           F.lit(True).alias("_known"))
-    joined = snap.join(cur, key, "left")
-    changed = (F.col("_known").isNull()
-               | ~_same([F.col(a) for a in attrs], [F.col(f"_cur_{a}") for a in attrs]))
-    opened = (joined.where(changed)
-              .select(key, *attrs, F.lit(True).alias("is_current"),
-                      as_of_col.alias("effective_date"),
-                      F.lit(None).cast("timestamp").alias("end_date")))
-    kept = dimension.join(opened.select(key), key, "left_anti")
-    cols = [key, *attrs, "is_current", "effective_date", "end_date"]
-    return kept.select(cols).unionByName(opened.select(cols))
+    joined, _, changed = _merge_join(dimension, snapshot, key, attrs)
+    return joined.select(
+        key, *[F.when(changed, F.col(a)).otherwise(F.col(f"_cur_{a}")).alias(a) for a in attrs],
+        F.lit(True).alias("is_current"),
+        F.when(changed, as_of_col).otherwise(F.col("_cur_from")).alias("effective_date"),
+        F.lit(None).cast("timestamp").alias("end_date"))
 
 
 def label_as_of(facts: DataFrame, dimension: DataFrame, ts_col: str,

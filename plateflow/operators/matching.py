@@ -11,9 +11,11 @@ is at most ``r`` the pickup is settled exactly at this level. Unsettled pickups
 larger cubes, ending with cubes that span the globe.
 
 Pickups that share coordinates are matched once per distinct point. Each level's
-candidates and the still-unsettled points are checkpointed, so the levels do not recompute
-each other and a lost executor only repeats its own level. The ellipsoidal distance (a
-pandas UDF) runs only on the few candidates left per point.
+candidates are checkpointed and the unsettled points are derived from checkpointed tables
+only, so levels do not recompute each other and a lost executor only repeats its own level.
+Once the unsettled points times the fleet size fits a pair budget, the remaining points go
+straight to the globe-spanning level, so sparse regions do not climb every cube size. The
+ellipsoidal distance (a pandas UDF) runs only on the few candidates left per point.
 """
 
 from __future__ import annotations
@@ -69,10 +71,20 @@ def _candidates(points: DataFrame, drivers: DataFrame, r: float, last: bool) ->
             .withColumn("settled", settled))
 
 
+# Once (unsettled points x drivers) is at most this many pairs, the remaining points are
+# compared with every driver directly instead of climbing the remaining cube sizes.
+DEFAULT_MAX_DIRECT_PAIRS = 20_000_000
+
+
 def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
-                              radii_km: tuple[float, ...] = DEFAULT_RADII_KM) -> DataFrame:
+                              radii_km: tuple[float, ...] = DEFAULT_RADII_KM,
+                              max_direct_pairs: int = DEFAULT_MAX_DIRECT_PAIRS) -> DataFrame:
     """``p_lat, p_lon, driver_id, d_lat, d_lon, distance`` for every valid pickup point and
-    every driver that may be its nearest, with the exact ellipsoidal distance."""
+    every driver that may be its nearest, with the exact ellipsoidal distance.
+
+    After each level the unsettled points are counted; when comparing them with the whole
+    fleet costs at most ``max_direct_pairs`` pairs, the globe-spanning level runs next.
+    """
     work_root(pickups.sparkSession)
     lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
     px, py, pz = unit_xyz_km(F.col("p_lat"), F.col("p_lon"))
@@ -85,9 +97,12 @@ def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
              .select("driver_id", dlat.alias("d_lat"), dlon.alias("d_lon"),
                      dx.alias("dx"), dy.alias("dy"), dz.alias("dz")))
     remaining = points.checkpoint(eager=True)
+    fleet_size = fleet.count()
     found = []
-    for level, r in enumerate(radii_km):
-        last = level == len(radii_km) - 1
+    levels = list(radii_km)
+    while levels:
+        r = levels.pop(0)
+        last = not levels
         cands = _candidates(remaining, fleet, r, last).checkpoint(eager=True)
         done = cands.where("settled")
         found.append(done.select("p_lat", "p_lon", "driver_id", "d_lat", "d_lon"))
@@ -96,15 +111,19 @@ def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
         # built from checkpointed tables only, so it is cheap to recompute
         remaining = remaining.join(done.select("p_lat", "p_lon").distinct(),
                                    ["p_lat", "p_lon"], "left_anti")
-        if remaining.isEmpty():
+        unsettled = remaining.count()
+        if unsettled == 0:
             break
+        if unsettled * fleet_size <= max_direct_pairs:
+            levels = levels[-1:]
     settled = reduce(DataFrame.unionByName, found)
     return settled.withColumn(
         "distance", geodesic_km(F.col("p_lat"), F.col("p_lon"), F.col("d_lat"), F.col("d_lon")))
 
 
 def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
-                    radii_km: tuple[float, ...] = DEFAULT_RADII_KM) -> DataFrame:
+                    radii_km: tuple[float, ...] = DEFAULT_RADII_KM,
+                    max_direct_pairs: int = DEFAULT_MAX_DIRECT_PAIRS) -> DataFrame:
     """Each valid pickup with its nearest driver(s) by WGS-84 distance, in km.
 
     ``ties="all"`` keeps every driver at the minimum distance (drivers sharing a position
@@ -113,7 +132,7 @@ def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
     points, or with no candidate at all, give no row. Rows carry all pickup and driver
     columns plus ``distance``.
     """
-    cands = nearest_driver_candidates(pickups, drivers, radii_km)
+    cands = nearest_driver_candidates(pickups, drivers, radii_km, max_direct_pairs)
     w = Window.partitionBy("p_lat", "p_lon")
     if ties == "all":
         best = cands.withColumn("_rank", F.rank().over(w.orderBy("distance")))

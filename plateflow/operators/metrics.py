@@ -55,7 +55,7 @@ def daily_distinct_customers_approx(orders: DataFrame, rsd: float = 0.01) -> Dat
                  F.approx_count_distinct("customer_id", rsd).alias("customers_approx")))
 
 
-def delivery_time_percentiles_approx(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
+def delivery_time_percentiles_approx(deliveries: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of delivery time per restaurant.
 
     Uses mergeable quantile summaries (relative rank error ``1/accuracy``), so a restaurant

@@ -15,6 +15,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plateflow.plans._parallel import spread_for_fitting
 from plateflow.sources.tables import read_source
 
 FEATURE_INPUTS = ("restaurant_id", "delivery_location", "order_time", "distance")
@@ -76,7 +77,7 @@ def split(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(training: DataFrame, seed: int = SEED) -> PipelineModel:
-    cached = training.persist()
+    cached = spread_for_fitting(training, "order_id").persist()
     try:
         return delivery_time_pipeline(seed).fit(cached)
     finally:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.operators.customers import FEATURES, customer_features as _features, scaled_features
+from plateflow.plans._parallel import spread_for_fitting
 from plateflow.sources.catalog import replace_table
 from plateflow.sources.tables import read_by_name, read_source
 
@@ -55,7 +56,7 @@ def segmentation_pipeline(k: int = SEGMENT_COUNT, seed: int = SEED,
 def segment_customers(features: DataFrame, k: int = SEGMENT_COUNT,
                       seed: int = SEED) -> tuple[DataFrame, PipelineModel]:
     """Cluster customers with complete features; returns raw features plus ``prediction``."""
-    complete = features.dropna(subset=list(FEATURES)).persist()
+    complete = spread_for_fitting(features.dropna(subset=list(FEATURES)), "customer_id").persist()
     try:
         model = segmentation_pipeline(k, seed).fit(complete)
         scored = model.transform(complete).select(

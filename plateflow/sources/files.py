@@ -7,6 +7,7 @@ Credentials come from Spark or Hadoop configuration (for example
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,8 +16,14 @@ def write_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None
     """Write ``df`` to ``uri``; by default replacing what the folder held.
 
     With ``partition_by`` the rows are laid out in ``column=value`` sub-folders, so readers
-    filtering on those columns only list and scan the matching folders.
+    filtering on those columns only list and scan the matching folders. Rows are first
+    range-partitioned by those columns plus a row hash: each task then writes files for a
+    few neighbouring values only (not one file per value per task), and a value holding a
+    large share of the rows is spread over several tasks instead of one.
     """
+    if partition_by:
+        spread = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

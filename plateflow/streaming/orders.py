@@ -95,33 +95,45 @@ def start_restaurant_delivery_metrics(deliveries: DataFrame, table_path: str, ch
                                  checkpoint, trigger)
 
 
-def _dedup_batch(batch: DataFrame, batch_id: int, out_path: str) -> DataFrame:
+def _dedup_batch(batch: DataFrame, batch_id: int, out_path: str,
+                 horizon_seconds: float | None) -> DataFrame:
     first = oe.first_deliveries(batch)
     spark = batch.sparkSession
     if path_exists(spark, out_path):
-        seen = (spark.read.parquet(out_path)
-                .where(F.col("batch_id") != F.lit(batch_id)).select("_copy"))
-        first = first.join(seen, "_copy", "left_anti")
-    return decode_order_events(first, None, keep=("_copy", "partition", "offset"))
+        seen = spark.read.parquet(out_path).where(F.col("batch_id") != F.lit(batch_id))
+        if horizon_seconds is not None:
+            oldest = batch.select(F.min("timestamp")).first()[0]
+            if oldest is not None:
+                floor = F.lit(oldest) - F.make_dt_interval(secs=F.lit(float(horizon_seconds)))
+                seen = seen.where(F.col("_broker_time") >= floor)
+        first = first.join(seen.select("_copy"), "_copy", "left_anti")
+    kept = first.withColumnRenamed("timestamp", "_broker_time")
+    return decode_order_events(kept, None, keep=("_copy", "_broker_time", "partition", "offset"))
 
 
 def start_event_dedup(records: DataFrame, out_path: str, checkpoint: str,
-                      topic: str = "order_events", trigger: dict | None = None) -> StreamingQuery:
+                      topic: str = "order_events", horizon_seconds: float | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the first delivery of every distinct ``(key, value)`` record of ``topic``.
 
     Each batch keeps its earliest copy per record (arrival order), drops records already
     kept by earlier batches (an anti-join on a short hash of key and value bytes), and
     writes its own folder; a replayed batch ignores its own earlier output, so nothing is
     emitted twice. Input is expected in arrival order, as a topic delivers it.
+
+    By default every kept record is checked, so redeliveries any time later are caught and
+    the check reads all kept ids. With ``horizon_seconds`` only records kept within that
+    broker-time distance of the batch are read (older files are skipped by their Parquet
+    statistics); copies redelivered later than the horizon are then kept again.
     """
     filtered = records.where(F.col("topic") == F.lit(topic))
 
     def transform(batch, batch_id):
-        return _dedup_batch(batch, batch_id, out_path)
+        return _dedup_batch(batch, batch_id, out_path, horizon_seconds)
     writer = (filtered.writeStream.foreachBatch(folder_per_batch(out_path, transform))
               .option("checkpointLocation", checkpoint))
     return run(writer, trigger)
 
 
 def read_dedup_output(spark, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop("_copy", "batch_id")
+    return spark.read.parquet(out_path).drop("_copy", "_broker_time", "batch_id")

@@ -115,3 +115,32 @@ def test_no_cartesian_product_in_plan(spark):
     out = nearest_drivers(_pickups(spark, [(1.0, 1.0)]), _drivers(spark, [(1.0, 1.1)]))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_tables_equal_brute_force(spark, folder):
+    import os
+    from plateflow.plans import dispatch
+    from plateflow.sources.tables import read_source
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    pickups = read_source(spark, source, "pickup_requests").toPandas()
+    drivers = read_source(spark, source, "drivers").toPandas()
+
+    def valid(lat, lon):
+        return lat.notna() & lon.notna() & np.isfinite(lat) & np.isfinite(lon) \
+            & lat.between(-90, 90) & lon.between(-180, 180)
+    pickups = pickups[valid(pickups.restaurant_lat, pickups.restaurant_lon)]
+    drivers = drivers[valid(drivers.driver_lat, drivers.driver_lon)]
+    expected = set()
+    for row in pickups.itertuples():
+        dist = vincenty_km(np.full(len(drivers), row.restaurant_lat),
+                           np.full(len(drivers), row.restaurant_lon),
+                           drivers.driver_lat.to_numpy(), drivers.driver_lon.to_numpy())
+        for driver in drivers.driver_id.to_numpy()[dist == dist.min()]:
+            expected.add((row.order_id, int(driver)))
+    got = {(r.order_id, r.driver_id) for r in dispatch.nearest_driver(spark, source).collect()}
+    assert got == expected
+    first = {r.order_id: r.driver_id for r in dispatch.nearest_driver_first(spark, source).collect()}
+    assert first == {o: min(d for oo, d in expected if oo == o) for o, _ in expected}
+    load = {r.driver_id: r.order_count for r in dispatch.driver_order_load(spark, source).collect()}
+    assert sum(load.values()) == len(expected)
