@@ -37,18 +37,23 @@ def validated_snapshot(snapshot: DataFrame, key: str = "restaurant_id",
 
     Exact repeats count once. Two different rows for one key make the whole job fail with
     an error naming the problem; the check is part of the plan, so it costs no extra pass.
+    Rows are hash-partitioned by the key once, which also serves the per-key window or
+    join that follows, so validation adds no shuffle of its own.
     """
-    rows = snapshot.dropDuplicates()
-    grouped = (rows.groupBy(*batch_cols, key)
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.first(a).alias(a) for a in attrs]))
-    checked_key = (F.when(F.col(key).isNull(),
-                          F.raise_error(F.lit("snapshot rejected: null restaurant_id")))
-                   .when(F.col("_rows") > 1,
-                         F.raise_error(F.concat(F.lit("snapshot rejected: conflicting rows for "),
-                                                F.col(key))))
-                   .otherwise(F.col(key)))
-    return grouped.select(*batch_cols, checked_key.alias(key), *attrs)
+    values = F.struct(*[F.col(a) for a in attrs])
+    grouped = (snapshot.repartition(F.col(key))
+               .groupBy(*batch_cols, key)
+               .agg(F.min(values).alias("_lo"), F.max(values).alias("_hi")))
+    # the check rides on the first attribute, so the key column stays the partitioning column
+    first, rest = attrs[0], attrs[1:]
+    checked = (F.when(F.col(key).isNull(),
+                      F.raise_error(F.lit("snapshot rejected: null restaurant_id")))
+               .when(~F.col("_lo").eqNullSafe(F.col("_hi")),
+                     F.raise_error(F.concat(F.lit("snapshot rejected: conflicting rows for "),
+                                            F.col(key))))
+               .otherwise(F.col(f"_lo.{first}")))
+    return grouped.select(*batch_cols, key, checked.alias(first),
+                          *[F.col(f"_lo.{a}").alias(a) for a in rest])
 
 
 def snapshot_changes(snapshots: DataFrame, key: str = "restaurant_id",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import metrics
 from plateflow.plans.dimensions import restaurant_dimension_history
-from plateflow.sources.tables import read_by_name, read_source
+from plateflow.sources.tables import read_by_name, read_source, register_views
 
 DAILY_ORDER_METRICS_SQL = """
 SELECT date, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
@@ -69,6 +69,24 @@ def restaurant_delivery_metrics_named(spark: SparkSession, source_dir: str) -> D
         read_source(spark, source_dir, "deliveries"), dimension)
 
 
+def run_sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the source tables registered as views of their names.
+
+    The dashboard statements above are valid Spark SQL as well, so
+    ``run_sql(spark, d, DAILY_ORDER_METRICS_SQL)`` gives the same rows as the DataFrame job.
+    The views live only while the statement is analysed; they are dropped before returning,
+    so they cannot shadow catalog tables of the same names later.
+    """
+    names = register_views(spark, source_dir)
+    try:
+        result = spark.sql(statement)
+        result.schema  # analysed now, so the views are no longer needed
+        return result
+    finally:
+        for name in names:
+            spark.catalog.dropTempView(name)
+
+
 def daily_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact orders and approximate distinct customers per order day."""
     return metrics.daily_distinct_customers_approx(read_source(spark, source_dir, "food_orders"))

@@ -95,6 +95,13 @@ def evaluate(model: PipelineModel, training: DataFrame, test: DataFrame) -> Data
         F.sqrt(F.avg((F.col(LABEL) - mean_label) ** 2)).alias("baseline_rmse"))
 
 
+def rmse(model: PipelineModel, test: DataFrame) -> float:
+    """Root-mean-square error of ``model`` on ``test`` as one number, via MLlib's evaluator."""
+    from pyspark.ml.evaluation import RegressionEvaluator
+    evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="rmse")
+    return evaluator.evaluate(model.transform(test))
+
+
 def delivery_feature_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant and location numbers as the delivery-time model assigns them."""
     deliveries = read_source(spark, source_dir, "deliveries")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plateflow.functions.timeutil import timestamp_lit
 from plateflow.operators import utilization
 from plateflow.schemas import SOURCE_TABLES
-from plateflow.sources.catalog import append_table
+from plateflow.sources.catalog import append_table, read_table
 from plateflow.sources.tables import read_source
 
 HOURLY_UTILIZATION_SQL = """
@@ -100,7 +100,7 @@ def log_metrics(spark: SparkSession, metrics, table: str = "pipeline_metrics",
     if isinstance(metrics, dict) and not metrics:
         return rows
     append_table(rows, table, fmt)
-    return spark.table(table).where(F.col("timestamp") == timestamp_lit(at))
+    return read_table(spark, table).where(F.col("timestamp") == timestamp_lit(at))
 
 
 def table_row_counts(spark: SparkSession, source_dir: str,

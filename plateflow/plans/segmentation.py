@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plateflow.operators.customers import FEATURES, customer_features as _features, scaled_features
 from plateflow.plans._parallel import spread_for_fitting
-from plateflow.sources.catalog import replace_table
+from plateflow.sources.catalog import read_table, replace_table
 from plateflow.sources.tables import read_by_name, read_source
 
 CUSTOMER_FEATURES_SQL = """
@@ -81,7 +81,7 @@ def run_segmentation(spark: SparkSession, orders: DataFrame, table: str = "custo
     """Batch entry point: features, clusters, and a replaced ``table`` in the catalog."""
     scored, _ = segment_customers(_features(orders), k, seed)
     replace_table(scored, table)
-    return spark.table(table)
+    return read_table(spark, table)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

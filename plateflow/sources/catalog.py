@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from plateflow.session import new_run_dir
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``catalog.database.table`` for a bare table name, so temporary views cannot shadow it."""
+    if "." in name:
+        return name
+    return f"{spark.catalog.currentCatalog()}.{spark.catalog.currentDatabase()}.{name}"
+
+
 def _location_taken(error: Exception) -> bool:
     return "LOCATION_ALREADY_EXISTS" in str(error)
 
@@ -28,6 +35,7 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet",
 
     ``fmt`` may be ``delta`` where the Delta Lake package is installed.
     """
+    name = qualified(df.sparkSession, name)
     writer = df.write.format(fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -42,6 +50,7 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet",
 def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
     """Append ``df`` to catalog table ``name``, creating it when absent."""
     spark = df.sparkSession
+    name = qualified(spark, name)
     try:
         df.write.format(fmt).mode("append").saveAsTable(name)
     except PySparkException as error:
@@ -52,4 +61,4 @@ def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+    return spark.table(qualified(spark, name))

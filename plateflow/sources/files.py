@@ -41,3 +41,16 @@ def export_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = Non
     """Replace the Parquet folder at ``uri`` with ``df`` and return the folder read back."""
     write_parquet(df, uri, partition_by)
     return read_parquet(df.sparkSession, uri, df.schema)
+
+
+def export_table(df: DataFrame, uri: str, fmt: str = "parquet",
+                 partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
+    """Export ``df`` in any Spark format (parquet, orc, json, csv, delta...) to any URI,
+    such as ``abfss://container@account.dfs.core.windows.net/path`` or ``s3a://bucket/path``."""
+    if partition_by:
+        spread = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+    writer = df.write.format(fmt).mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(uri)
