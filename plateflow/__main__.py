@@ -4,7 +4,9 @@
 
 Jobs are the functions of :mod:`plateflow.plans` that take ``(spark, source_dir)``, named as
 ``module.function`` or by the function name alone when it is unique. ``--list`` shows them.
-Without ``--out`` the result is printed.
+Without ``--out`` the result is printed. Before the job runs, the source tables present in
+``source_dir`` are checked against their documented schemas (file footers only), and a
+mismatch stops the run.
 """
 
 from __future__ import annotations
@@ -15,7 +17,11 @@ import inspect
 import pkgutil
 
 import plateflow.plans
+from plateflow.operators.quality import require_schemas
+from plateflow.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from plateflow.session import build_session
+from plateflow.sources.paths import path_exists
+from plateflow.sources.tables import read_sources, table_path
 
 
 def available_jobs() -> dict[str, object]:
@@ -48,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--master", default=None)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--skip-schema-check", action="store_true",
+                        help="do not check the source tables' schemas before the job")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -55,6 +63,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     job = _resolve(args.job, jobs)
     spark = build_session(f"plateflow {args.job}", args.master)
+    if not args.skip_schema_check:
+        present = tuple(n for n in SOURCE_TABLES
+                        if path_exists(spark, table_path(args.source_dir, n)))
+        require_schemas(spark, read_sources(spark, args.source_dir, present),
+                        {n: SOURCE_SCHEMAS[n] for n in present})
     result = job(spark, args.source_dir)
     if args.out:
         result.write.format(args.format).mode("overwrite").save(args.out)

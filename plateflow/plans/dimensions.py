@@ -134,6 +134,15 @@ def restaurant_dimension_history(spark: SparkSession, source_dir: str) -> DataFr
     return dims.scd2_history(read_source(spark, source_dir, "restaurant_snapshots"))
 
 
+def restaurant_dimension_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 restaurant dimension rebuilt from every snapshot in one windowed pass.
+
+    Gives the same versions as the snapshot-by-snapshot load, in one shuffle; used to
+    rebuild the dimension from scratch or after correcting old snapshots.
+    """
+    return restaurant_dimension_history(spark, source_dir)
+
+
 def restaurant_dimension_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per snapshot, the restaurants that are new or changed name or cuisine."""
     return dims.snapshot_changes(read_source(spark, source_dir, "restaurant_snapshots"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.errors import PySparkException
 
 from plateflow.operators import dimensions as dims
@@ -114,3 +115,27 @@ def test_as_of_labels(spark):
         orders, dim, "order_ts", keep=("order_id",)).collect()), key=repr)
     assert out == [("o1", None, None), ("o2", "Old", "thai"), ("o3", "Old ", "thai"),
                    ("o4", None, None), ("o4", None, None)]
+
+
+names = st.sampled_from(["A", "a", "A ", "Á", None])
+snapshot_rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), names, names),
+                         max_size=4, unique_by=lambda r: r[0])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(snapshot_rows, min_size=1, max_size=4))
+def test_merges_agree_and_are_idempotent(spark, tmp_path_factory, seq):
+    days = [D1 + dt.timedelta(days=31 * i) for i in range(len(seq))]
+    rows = [(k, n or "x", c, 1, day) for day, snap in zip(days, seq) for k, n, c in snap]
+    if not rows:
+        return
+    snapshots = snaps(spark, rows)
+    bulk = _versions(dims.scd2_history(snapshots))
+    target = str(tmp_path_factory.mktemp("dim"))
+    assert _versions(load_dimension(spark, snapshots, target, "scd2")) == bulk
+    current = [v for v in bulk if v[3]]
+    assert len(current) == len({v[0] for v in bulk})
+    last = snaps(spark, [r for r in rows if r[4] == days[-1]])
+    merged = dims.scd2_merge(dims.scd2_history(snapshots), last,
+                             dt.datetime.combine(days[-1], dt.time()) + dt.timedelta(days=1))
+    assert _versions(merged) == bulk

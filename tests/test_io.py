@@ -75,3 +75,13 @@ def test_command_line_lists_jobs(capsys):
     assert "dashboard.daily_order_metrics" in jobs and "streams.order_stream_ingest" in jobs
     main(["--list"])
     assert "dispatch.nearest_driver" in capsys.readouterr().out
+
+
+def test_command_line_stops_on_schema_mismatch(spark, sf_small, tmp_path):
+    from plateflow.__main__ import main
+    from plateflow.operators.quality import SchemaMismatch
+    orders = read_source(spark, sf_small, "food_orders")
+    orders.withColumn("city_id", orders.city_id.cast("string")) \
+        .write.parquet(str(tmp_path / "food_orders.parquet"))
+    with pytest.raises(SchemaMismatch, match="city_id"):
+        main(["daily_order_metrics", str(tmp_path)])
