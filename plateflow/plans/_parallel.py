@@ -1,4 +1,4 @@
-"""Spreading small inputs over all cores before iterative model fitting."""
+"""Spreading training data over all cores before iterative model fitting."""
 
 from __future__ import annotations
 
@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_fitting(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` over the default parallelism when it has fewer
-    partitions than that.
+    """Hash-partition ``df`` by ``key`` into the default parallelism.
 
-    Model fitting makes many passes over its input, so a training set that arrives in one
-    split (a single small file) would keep every pass on one core. Large inputs, already
-    split across the cluster, are left as they are. Hash partitioning keeps the row-to-
+    Model fitting makes many passes over its input, so one shuffle up front pays for itself:
+    a training set arriving in one split (a small file, or an aggregate that adaptive
+    execution coalesced) would otherwise keep every pass on one core. The partition count
+    is explicit, so adaptive execution keeps it; hash partitioning keeps the row-to-
     partition assignment deterministic, so seeded fits are repeatable.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, key)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)

@@ -33,3 +33,9 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_path(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder the calling job created itself earlier in the same run."""
+    fs, jpath = _fs_path(spark, path)
+    fs.delete(jpath, True)

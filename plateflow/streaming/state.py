@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plateflow.operators.order_events import latest_state
-from plateflow.sources.paths import _fs_path, path_exists
+from plateflow.sources.paths import path_exists, remove_own_folder
 from plateflow.streaming.sinks import run
 
 
@@ -32,8 +32,7 @@ def merge_latest(batch: DataFrame, batch_id: int, table_path: str, buckets: int,
     latest_state(rows, key, version).write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
-    fs, jpath = _fs_path(spark, staging)
-    fs.delete(jpath, True)
+    remove_own_folder(spark, staging)
 
 
 def start_latest_order_state(orders: DataFrame, table_path: str, checkpoint: str,
