@@ -37,14 +37,13 @@ def validated_snapshot(snapshot: DataFrame, key: str = "restaurant_id",
 
     Exact repeats count once. Two different rows for one key make the whole job fail with
     an error naming the problem; the check is part of the plan, so it costs no extra pass.
-    Rows are hash-partitioned by the key once, which also serves the per-key window or
-    join that follows, so validation adds no shuffle of its own.
+    The check is an aggregation (smallest and largest attribute values per key), combined
+    per split before the shuffle, so a row landed very many times costs one row per split.
     """
     values = F.struct(*[F.col(a) for a in attrs])
-    grouped = (snapshot.repartition(F.col(key))
-               .groupBy(*batch_cols, key)
+    grouped = (snapshot.groupBy(*batch_cols, key)
                .agg(F.min(values).alias("_lo"), F.max(values).alias("_hi")))
-    # the check rides on the first attribute, so the key column stays the partitioning column
+    # the check rides on the first attribute, so the key column keeps its partitioning
     first, rest = attrs[0], attrs[1:]
     checked = (F.when(F.col(key).isNull(),
                       F.raise_error(F.lit("snapshot rejected: null restaurant_id")))

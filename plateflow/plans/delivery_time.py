@@ -77,7 +77,7 @@ def split(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(training: DataFrame, seed: int = SEED) -> PipelineModel:
-    cached = spread_for_fitting(training, "order_id").persist()
+    cached = spread_for_fitting(training).persist()
     try:
         return delivery_time_pipeline(seed).fit(cached)
     finally:

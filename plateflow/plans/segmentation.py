@@ -56,7 +56,7 @@ def segmentation_pipeline(k: int = SEGMENT_COUNT, seed: int = SEED,
 def segment_customers(features: DataFrame, k: int = SEGMENT_COUNT,
                       seed: int = SEED) -> tuple[DataFrame, PipelineModel]:
     """Cluster customers with complete features; returns raw features plus ``prediction``."""
-    complete = spread_for_fitting(features.dropna(subset=list(FEATURES)), "customer_id").persist()
+    complete = spread_for_fitting(features.dropna(subset=list(FEATURES))).persist()
     try:
         model = segmentation_pipeline(k, seed).fit(complete)
         scored = model.transform(complete).select(

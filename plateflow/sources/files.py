@@ -11,19 +11,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _spread_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition by the layout columns, ties broken by a per-row id.
+
+    The id is fixed by the input split and row position, so a retried task of a scan
+    reproduces it.
+    """
+    row_id = F.monotonically_increasing_id()
+    return df.repartitionByRange(*[F.col(c) for c in partition_by], row_id)
+
+
 def write_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> None:
     """Write ``df`` to ``uri``; by default replacing what the folder held.
 
     With ``partition_by`` the rows are laid out in ``column=value`` sub-folders, so readers
     filtering on those columns only list and scan the matching folders. Rows are first
-    range-partitioned by those columns plus a row hash: each task then writes files for a
+    range-partitioned by those columns plus a row id: each task then writes files for a
     few neighbouring values only (not one file per value per task), and a value holding a
-    large share of the rows is spread over several tasks instead of one.
+    large share of the rows, even as identical copies, is spread over several tasks.
     """
     if partition_by:
-        spread = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+        df = _spread_by(df, partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -48,8 +57,7 @@ def export_table(df: DataFrame, uri: str, fmt: str = "parquet",
     """Export ``df`` in any Spark format (parquet, orc, json, csv, delta...) to any URI,
     such as ``abfss://container@account.dfs.core.windows.net/path`` or ``s3a://bucket/path``."""
     if partition_by:
-        spread = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
-        df = df.repartitionByRange(*[F.col(c) for c in partition_by], spread)
+        df = _spread_by(df, partition_by)
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
