@@ -177,3 +177,11 @@ def order_event_validation(spark: SparkSession, source_dir: str, target_dir: str
     flagged.where(F.col("quarantined")).select("partition", "offset", "value") \
         .write.mode("overwrite").parquet(f"{target}/quarantine")
     return flagged.drop("value")
+
+
+def publish_order_events(spark: SparkSession, source_dir: str, bootstrap_servers: str,
+                         topic: str = "order_events", **options: str) -> None:
+    """Publish the landed orders as JSON order events to a Kafka topic in one batch job."""
+    from plateflow.sources.kafka import write_topic
+    write_topic(order_event_encode(spark, source_dir).drop("topic"), bootstrap_servers, topic,
+                **options)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateflow.functions.avro import DELIVERY_EVENT_SCHEMA, avro_messages
 from plateflow.session import new_run_dir
+from plateflow.sources import jdbc
 from plateflow.sources.catalog import read_table, replace_table
 from plateflow.sources.files import export_parquet
 from plateflow.sources.tables import read_source
@@ -36,3 +38,19 @@ def delivery_event_avro(spark: SparkSession, source_dir: str,
     """Delivery rows as Avro-encoded records for the ``delivery_tracking`` topic."""
     deliveries = read_source(spark, source_dir, "deliveries")
     return avro_messages(deliveries, schema_json, "delivery_tracking", schema_id)
+
+
+def jdbc_roundtrip(spark: SparkSession, source_dir: str, table: str = "deliveries",
+                   settings: dict[str, str] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Append the deliveries to a database table and read the table back in parallel slices.
+
+    Connection settings come from configuration (see :mod:`plateflow.sources.jdbc`). The
+    read is split on ``driver_id`` between its smallest and largest value; rows with a null
+    ``driver_id`` come back through the first slice.
+    """
+    deliveries = read_source(spark, source_dir, "deliveries")
+    jdbc.write_table(deliveries, table, settings, mode="append")
+    low, high = deliveries.agg(F.min("driver_id"), F.max("driver_id")).first()
+    lower, upper = (low or 0), (high or 0) + 1
+    return jdbc.read_table(spark, table, settings, partition_column="driver_id",
+                           lower_bound=lower, upper_bound=upper, num_partitions=num_partitions)

@@ -85,3 +85,17 @@ def test_command_line_stops_on_schema_mismatch(spark, sf_small, tmp_path):
         .write.parquet(str(tmp_path / "food_orders.parquet"))
     with pytest.raises(SchemaMismatch, match="city_id"):
         main(["daily_order_metrics", str(tmp_path)])
+
+
+def test_one_city_reads_only_its_folder(spark, sf_small, tmp_path):
+    from plateflow.sources.feed import read_responses, restaurant_feed_rows
+    landed = str(tmp_path / "responses")
+    read_source(spark, sf_small, "restaurant_responses").write.partitionBy("city_id").parquet(landed)
+    city = read_source(spark, sf_small, "restaurant_responses").first().city_id
+    one = read_responses(spark, landed, city)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(city_id" in plan
+    rows = restaurant_feed_rows(one).collect()
+    assert rows and {r.city_id for r in rows} == {city}
+    assert len(rows) == read_source(spark, sf_small, "restaurant_responses") \
+        .where(f"city_id = {city}").count()
