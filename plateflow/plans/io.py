@@ -54,3 +54,12 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, table: str = "deliverie
     lower, upper = (low or 0), (high or 0) + 1
     return jdbc.read_table(spark, table, settings, partition_column="driver_id",
                            lower_bound=lower, upper_bound=upper, num_partitions=num_partitions)
+
+
+def publish_delivery_events(spark: SparkSession, source_dir: str, bootstrap_servers: str,
+                            schema_json: str = DELIVERY_EVENT_SCHEMA,
+                            schema_id: int | None = None, **options: str) -> None:
+    """Publish the deliveries as Avro events to the ``delivery_tracking`` Kafka topic."""
+    from plateflow.sources.kafka import write_topic
+    messages = delivery_event_avro(spark, source_dir, schema_json, schema_id)
+    write_topic(messages, bootstrap_servers, **options)

@@ -89,3 +89,22 @@ def test_chain_kitchen_gets_index_zero(spark, sf_mid):
     enc = dtm.delivery_feature_encoding(spark, sf_mid)
     top = enc.groupBy("restaurant_id").count().orderBy("count", ascending=False).first()[0]
     assert enc.where(enc.restaurant_id == top).first().restaurant_idx == 0.0
+
+
+def test_planted_segments_are_recovered(spark):
+    # made-up customers around five well separated feature centres
+    rng = np.random.default_rng(11)
+    centres = [(2, 15.0, 300), (40, 15.0, 3), (8, 90.0, 30), (8, 20.0, 120), (120, 60.0, 1)]
+    rows = []
+    for c, (n, v, d) in enumerate(centres):
+        for i in range(60):
+            rows.append((f"c{c}-{i}", int(max(1, n + rng.normal(0, 0.5))),
+                         float(v + rng.normal(0, 0.5)), int(max(0, d + rng.normal(0, 0.5)))))
+    feats = spark.createDataFrame(rows, "customer_id STRING, order_count BIGINT, "
+                                        "avg_order_value DOUBLE, last_order_days INT")
+    scored, _ = segmentation.segment_customers(feats)
+    groups = {}
+    for r in scored.collect():
+        groups.setdefault(r.customer_id.split("-")[0], set()).add(r.prediction)
+    assert all(len(p) == 1 for p in groups.values())
+    assert len({next(iter(p)) for p in groups.values()}) == 5
