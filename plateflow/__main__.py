@@ -2,7 +2,8 @@
 
     python -m plateflow daily_order_metrics /data/landing --out /data/out/daily --format parquet
 
-Jobs are the functions of :mod:`plateflow.plans` that take ``(spark, source_dir)``, named as
+Jobs are the functions of :mod:`plateflow.plans` that take ``(spark, source_dir)`` (and
+nothing else without a default), named as
 ``module.function`` or by the function name alone when it is unique. ``--list`` shows them.
 Without ``--out`` the result is printed. Before the job runs, the source tables present in
 ``source_dir`` are checked against their documented schemas (file footers only), and a
@@ -31,12 +32,21 @@ def available_jobs() -> dict[str, object]:
             continue
         module = importlib.import_module(f"plateflow.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "source_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            runnable = (fn.__module__ == module.__name__
+                        and [p.name for p in params[:2]] == ["spark", "source_dir"]
+                        and all(p.default is not p.empty or p.kind == p.VAR_KEYWORD
+                                for p in params[2:]))
+            if runnable:
                 jobs[f"{info.name}.{name}"] = fn
     return jobs
 
 
+def summary(job) -> str:
+    """First line of a job's docstring."""
+    return (inspect.getdoc(job) or "").split("\n")[0]
+
+
 def _resolve(name: str, jobs: dict[str, object]):
     if name in jobs:
         return jobs[name]
@@ -59,7 +69,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            print(f"{name:52s} {summary(jobs[name])}")
         return
     job = _resolve(args.job, jobs)
     spark = build_session(f"plateflow {args.job}", args.master)
