@@ -55,6 +55,7 @@ def test_stream_source_reads_single_file_table(spark, sf_small, tmp_path):
 def test_jdbc_settings_come_from_configuration(spark):
     with pytest.raises(ValueError, match="url"):
         jdbc.settings_from_conf(spark, prefix="spark.plateflow.test.jdbc.")
+    # connection settings made up for the test; nothing connects to them
     spark.conf.set("spark.plateflow.test.jdbc.url", "jdbc:postgresql://db.example/analytics")
     spark.conf.set("spark.plateflow.test.jdbc.user", "reader")
     assert jdbc.settings_from_conf(spark, prefix="spark.plateflow.test.jdbc.") == {
