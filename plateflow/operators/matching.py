@@ -10,7 +10,9 @@ at ``h`` can only have its nearest drivers within ``CANDIDATE_FACTOR * h``; when
 is at most ``r`` the pickup is settled exactly at this level. Unsettled pickups move on to
 larger cubes, ending with cubes that span the globe.
 
-Pickups that share coordinates are matched once per distinct point. Each level's
+Pickups that share coordinates are matched once per distinct point, against distinct
+driver positions; drivers are attached to the winning positions at the end, so many
+requests from one restaurant, or many drivers parked at one spot, add no pairs. Each level's
 candidates are checkpointed and the unsettled points are derived from checkpointed tables
 only, so levels do not recompute each other and a lost executor only repeats its own level.
 Once the unsettled points times the fleet size fits a pair budget, the remaining points go
@@ -57,7 +59,7 @@ def _candidates(points: DataFrame, drivers: DataFrame, r: float, last: bool) ->
                       (px + F.col("o.dx")).alias("cx"), (py + F.col("o.dy")).alias("cy"),
                       (pz + F.col("o.dz")).alias("cz")))
     dx, dy, dz = _cells(F.col("dx"), F.col("dy"), F.col("dz"), r)
-    cells = drivers.select("driver_id", "d_lat", "d_lon", "dx", "dy", "dz",
+    cells = drivers.select("d_lat", "d_lon", "dx", "dy", "dz",
                            dx.alias("cx"), dy.alias("cy"), dz.alias("cz"))
     pairs = probes.join(cells, ["cx", "cy", "cz"])
     chord = F.sqrt((F.col("px") - F.col("dx")) ** 2 + (F.col("py") - F.col("dy")) ** 2
@@ -65,7 +67,7 @@ def _candidates(points: DataFrame, drivers: DataFrame, r: float, last: bool) ->
     h = F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / F.lit(2 * MEAN_RADIUS_KM)))
     best = F.min("h").over(Window.partitionBy("p_lat", "p_lon"))
     settled = F.lit(True) if last else (F.col("h_min") * F.lit(CANDIDATE_FACTOR) <= F.lit(r))
-    return (pairs.select("p_lat", "p_lon", "driver_id", "d_lat", "d_lon", h.alias("h"))
+    return (pairs.select("p_lat", "p_lon", "d_lat", "d_lon", h.alias("h"))
             .withColumn("h_min", best)
             .where(F.col("h") <= F.col("h_min") * F.lit(CANDIDATE_FACTOR))
             .withColumn("settled", settled))
@@ -79,8 +81,8 @@ DEFAULT_MAX_DIRECT_PAIRS = 20_000_000
 def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
                               radii_km: tuple[float, ...] = DEFAULT_RADII_KM,
                               max_direct_pairs: int = DEFAULT_MAX_DIRECT_PAIRS) -> DataFrame:
-    """``p_lat, p_lon, driver_id, d_lat, d_lon, distance`` for every valid pickup point and
-    every driver that may be its nearest, with the exact ellipsoidal distance.
+    """``p_lat, p_lon, d_lat, d_lon, distance`` for every valid pickup point and every
+    driver position that may be its nearest, with the exact ellipsoidal distance.
 
     After each level the unsettled points are counted; when comparing them with the whole
     fleet costs at most ``max_direct_pairs`` pairs, the globe-spanning level runs next.
@@ -92,10 +94,12 @@ def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
               .select(lat.alias("p_lat"), lon.alias("p_lon")).distinct()
               .select("p_lat", "p_lon", px.alias("px"), py.alias("py"), pz.alias("pz")))
     dlat, dlon = F.col("driver_lat"), F.col("driver_lon")
-    dx, dy, dz = unit_xyz_km(dlat, dlon)
     fleet = (drivers.where(valid_point(dlat, dlon))
-             .select("driver_id", dlat.alias("d_lat"), dlon.alias("d_lon"),
-                     dx.alias("dx"), dy.alias("dy"), dz.alias("dz")))
+             .select(dlat.alias("d_lat"), dlon.alias("d_lon")).distinct()
+             .select("d_lat", "d_lon", *[c.alias(n) for c, n in
+                                         zip(unit_xyz_km(F.col("d_lat"), F.col("d_lon")),
+                                             ("dx", "dy", "dz"))])
+             .checkpoint(eager=True))
     remaining = points.checkpoint(eager=True)
     fleet_size = fleet.count()
     found = []
@@ -105,7 +109,7 @@ def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
         last = not levels
         cands = _candidates(remaining, fleet, r, last).checkpoint(eager=True)
         done = cands.where("settled")
-        found.append(done.select("p_lat", "p_lon", "driver_id", "d_lat", "d_lon"))
+        found.append(done.select("p_lat", "p_lon", "d_lat", "d_lon"))
         if last:
             break
         # built from checkpointed tables only, so it is cheap to recompute
@@ -132,15 +136,20 @@ def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
     points, or with no candidate at all, give no row. Rows carry all pickup and driver
     columns plus ``distance``.
     """
+    if ties not in ("all", "first"):
+        raise ValueError("ties must be 'all' or 'first'")
     cands = nearest_driver_candidates(pickups, drivers, radii_km, max_direct_pairs)
     w = Window.partitionBy("p_lat", "p_lon")
-    if ties == "all":
-        best = cands.withColumn("_rank", F.rank().over(w.orderBy("distance")))
-    elif ties == "first":
-        best = cands.withColumn("_rank", F.row_number().over(w.orderBy("distance", "driver_id")))
-    else:
-        raise ValueError("ties must be 'all' or 'first'")
-    best = best.where(F.col("_rank") == 1).select("p_lat", "p_lon", "driver_id", "distance")
+    nearest = (cands.withColumn("_rank", F.rank().over(w.orderBy("distance")))
+               .where(F.col("_rank") == 1).drop("_rank"))
+    dlat, dlon = F.col("driver_lat"), F.col("driver_lon")
+    at_position = drivers.where(valid_point(dlat, dlon)).select(
+        "driver_id", dlat.alias("d_lat"), dlon.alias("d_lon"))
+    best = nearest.join(at_position, ["d_lat", "d_lon"])
+    if ties == "first":
+        best = (best.withColumn("_first", F.row_number().over(w.orderBy("driver_id")))
+                .where(F.col("_first") == 1))
+    best = best.select("p_lat", "p_lon", "driver_id", "distance")
     lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
     valid = pickups.where(valid_point(lat, lon))
     matched = valid.join(best, (lat == F.col("p_lat")) & (lon == F.col("p_lon")))
