@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The payload as parsed: the event time stays text until it is checked to be ISO-8601.
-_PAYLOAD_SCHEMA = "order_id STRING, customer_id STRING, timestamp STRING, order_value DOUBLE"
+# The payload as parsed: each field keeps its JSON kind (text, number, object...), so a value
+# of the wrong kind can be told apart from one of the right kind.
+_PAYLOAD_SCHEMA = ("order_id VARIANT, customer_id VARIANT, timestamp VARIANT, "
+                   "order_value VARIANT")
 
-# Strict JSON: a bare or quoted NaN/Infinity is not a number.
+# Strict JSON: a bare NaN or Infinity is not a number.
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
 
+# Kinds a JSON number can take after parsing.
+_NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+
 # ISO-8601 date-time with seconds, up to six fractional digits and a Z or +hh:mm offset.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
@@ -25,18 +30,39 @@ EVENT_COLUMNS = ("order_id", "customer_id", "timestamp", "order_value")
 
 
 def parse_event_payload(value: Column) -> Column:
-    """The payload parsed once: a struct with the event time still as text, or null when
-    the value is not one complete JSON object."""
+    """The payload parsed once: a struct of the four fields as JSON values of any kind, or
+    null when the value is not one complete JSON object."""
     text = value.cast("string")
     return F.when(text.rlike(_WHOLE_OBJECT), F.from_json(text, _PAYLOAD_SCHEMA, _JSON_OPTIONS))
 
 
+def _kind(field: Column) -> Column:
+    return F.schema_of_variant(field)
+
+
+def _text(field: Column) -> Column:
+    """The field when it is JSON text, else null."""
+    return F.when(_kind(field) == "STRING", F.variant_get(field, "$", "string"))
+
+
+def _number(field: Column) -> Column:
+    """The field as a double when it is a JSON number, else null."""
+    kind = _kind(field)
+    is_number = kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
+    return F.when(is_number, F.variant_get(field, "$", "double"))
+
+
 def typed_event_fields(parsed: Column) -> list[Column]:
-    """The four typed event columns from :func:`parse_event_payload`'s struct."""
-    ts_text = parsed["timestamp"]
+    """The four typed event columns from :func:`parse_event_payload`'s struct.
+
+    Ids and the event time must be JSON text, the order value a JSON number; a value of
+    another kind (a number for an id, text such as "23,50" for the value) gives null.
+    """
+    ts_text = _text(parsed["timestamp"])
     ts = F.when(ts_text.rlike(ISO_INSTANT_PATTERN), ts_text.try_cast("timestamp"))
-    return [parsed["order_id"].alias("order_id"), parsed["customer_id"].alias("customer_id"),
-            ts.alias("timestamp"), parsed["order_value"].alias("order_value")]
+    return [_text(parsed["order_id"]).alias("order_id"),
+            _text(parsed["customer_id"]).alias("customer_id"),
+            ts.alias("timestamp"), _number(parsed["order_value"]).alias("order_value")]
 
 
 def decode_order_events(records: DataFrame, topic: str | None = "order_events",

@@ -29,10 +29,8 @@ fields AS (
   FROM raw),
 decoded AS (
   SELECT partition, "offset", broker_time, key, value,
-    CASE WHEN json_type(jo) = 'VARCHAR' THEN jo ->> '$'
-         WHEN json_type(jo) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(jo AS VARCHAR) END AS order_id,
-    CASE WHEN json_type(jc) = 'VARCHAR' THEN jc ->> '$'
-         WHEN json_type(jc) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(jc AS VARCHAR) END AS customer_id,
+    CASE WHEN json_type(jo) = 'VARCHAR' THEN jo ->> '$' END AS order_id,
+    CASE WHEN json_type(jc) = 'VARCHAR' THEN jc ->> '$' END AS customer_id,
     CASE WHEN json_type(jt) = 'VARCHAR'
           AND regexp_matches(jt ->> '$', '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$')
          THEN TRY_CAST(jt ->> '$' AS TIMESTAMPTZ) END AS "timestamp",

@@ -38,6 +38,8 @@ def test_permissive_decoding(spark):
         '{"order_id": "o8"} trailing',
         '[{"order_id": "o9"}]',
         '{"order_id": "o10", "order_value": null}',
+        '{"order_id": 11, "customer_id": true, "order_value": 7}',
+        '{"order_id": "o12", "customer_id": {"id": "c"}, "timestamp": 1717000000, "order_value": [1]}',
     ])
     assert out[0] == out[1] == out[2] == (None, None, None, None)
     assert out[3] == ("o1", "c1", dt.datetime(2024, 6, 2, 12, 50, 17, 406000), 10.5)
@@ -49,6 +51,8 @@ def test_permissive_decoding(spark):
     assert out[9] == (None, None, None, None)
     assert out[10] == out[11] == (None, None, None, None)
     assert out[12] == ("o10", None, None, None)
+    assert out[13] == (None, None, None, 7.0)
+    assert out[14] == ("o12", None, None, None)
 
 
 def test_topic_filter(spark):
