@@ -57,8 +57,8 @@ ORDER_RESTAURANT_AS_OF_SQL = f"""
 SELECT o.order_id, o.restaurant_id, o.order_ts, v.name, v.cuisine
 FROM food_orders AS o
 LEFT JOIN ({RESTAURANT_DIMENSION_SCD2_SQL}) AS v
-  ON o.restaurant_id = v.restaurant_id AND v.effective_date <= o.order_ts
- AND (v.end_date IS NULL OR o.order_ts < v.end_date)
+  ON o.restaurant_id = v.restaurant_id AND timezone('UTC', v.effective_date) <= o.order_ts
+ AND (v.end_date IS NULL OR o.order_ts < timezone('UTC', v.end_date))
 """
 
 RESTAURANT_DIMENSION_FROM_FEED_SQL = r"""
