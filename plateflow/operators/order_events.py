@@ -31,7 +31,7 @@ def order_window_metrics(events: DataFrame, duration: str = "5 minutes") -> Data
 
 
 def late_events(events: DataFrame, allowed_delay_seconds: float = 600.0,
-                num_ranges: int | None = None) -> DataFrame:
+                num_ranges: int | None = None, seen_before=None) -> DataFrame:
     """Events whose event time is more than the allowed delay behind the latest event time
     seen among all records that arrived strictly earlier.
 
@@ -46,6 +46,9 @@ def late_events(events: DataFrame, allowed_delay_seconds: float = 600.0,
     The range assignment is checkpointed (written to the session's checkpoint folder)
     before it is used twice: range bounds come from sampling, and both uses, as well as any
     task retried after a lost executor, must see the same assignment.
+
+    ``seen_before`` is the latest event time of records that arrived before all of
+    ``events`` (a stream's earlier batches), or None.
     """
     spark = events.sparkSession
     work_root(spark)
@@ -63,10 +66,11 @@ def late_events(events: DataFrame, allowed_delay_seconds: float = 600.0,
     # one row per range: its size is bounded by the number of ranges, not by the data
     joined = within.join(F.broadcast(prior), "_range", "left")
     seen = F.greatest("_seen_in_range", "_seen_before")
+    if seen_before is not None:
+        seen = F.greatest(seen, F.lit(seen_before).cast("timestamp"))
     lag_micros = F.unix_micros(seen) - F.unix_micros(F.col("event_time"))
     return (joined.where(lag_micros > F.lit(int(round(allowed_delay_seconds * 1e6))))
-            .select(*[c for c in events.columns if c not in ("event_time",)], "event_time",
-                    (lag_micros / F.lit(1e6)).alias("lateness_seconds")))
+            .select(*events.columns, (lag_micros / F.lit(1e6)).alias("lateness_seconds")))
 
 
 def copy_id(key: Column, value: Column) -> Column:

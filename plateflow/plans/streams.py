@@ -58,6 +58,16 @@ def order_window_metrics_watermarked(spark: SparkSession, source_dir: str) -> Da
     return spark.read.parquet(f"{run_dir}/windows")
 
 
+def late_order_events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order events arriving more than ten minutes behind the latest event time seen, as a
+    stream monitor."""
+    run_dir = new_run_dir(spark, "late_events")
+    q = orders.start_late_event_monitor(stream_source(spark, source_dir, "order_messages"),
+                                        f"{run_dir}/out", f"{run_dir}/checkpoint")
+    _await(q)
+    return orders.read_late_events(spark, f"{run_dir}/out")
+
+
 def order_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """First delivery of every distinct order event record, as a streaming job."""
     run_dir = new_run_dir(spark, "order_dedup")

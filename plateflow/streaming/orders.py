@@ -135,5 +135,45 @@ def start_event_dedup(records: DataFrame, out_path: str, checkpoint: str,
     return run(writer, trigger)
 
 
+def _late_batch(batch: DataFrame, batch_id: int, out_path: str, topic: str,
+                allowed_delay_seconds: float) -> None:
+    spark = batch.sparkSession
+    seen_path = f"{out_path.rstrip('/')}/_seen"
+    prior = None
+    if path_exists(spark, seen_path):
+        prior = (spark.read.parquet(seen_path).where(F.col("batch_id") < F.lit(batch_id))
+                 .agg(F.max("seen")).first()[0])
+    events = decode_order_events(
+        batch, topic, keep=("partition", "offset", F.col("timestamp").alias("broker_time")))
+    events = (events.withColumnRenamed("timestamp", "event_time")
+              .select("partition", "offset", "order_id", "event_time", "broker_time"))
+    late = oe.late_events(events, allowed_delay_seconds, seen_before=prior)
+    late.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/late/batch_id={batch_id}")
+    events.agg(F.max("event_time").alias("seen")).write.mode("overwrite") \
+        .parquet(f"{seen_path}/batch_id={batch_id}")
+
+
+def start_late_event_monitor(records: DataFrame, out_path: str, checkpoint: str,
+                             topic: str = "order_events", allowed_delay_seconds: float = 600.0,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Report order events arriving more than the allowed delay behind the latest event
+    time seen so far, batch by batch.
+
+    Each batch starts from the latest event time of all earlier batches (kept as one row
+    per batch under ``<out_path>/_seen``) and ranks its own records in arrival order as
+    :func:`plateflow.operators.order_events.late_events` does. With batches in arrival
+    order, as a topic delivers them, the report equals the batch job's. A replayed batch
+    rewrites its own folders.
+    """
+    def handle(batch, batch_id):
+        _late_batch(batch, batch_id, out_path, topic, allowed_delay_seconds)
+    writer = records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return run(writer, trigger)
+
+
+def read_late_events(spark, out_path: str) -> DataFrame:
+    return spark.read.parquet(f"{out_path.rstrip('/')}/late").drop("batch_id")
+
+
 def read_dedup_output(spark, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop("_copy", "_broker_time", "batch_id")

@@ -154,3 +154,21 @@ def test_dispatch_and_scoring_streams(spark, sf_mid, tmp_path):
                                           f"{out}/pred", f"{out}/ckp"))
     batch = model.transform(dtm.scorable(deliveries)).select("order_id", "restaurant_id", "prediction")
     _same(spark.read.parquet(f"{out}/pred"), batch)
+
+
+def test_late_event_monitor_across_batches(spark, sf_mid, tmp_path):
+    from pyspark.sql import Window
+    from plateflow.plans.events import late_order_events
+    records = read_source(spark, sf_mid, "order_messages")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    ordered = records.withColumn("_b", F.ntile(5).over(
+        Window.orderBy("timestamp", "partition", "offset")))
+    for i in range(1, 4):
+        _land(ordered.where(F.col("_b") == i).drop("_b"), landing, 1, start=i)
+    _finish(orders.start_late_event_monitor(_stream(spark, landing, records.schema), out,
+                                            f"{out}_ck"))
+    for i in range(4, 6):  # lands while the monitor is stopped
+        _land(ordered.where(F.col("_b") == i).drop("_b"), landing, 1, start=i)
+    _finish(orders.start_late_event_monitor(_stream(spark, landing, records.schema), out,
+                                            f"{out}_ck"))
+    _same(orders.read_late_events(spark, out), late_order_events(spark, sf_mid))
