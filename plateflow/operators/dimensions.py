@@ -16,6 +16,7 @@ Versions are half open: ``[effective_date, end_date)``, with a null ``end_date``
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -112,7 +113,13 @@ def _merge_join(dimension_current: DataFrame, snapshot: DataFrame, key: str,
     return joined, known, changed
 
 
-def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "restaurant_id",
+def _now_if_missing(as_of):
+    """The merge instant: given, or the current UTC time taken once for the whole merge."""
+    return dt.datetime.now(dt.timezone.utc) if as_of is None else as_of
+
+
+def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of=None,
+               key: str = "restaurant_id",
                attrs: tuple[str, ...] = ("name", "cuisine")) -> DataFrame:
     """Merge one full snapshot into a type 2 dimension at instant ``as_of``.
 
@@ -121,9 +128,9 @@ def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "res
     left alone. Merging the same snapshot again changes nothing. A change at or before the
     current version's ``effective_date`` fails the job, so history cannot fold back.
     One join per merge: each joined row yields its kept or closed current version and, when
-    changed, the opened one.
+    changed, the opened one. Without ``as_of`` the current time is used, taken once.
     """
-    as_of_col = timestamp_lit(as_of)
+    as_of_col = timestamp_lit(_now_if_missing(as_of))
     cols = [key, *attrs, "is_current", "effective_date", "end_date"]
     history = dimension.where(~F.col("is_current")).select(cols)
     joined, known, changed = _merge_join(dimension.where(F.col("is_current")), snapshot, key, attrs)
@@ -143,13 +150,15 @@ def scd2_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "res
     return history.unionByName(versions.select(cols))
 
 
-def upsert_merge(dimension: DataFrame, snapshot: DataFrame, as_of, key: str = "restaurant_id",
+def upsert_merge(dimension: DataFrame, snapshot: DataFrame, as_of=None,
+                 key: str = "restaurant_id",
                  attrs: tuple[str, ...] = ("name", "cuisine")) -> DataFrame:
     """Merge one snapshot into a current-values-only dimension (replace without history).
 
-    Every row stays current; ``effective_date`` is when the values were last set.
+    Every row stays current; ``effective_date`` is when the values were last set. Without
+    ``as_of`` the current time is used, taken once.
     """
-    as_of_col = timestamp_lit(as_of)
+    as_of_col = timestamp_lit(_now_if_missing(as_of))
     joined, _, changed = _merge_join(dimension, snapshot, key, attrs)
     return joined.select(
         key, *[F.when(changed, F.col(a)).otherwise(F.col(f"_cur_{a}")).alias(a) for a in attrs],

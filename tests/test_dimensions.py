@@ -139,3 +139,11 @@ def test_merges_agree_and_are_idempotent(spark, tmp_path_factory, seq):
     merged = dims.scd2_merge(dims.scd2_history(snapshots), last,
                              dt.datetime.combine(days[-1], dt.time()) + dt.timedelta(days=1))
     assert _versions(merged) == bulk
+
+
+def test_merge_without_instant_uses_now(spark):
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    merged = dims.scd2_merge(dims.empty_dimension(spark), snaps(spark, [("k", "A", "x", 1, D1)]))
+    stamp = merged.collect()[0].effective_date
+    assert before - dt.timedelta(seconds=1) <= stamp <= dt.datetime.now(dt.timezone.utc).replace(
+        tzinfo=None) + dt.timedelta(seconds=1)
