@@ -146,11 +146,15 @@ def _late_batch(batch: DataFrame, batch_id: int, out_path: str, topic: str,
     events = decode_order_events(
         batch, topic, keep=("partition", "offset", F.col("timestamp").alias("broker_time")))
     events = (events.withColumnRenamed("timestamp", "event_time")
-              .select("partition", "offset", "order_id", "event_time", "broker_time"))
-    late = oe.late_events(events, allowed_delay_seconds, seen_before=prior)
-    late.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/late/batch_id={batch_id}")
-    events.agg(F.max("event_time").alias("seen")).write.mode("overwrite") \
-        .parquet(f"{seen_path}/batch_id={batch_id}")
+              .select("partition", "offset", "order_id", "event_time", "broker_time")
+              .persist())  # decoded once, used for the report and the batch's maximum
+    try:
+        late = oe.late_events(events, allowed_delay_seconds, seen_before=prior)
+        late.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/late/batch_id={batch_id}")
+        events.agg(F.max("event_time").alias("seen")).write.mode("overwrite") \
+            .parquet(f"{seen_path}/batch_id={batch_id}")
+    finally:
+        events.unpersist()
 
 
 def start_late_event_monitor(records: DataFrame, out_path: str, checkpoint: str,
