@@ -4,8 +4,9 @@ Two ways to build the same versions:
 
 * :func:`scd2_history` derives every version from the whole sequence of snapshots at once,
   with one window over the business key. A key's change points depend only on its own
-  appearances, so the work is one shuffle by key, and a key's window holds at most one row
-  per snapshot. Used for backfills and by read-only consumers.
+  appearances, so after copies are combined per snapshot and key (a partial aggregation),
+  the work is one shuffle by key, and a key's window holds at most one row per snapshot.
+  Used for backfills and by read-only consumers.
 * :func:`scd2_merge` and :func:`upsert_merge` merge one snapshot into an existing dimension,
   the way a daily load runs; :mod:`plateflow.plans.dimensions` chains them, oldest first,
   writing each result to its own folder.

@@ -137,7 +137,7 @@ def restaurant_dimension_history(spark: SparkSession, source_dir: str) -> DataFr
 def restaurant_dimension_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 restaurant dimension rebuilt from every snapshot in one windowed pass.
 
-    Gives the same versions as the snapshot-by-snapshot load, in one shuffle; used to
+    Gives the same versions as the snapshot-by-snapshot load, in one job; used to
     rebuild the dimension from scratch or after correcting old snapshots.
     """
     return restaurant_dimension_history(spark, source_dir)
