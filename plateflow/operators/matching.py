@@ -39,11 +39,6 @@ DEFAULT_RADII_KM = (0.5, 4.0, 32.0, 256.0, 2048.0, 13000.0)
 
 _NEIGHBOURS = list(product((-1, 0, 1), repeat=3))
 
-PICKUP_COLUMNS = ("order_id", "restaurant_id", "restaurant_lat", "restaurant_lon", "requested_at")
-DRIVER_COLUMNS = ("driver_id", "driver_lat", "driver_lon", "city_id", "vehicle", "status",
-                  "last_ping_at")
-
-
 def _cells(x, y, z, r: float):
     return [F.floor(c / F.lit(r)).cast("long") for c in (x, y, z)]
 
@@ -145,10 +140,14 @@ def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
     dlat, dlon = F.col("driver_lat"), F.col("driver_lon")
     at_position = drivers.where(valid_point(dlat, dlon)).select(
         "driver_id", dlat.alias("d_lat"), dlon.alias("d_lon"))
-    best = nearest.join(at_position, ["d_lat", "d_lon"])
     if ties == "first":
-        best = (best.withColumn("_first", F.row_number().over(w.orderBy("driver_id")))
+        # the lowest id per position first, so a spot with many parked drivers adds one row
+        lowest = at_position.groupBy("d_lat", "d_lon").agg(F.min("driver_id").alias("driver_id"))
+        best = (nearest.join(lowest, ["d_lat", "d_lon"])
+                .withColumn("_first", F.row_number().over(w.orderBy("driver_id")))
                 .where(F.col("_first") == 1))
+    else:
+        best = nearest.join(at_position, ["d_lat", "d_lon"])
     best = best.select("p_lat", "p_lon", "driver_id", "distance")
     lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
     valid = pickups.where(valid_point(lat, lon))
