@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pytest
 
 from plateflow.operators import utilization
 from plateflow.plans import delivery_time as dtm
