@@ -95,7 +95,7 @@ def log_metrics(spark: SparkSession, metrics, table: str = "pipeline_metrics",
 
     Nothing is written when there are no metrics. ``fmt`` may be ``delta`` where installed.
     """
-    at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    at = dt.datetime.now(dt.timezone.utc)
     rows = metric_rows(spark, metrics, at)
     if isinstance(metrics, dict) and not metrics:
         return rows

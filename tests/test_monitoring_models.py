@@ -39,9 +39,8 @@ def test_metrics_log_appends_with_one_timestamp(spark):
     table = "pipeline_metrics_test"
     first = monitoring.log_metrics(spark, {"rows": 3, "secs": 1.5}, table).collect()
     assert len({r.timestamp for r in first}) == 1 and len(first) == 2
-    import time
-    time.sleep(1.1)
-    monitoring.log_metrics(spark, {"rows": 3, "secs": 1.5}, table)
+    second = monitoring.log_metrics(spark, {"rows": 3, "secs": 1.5}, table).collect()
+    assert len(second) == 2 and {r.timestamp for r in second} != {r.timestamp for r in first}
     assert spark.table(table).count() == 4
     assert monitoring.log_metrics(spark, {}, table).count() == 0
     assert spark.table(table).count() == 4
