@@ -19,8 +19,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_by_name(spark: SparkSession, name: str, source_dir: str | None = None) -> DataFrame:
-    """Read ``name`` from the session catalog when it is registered there, else from a folder."""
-    if source_dir is None or spark.catalog.tableExists(name):
+    """Read table ``name`` from ``source_dir`` when a folder is given, else from the catalog.
+
+    An explicit folder wins, so a catalog table of the same name from another dataset can
+    never be read by mistake.
+    """
+    if source_dir is None:
         return spark.table(name)
     return read_source(spark, source_dir, name)
 

@@ -98,3 +98,15 @@ def test_one_city_reads_only_its_folder(spark, sf_small, tmp_path):
     assert rows and {r.city_id for r in rows} == {city}
     assert len(rows) == read_source(spark, sf_small, "restaurant_responses") \
         .where(f"city_id = {city}").count()
+
+
+def test_folder_wins_over_catalog_table_of_same_name(spark, sf_small, sf_mid):
+    from plateflow.sources.tables import read_by_name
+    read_source(spark, sf_mid, "food_orders").createOrReplaceTempView("food_orders")
+    try:
+        assert read_by_name(spark, "food_orders", sf_small).count() == \
+            read_source(spark, sf_small, "food_orders").count()
+        assert read_by_name(spark, "food_orders").count() == \
+            read_source(spark, sf_mid, "food_orders").count()
+    finally:
+        spark.catalog.dropTempView("food_orders")
