@@ -75,7 +75,8 @@ def run_sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
     The dashboard statements above are valid Spark SQL as well, so
     ``run_sql(spark, d, DAILY_ORDER_METRICS_SQL)`` gives the same rows as the DataFrame job.
     The views live only while the statement is analysed; they are dropped before returning,
-    so they cannot shadow catalog tables of the same names later.
+    so they cannot shadow catalog tables of the same names later. Temporary views the
+    caller had under those names are replaced and dropped too.
     """
     names = register_views(spark, source_dir)
     try:

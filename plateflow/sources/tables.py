@@ -46,15 +46,16 @@ def register_views(spark: SparkSession, source_dir: str,
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """Read a landed table as a file stream: every new Parquet file becomes new input.
 
-    The schema is taken from the files already there, as a stream needs it up front. A
-    table landed as a folder is watched as a whole; a table that is a single file is
-    watched through its parent folder, restricted to that file name.
+    A stream needs its schema up front: pass ``schema`` (required while the landing folder
+    is still empty), or it is taken from the files already there. A table landed as a
+    folder is watched as a whole; a table that is a single file is watched through its
+    parent folder, restricted to that file name.
     """
     path = table_path(source_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_file(spark, path):
