@@ -110,14 +110,15 @@ def test_decrypt_undoes_encrypt(spark, values):
 
 def test_avro_round_trip_and_registry_prefix(spark):
     rows = [("o1", "r1", "Bèka Park", 12, 2.5, 31.75), ("o2", None, None, None, None, None),
-            ("o3", "r3", "", 0, -0.0, float("inf"))]
+            ("o3", "r3", "", 0, -0.0, float("inf")), ("o4", "r4", "x", -5, float("nan"), None)]
     df = spark.createDataFrame(rows, "order_id STRING, restaurant_id STRING, "
                                      "delivery_location STRING, order_time INT, distance DOUBLE, "
                                      "delivery_time DOUBLE")
     msgs = avro_messages(df, DELIVERY_EVENT_SCHEMA, "delivery_tracking").collect()
-    assert [m.topic for m in msgs] == ["delivery_tracking"] * 3 and msgs[0].key is None
+    assert [m.topic for m in msgs] == ["delivery_tracking"] * 4 and msgs[0].key is None
     decoded = [tuple(decode_avro(bytes(m.value), DELIVERY_EVENT_SCHEMA).values()) for m in msgs]
-    assert decoded == rows
+    assert decoded[:3] == rows[:3]
+    assert decoded[3][:4] == rows[3][:4] and decoded[3][4] != decoded[3][4] and decoded[3][5] is None
     assert bytes(msgs[1].value) == b"\x02\x04o2" + b"\x00" * 5
     framed = avro_messages(df, DELIVERY_EVENT_SCHEMA, "t", schema_id=258).collect()[0].value
     assert bytes(framed)[:5] == b"\x00\x00\x00\x01\x02"
