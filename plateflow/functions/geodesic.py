@@ -49,7 +49,9 @@ def vincenty_km(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
         return sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm
 
     lam = big_l.copy()
-    done = np.zeros(lam.shape, dtype=bool)
+    # rows with a missing coordinate give NaN and must not keep the iteration going
+    finite = np.isfinite(lat1) & np.isfinite(lon1) & np.isfinite(lat2) & np.isfinite(lon2)
+    done = ~finite
     for _ in range(max_iter):
         sin_sigma, cos_sigma, sigma, sin_alpha, cos2_alpha, cos_2sm = terms(lam)
         c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
@@ -70,7 +72,7 @@ def vincenty_km(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12)
     metres = np.where(sin_sigma == 0, 0.0, b * big_a * (sigma - d_sigma))
     if not done.all():
         metres = np.where(done, metres, spherical_km(lat1, lon1, lat2, lon2) * 1000.0)
-    return metres / 1000.0
+    return np.where(finite, metres, np.nan) / 1000.0
 
 
 def spherical_km(lat1, lon1, lat2, lon2) -> np.ndarray:
