@@ -83,7 +83,8 @@ def encrypt_column(df: DataFrame, column: str, key: str | bytes,
         raise TypeError(f"column {column!r} is {df.schema[column].dataType.simpleString()}, "
                         "only string columns can be encrypted")
     stamp = int(time.time()) if now is None else int(now)
-    material = _key_blocks_udf(key, True, iv_source)(F.col(column))
+    # the UDF needs only the row count, so it gets a constant instead of the plaintext
+    material = _key_blocks_udf(key, True, iv_source)(F.lit(True))
     tmp = f"__fernet_{column}"
     with_material = df.withColumn(tmp, material)
     m = F.col(tmp)
@@ -110,7 +111,7 @@ def decrypt_column(df: DataFrame, column: str, key: str | bytes) -> DataFrame:
     that fails (wrong key, altered byte, truncation, not base64) fails the whole job with
     the same error message. Token age is not checked.
     """
-    material = _key_blocks_udf(key, False)(F.col(column))
+    material = _key_blocks_udf(key, False)(F.lit(True))
     tmp = f"__fernet_{column}"
     with_material = df.withColumn(tmp, material)
     m = F.col(tmp)
