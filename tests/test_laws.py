@@ -113,3 +113,19 @@ def test_metrics_log_counts_tables(spark):
     rows = {r.metric_name: r.metric_value
             for r in monitoring.metrics_log(spark, src, "pipeline_metrics_laws").collect()}
     assert rows == {f"{t}_rows": float(read_source(spark, src, t).count()) for t in SOURCE_TABLES}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from oracle import normalized
+    from plateflow.plans import dimensions, monitoring
+    src = _dir("sf0.01")
+    jobs = [events.order_window_metrics, events.order_event_decode, monitoring.hourly_utilization,
+            dimensions.restaurant_dimension_history, dimensions.order_restaurant_as_of,
+            dashboard.daily_order_metrics]
+    utc = [normalized(job(spark, src).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = [normalized(job(spark, src).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
