@@ -25,8 +25,6 @@ from plateflow.sources.tables import read_source
 SYMBOLS = 64
 #: 64 symbols at similarity 0.8: 12.8 errors on average, with a standard deviation of 3.2.
 MAX_ERRORS = 27
-#: Most links from a bucket to its leader are found in these rounds; the last step takes the rest.
-LEADER_ROUNDS = 2
 
 _SEEDS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
@@ -110,8 +108,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Texts with equal sets are taken as one class before any comparison. In each index bucket,
     members are first compared with one leader; only members whose components still differ are
-    then compared with each other, so a large group of copies costs a few links per member and
-    no link between components is lost.
+    then compared with each other, and only where the shingles that they have in common with any
+    document could suffice. So a large group of copies costs a few links per member, and no link
+    between components is lost.
 
     Null, empty and blank texts have no shingles and stay alone; a row without doc_id is linked
     to nothing, has no component and is kept. Rows repeating a doc_id are labelled each by its
@@ -131,38 +130,36 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sets = saved(texts.join(members, "doc_id", "left_semi")
                  .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>"), "sets")
 
-    links = None
-    labelled = buckets.withColumn("component", F.col("node"))
-    for step in range(LEADER_ROUNDS + 1):
-        if step < LEADER_ROUNDS:
-            order = F.xxhash64("node", F.lit(step))
-            leaders = (labelled.groupBy("key")
-                       .agg(F.min_by(F.struct("node", "component", "n_shingles"), order).alias("lead"),
-                            F.min("component").alias("low"), F.max("component").alias("high"))
-                       .where("low < high").select("key", "lead"))
-            others = leaders.select("key", F.col("lead.node").alias("other"),
-                                    F.col("lead.component").alias("other_component"),
-                                    F.col("lead.n_shingles").alias("other_size"))
-            met = labelled.join(others, "key")
-        else:
-            open_keys = (labelled.groupBy("key")
-                         .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                         .where("low < high").select("key"))
-            rest = saved(labelled.join(open_keys, "key"), "open")
-            others = rest.select("key", F.col("node").alias("other"),
-                                 F.col("component").alias("other_component"),
-                                 F.col("n_shingles").alias("other_size"))
-            met = rest.join(others, "key").where("node < other")
-        near_size = (100 * F.least("n_shingles", "other_size")
-                     >= percent * F.greatest("n_shingles", "other_size"))
-        pairs = (met.where(F.col("component") != F.col("other_component")).where(near_size)
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-                 .distinct())
-        found = _confirmed(pairs, sets, percent)
-        links = saved(found if links is None else links.union(found), "links")
-        labels = saved(components(links), "labels")
-        labelled = (buckets.join(labels, "node", "left")
-                    .withColumn("component", F.coalesce("component", "node")))
+    # shingles that no other candidate has bound what a document can share with any of them
+    alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1")
+             .groupBy("node").agg(F.count("*").alias("own")))
+    buckets = saved(buckets.join(alone, "node", "left")
+                    .select("key", "node", "n_shingles", F.coalesce("own", F.lit(0)).alias("own")), "members")
+
+    def other(rows: DataFrame) -> DataFrame:
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "own")])
+
+    def linked(met: DataFrame) -> DataFrame:
+        """Confirmed links among candidate pairs of different components that could reach the similarity."""
+        most = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
+        possible = 100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most)
+        pairs = met.where(F.col("component") != F.col("other_component")).where(possible)
+        return _confirmed(pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+                          .distinct(), sets, percent)
+
+    each = buckets.withColumn("component", F.col("node"))
+    # the member with the fewest shingles of its own is most like the source of the others
+    leaders = (each.groupBy("key").agg(F.min_by(F.struct("node", "component", "n_shingles", "own"),
+                                                F.struct("own", "node")).alias("lead")).select("key", "lead.*"))
+    links = saved(linked(each.join(other(leaders), "key")), "links")
+    labels = saved(components(links), "labels")
+    each = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    several = (each.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key"))
+    rest = saved(each.join(several, "key"), "open")
+    links = saved(links.union(linked(rest.join(other(rest), "key").where("node < other_node"))), "links")
+    labels = saved(components(links), "labels")
     result = (signed.join(classes.select(*same, "node"), same, "left")
               .join(labels, "node", "left"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
