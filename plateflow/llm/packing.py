@@ -103,7 +103,7 @@ def _pack(tokenizer: bytes, end_id: int, limits: tuple[int, int, int], masked: b
             names = [field.split()[0] for field in _PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
 
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=8 << 20):
             bounds, ids = encoder.encode(column(batch, "text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

@@ -28,17 +28,14 @@ N_TRAITS = 8
 
 def traits(texts: pa.Array) -> np.ndarray:
     """Per text, eight numbers on its form: length, repetition, symbols, capitals and word length."""
-    bounds, codes, _ = split_words(texts)
-    pieces = pc.ascii_split_whitespace(texts).flatten()
-    vocabulary = pieces.filter(pc.not_equal(pieces, "")).dictionary_encode()
-    written, spelled = vocabulary.dictionary, vocabulary.indices.to_numpy(False)
+    bounds, codes, written = split_words(texts, lower=False)
     count = lambda pattern: pc.count_substring_regex(written, pattern).to_numpy(False).astype(float)
     per_word = np.stack([pc.utf8_length(written).to_numpy(False).astype(float), count(r"\p{Lu}"),
                          count(r"[^\p{L}\p{M}\p{N}.,;:'\"()?-]"), count(r"\p{N}")], 1)
     lengths = np.diff(bounds)
     row = np.repeat(np.arange(len(lengths)), lengths)
     words = np.maximum(lengths, 1)
-    sums = np.stack([np.bincount(row, per_word[spelled, k], minlength=len(lengths)) for k in range(4)], 1)
+    sums = np.stack([np.bincount(row, per_word[codes, k], minlength=len(lengths)) for k in range(4)], 1)
     distinct = np.bincount(np.unique(row * (1 << 32) + codes) >> 32, minlength=len(lengths))
     again = (codes[1:] == codes[:-1]) & (row[1:] == row[:-1])
     repeats = np.bincount(row[1:][again], minlength=len(lengths))

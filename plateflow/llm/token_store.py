@@ -35,7 +35,7 @@ def _write_blocks(tokenizer: bytes, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, document, first = text_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         width = np.uint16 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=8 << 20):
             bounds, ids = encoder.encode(column(batch, "text"))
             ids = np.insert(ids, bounds[1:], end_id)
             lengths = np.diff(bounds) + 1

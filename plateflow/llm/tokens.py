@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers between batches, at about 200 bytes each. It changes no result.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 400_000
 #: Two white-space characters in a row, or white space other than space at a cut.
 _RUN = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]{2}"
 

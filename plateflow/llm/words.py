@@ -17,7 +17,7 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``max_bytes`` of text, one row at least."""
     for batch in batches:
         if not batch.num_rows:
@@ -34,9 +34,12 @@ def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return pc.fill_null(batch.column(name), "")
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """``(bounds, codes, vocabulary)``: the words of text i are ``codes[bounds[i]:bounds[i+1]]``."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """``(bounds, codes, vocabulary)``: the words of text i are ``codes[bounds[i]:bounds[i+1]]``.
+
+    With ``lower`` false, capitals stay as they are.
+    """
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     encoded = pieces.flatten().dictionary_encode()
     codes, vocabulary = encoded.indices.to_numpy(False), encoded.dictionary
     lengths = pc.list_value_length(pieces).to_numpy(False)
