@@ -103,7 +103,7 @@ def _pack(tokenizer: bytes, end_id: int, limits: tuple[int, int, int], masked: b
             names = [field.split()[0] for field in _PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
 
-        for batch in chunks(batches, max_bytes=8 << 20):
+        for batch in chunks(batches, max_bytes=5 << 20):
             bounds, ids = encoder.encode(column(batch, "text"))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
@@ -118,7 +118,7 @@ def _pack(tokenizer: bytes, end_id: int, limits: tuple[int, int, int], masked: b
                     if len(piece) == limits[0]:
                         whole.append((doc_id, piece, start, len(own)))
                     else:
-                        pool.append((doc_id, piece, start, len(own)))
+                        pool.append((doc_id, piece.copy(), start, len(own)))  # not the whole chunk
                         losses.append(int(min(len(piece), max(0, start + len(piece) - silent[k]))))
                 if len(pool) >= POOL:
                     sequences = fill_sequences(np.array([len(p[1]) for p in pool]), np.array(losses), limits)

@@ -132,6 +132,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, site: str = "sourc
                                       odds.alias("odds"))
                      .withColumn("probability", 1 / (1 + F.exp(-F.col("odds")))), "quality-evidence")
     posteriors, overall = _group_posteriors(evidence)
+    posteriors = saved(posteriors, "site-posteriors")  # with its size known, Spark can broadcast it if small
     centre = float(np.log(overall / (1 - overall)))
     total = F.col("odds") - centre + F.col("prior_odds")
     scores = (evidence.join(posteriors, ["site", "section"])

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers between batches, at about 200 bytes each. It changes no result.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 200_000
 #: Two white-space characters in a row, or white space other than space at a cut.
 _RUN = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]{2}"
 
@@ -56,8 +56,10 @@ class TextEncoder:
 
     def _encode(self, pieces: list[list[str]]) -> list[bytes]:
         new = list({part for parts in pieces for part in parts if part not in self.known})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {p: np.array(e.ids, np.uint32).tobytes() for p, e in zip(new, found)}
+        fresh = {}
+        for part in itertools.batched(new, 4096):  # the library's results take far more room than their ids
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            fresh.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(part, found))
         room = REMEMBERED_PIECES - len(self.known)
         coded = self.known | fresh if room < len(fresh) else self.known
         if room > 0:

@@ -18,7 +18,12 @@ _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each part holds about ``max_bytes`` of text, one row at least."""
+    """Cut batches so that each part holds about ``max_bytes`` of text, one row at least.
+
+    Memory that Arrow keeps for later use goes back to the system after each part, as Python
+    workers share their machine with the executor and with each other.
+    """
+    pool = pa.default_memory_pool()
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -27,6 +32,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+            pool.release_unused()
 
 
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
