@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plateflow.functions.json_objects import parse_whole_object
+
 # The payload as parsed: each field keeps its JSON kind (text, number, object...), so a value
 # of the wrong kind can be told apart from one of the right kind.
-_PAYLOAD_SCHEMA = ("order_id VARIANT, customer_id VARIANT, timestamp VARIANT, "
-                   "order_value VARIANT")
+_PAYLOAD_SCHEMA = ("order_id: VARIANT, customer_id: VARIANT, timestamp: VARIANT, "
+                   "order_value: VARIANT")
 
 # Strict JSON: a bare NaN or Infinity is not a number.
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}
@@ -24,16 +26,13 @@ _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 # ISO-8601 date-time with seconds, up to six fractional digits and a Z or +hh:mm offset.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-
 EVENT_COLUMNS = ("order_id", "customer_id", "timestamp", "order_value")
 
 
 def parse_event_payload(value: Column) -> Column:
     """The payload parsed once: a struct of the four fields as JSON values of any kind, or
     null when the value is not one complete JSON object."""
-    text = value.cast("string")
-    return F.when(text.rlike(_WHOLE_OBJECT), F.from_json(text, _PAYLOAD_SCHEMA, _JSON_OPTIONS))
+    return parse_whole_object(value.cast("string"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
 def _kind(field: Column) -> Column:

@@ -26,7 +26,7 @@ def parquet_export(spark: SparkSession, source_dir: str, target_uri: str | None
 
 
 def catalog_table_roundtrip(spark: SparkSession, source_dir: str,
-                            name: str = "restaurant_snapshots") -> DataFrame:
+                            name: str = "restaurant_snapshots_copy") -> DataFrame:
     """Save the restaurant snapshots as a catalog table, replacing it, and read it by name."""
     replace_table(read_source(spark, source_dir, "restaurant_snapshots"), name)
     return read_table(spark, name)

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 # Settings every plateflow job assumes: UTC wall clock (order days, five-minute windows and
 # hourly periods are all UTC), adaptive execution with skew-join splitting and partitions
-# coalesced towards 128 MB, Arrow for the few pandas UDFs, and no web UI. On a large cluster
+# coalesced towards 128 MB, Arrow for the few pandas UDFs, checkpoints removed once unused,
+# and no web UI. On a large cluster
 # also set spark.sql.shuffle.partitions high (input size / 128 MB, thousands at 100 TB) and
 # let adaptive execution coalesce what turns out small.
 DEFAULT_CONF = {
@@ -19,6 +20,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

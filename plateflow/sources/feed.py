@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Fields read from a response; everything else in the object is ignored.
-RESPONSE_SCHEMA = "restaurant STRUCT<R: STRUCT<res_id: STRING>, name: STRING, cuisines: STRING>"
+from plateflow.functions.json_objects import parse_whole_object
 
-# A payload is used only when it is one JSON object (optional surrounding white space).
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
+# Fields read from a response; everything else in the object is ignored.
+RESPONSE_SCHEMA = "restaurant: STRUCT<R: STRUCT<res_id: STRING>, name: STRING, cuisines: STRING>"
 
 
 def read_responses(spark: SparkSession, path: str, city_id: int | None = None) -> DataFrame:
@@ -34,8 +33,7 @@ def restaurant_feed_rows(responses: DataFrame, city_id: int | None = None) -> Da
     """
     if city_id is not None:
         responses = responses.where(F.col("city_id") == F.lit(city_id))
-    payload = F.col("payload")
-    parsed = F.when(payload.rlike(_WHOLE_OBJECT), F.from_json(payload, RESPONSE_SCHEMA))
+    parsed = parse_whole_object(F.col("payload"), RESPONSE_SCHEMA)
     return responses.select(
         "city_id", "fetched_at",
         parsed["restaurant"]["R"]["res_id"].alias("restaurant_id"),

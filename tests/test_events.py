@@ -146,3 +146,14 @@ def test_latest_state_is_order_independent(spark):
     assert first[0].asDict() == {"order_id": "o1", "status": "delivered",
                                  "landed_at": T0 + dt.timedelta(hours=1)}
 
+
+
+def test_only_one_complete_json_object_is_accepted(spark):
+    """Broken payloads, made up for this test, in both decoders."""
+    from plateflow.functions.json_objects import parse_whole_object
+    good = ['{"order_id":"a"}', ' {"order_id":"a", "more":{"x":[1]}}\n']
+    bad = ['{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"} junk}', "{'order_id':'a'}", '{"order_id":"a"',
+           '{"order_id":"a"},"complete":1,"x":{}', '["a"]', 'null', '', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    got = [r.p and r.p.order_id for r in rows.select(parse_whole_object(rows.t, "order_id: STRING").alias("p")).collect()]
+    assert got == ["a"] * len(good) + [None] * len(bad)
