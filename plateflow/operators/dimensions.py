@@ -37,12 +37,13 @@ def validated_snapshot(snapshot: DataFrame, key: str = "restaurant_id",
                        batch_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per key (per batch), failing the job on a null key or conflicting rows.
 
-    Exact repeats count once. Two different rows for one key make the whole job fail with
-    an error naming the problem; the check is part of the plan, so it costs no extra pass.
+    Exact repeats count once. Two rows for one key that differ in any column make the whole job
+    fail with an error naming the problem; the check is part of the plan, so it costs no extra pass.
     The check is an aggregation (smallest and largest attribute values per key), combined
     per split before the shuffle, so a row landed very many times costs one row per split.
     """
-    values = F.struct(*[F.col(a) for a in attrs])
+    others = [c for c in snapshot.columns if c not in (key, *attrs, *batch_cols)]
+    values = F.struct(*[F.col(a) for a in (*attrs, *others)])
     grouped = (snapshot.groupBy(*batch_cols, key)
                .agg(F.min(values).alias("_lo"), F.max(values).alias("_hi")))
     # the check rides on the first attribute, so the key column keeps its partitioning
@@ -66,7 +67,7 @@ def snapshot_changes(snapshots: DataFrame, key: str = "restaurant_id",
     snapshot that contained the key, since keys missing from a snapshot keep their version.
     So comparing each appearance with the key's previous appearance finds every change.
     """
-    snap = validated_snapshot(snapshots.select(key, *attrs, date_col), key, attrs, (date_col,))
+    snap = validated_snapshot(snapshots, key, attrs, (date_col,))
     w = Window.partitionBy(key).orderBy(date_col)
     prev = [F.lag(a).over(w) for a in attrs]
     first_seen = F.lag(date_col).over(w).isNull()
@@ -103,7 +104,7 @@ def _merge_join(dimension_current: DataFrame, snapshot: DataFrame, key: str,
     The validated snapshot is already hash-partitioned by key, so only the dimension side
     is shuffled for the join.
     """
-    snap = (validated_snapshot(snapshot.select(key, *attrs), key, attrs)
+    snap = (validated_snapshot(snapshot, key, attrs)
             .withColumn("_in_snap", F.lit(True)))
     cur = dimension_current.select(key, *[F.col(a).alias(f"_cur_{a}") for a in attrs],
                                    F.col("effective_date").alias("_cur_from"))
@@ -170,18 +171,20 @@ def upsert_merge(dimension: DataFrame, snapshot: DataFrame, as_of=None,
 
 def label_as_of(facts: DataFrame, dimension: DataFrame, ts_col: str,
                 key: str = "restaurant_id", attrs: tuple[str, ...] = ("name", "cuisine"),
-                keep: tuple[str, ...] = ()) -> DataFrame:
+                keep: tuple[str, ...] = (), parts: int = 16) -> DataFrame:
     """Attach the attributes of the version valid at each fact's ``ts_col`` (as-of join).
 
     An equi-join on the key with the validity range as an extra join condition: a key has
     one row per version, so each fact meets only its own restaurant's few versions. Facts
-    with no covering version keep null attributes. A restaurant with a large share of the
-    facts is a hot join key; adaptive execution splits that partition of the fact side.
+    with no covering version keep null attributes. Each key's facts are dealt into ``parts``
+    parts by their time, and its few versions repeated for each, so a restaurant with a large
+    share of the facts is joined in several tasks.
     """
-    f = facts.alias("f")
-    v = dimension.select(key, *attrs, "effective_date", "end_date").alias("v")
+    f = facts.withColumn("_part", F.pmod(F.xxhash64(ts_col), F.lit(parts)).cast("int")).alias("f")
+    v = dimension.select(key, *attrs, "effective_date", "end_date", F.explode(
+        F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part")).alias("v")
     ts = F.col(f"f.{ts_col}")
-    cond = ((F.col(f"f.{key}") == F.col(f"v.{key}"))
+    cond = ((F.col(f"f.{key}") == F.col(f"v.{key}")) & (F.col("f._part") == F.col("v._part"))
             & (F.col("v.effective_date") <= ts)
             & (F.col("v.end_date").isNull() | (ts < F.col("v.end_date"))))
     return f.join(v, cond, "left").select(

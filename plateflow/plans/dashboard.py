@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plateflow.operators import metrics
 from plateflow.plans.dimensions import restaurant_dimension_history
-from plateflow.sources.tables import read_by_name, read_source, register_views
+from plateflow.schemas import SOURCE_TABLES
+from plateflow.session import separate_session
+from plateflow.sources.tables import read_by_name, read_source
 
 DAILY_ORDER_METRICS_SQL = """
 SELECT date, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
@@ -22,6 +24,18 @@ SELECT restaurant_id, AVG(delivery_time) AS avg_delivery_time
 FROM deliveries GROUP BY restaurant_id
 """
 
+_OVERVIEW_SQL = """
+ordered AS (
+  SELECT restaurant_id, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+  FROM orders GROUP BY restaurant_id),
+delivered AS (SELECT restaurant_id, AVG(delivery_time) AS avg_delivery_time FROM deliveries GROUP BY restaurant_id)
+SELECT restaurant_id, COALESCE(order_count, 0) AS order_count, total_amount, avg_delivery_time
+FROM ordered FULL JOIN delivered USING (restaurant_id)
+"""
+
+RESTAURANT_OVERVIEW_SQL = f"WITH {_OVERVIEW_SQL}"
+#: The same over the source tables' own names.
+RESTAURANT_OVERVIEW_OF_SOURCES_SQL = f"WITH orders AS (SELECT * FROM food_orders), {_OVERVIEW_SQL}"
 
 RESTAURANT_DELIVERY_METRICS_NAMED_SQL = """
 WITH snap AS (SELECT DISTINCT restaurant_id, name, cuisine, snapshot_date FROM restaurant_snapshots),
@@ -69,23 +83,27 @@ def restaurant_delivery_metrics_named(spark: SparkSession, source_dir: str) -> D
         read_source(spark, source_dir, "deliveries"), dimension)
 
 
-def run_sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
-    """Run a SQL statement over the source tables registered as views of their names.
+def run_sql(spark: SparkSession, source_dir: str, statement: str,
+            tables: dict[str, str] | None = None) -> DataFrame:
+    """Run a SQL statement over source tables, by default all of them under their own names.
 
-    The dashboard statements above are valid Spark SQL as well, so
+    ``tables`` maps the names that the statement may use to source tables. They are views of a
+    session of their own, with the caller's settings, so the caller's views and tables stay as
+    they are. The dashboard statements above are valid Spark SQL as well, so
     ``run_sql(spark, d, DAILY_ORDER_METRICS_SQL)`` gives the same rows as the DataFrame job.
-    The views live only while the statement is analysed; they are dropped before returning,
-    so they cannot shadow catalog tables of the same names later. Temporary views the
-    caller had under those names are replaced and dropped too.
     """
-    names = register_views(spark, source_dir)
-    try:
-        result = spark.sql(statement)
-        result.schema  # analysed now, so the views are no longer needed
-        return result
-    finally:
-        for name in names:
-            spark.catalog.dropTempView(name)
+    own = separate_session(spark)
+    for name, table in (tables or {name: name for name in SOURCE_TABLES}).items():
+        read_source(own, source_dir, table).createOrReplaceTempView(name)
+    return own.sql(statement)
+
+
+def dashboard_sql(spark: SparkSession, source_dir: str, statement: str = RESTAURANT_OVERVIEW_SQL) -> DataFrame:
+    """Answer a dashboard's SQL text over ``orders`` and ``deliveries``.
+
+    The default text gives each restaurant's orders, revenue and mean delivery time.
+    """
+    return run_sql(spark, source_dir, statement, {"orders": "food_orders", "deliveries": "deliveries"})
 
 
 def daily_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:

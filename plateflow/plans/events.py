@@ -38,6 +38,8 @@ decoded AS (
   FROM fields)
 """
 
+EVERY_TOPIC_DECODED_SQL = _DECODE_SQL.replace("WHERE topic = 'order_events'", "")
+
 ORDER_EVENT_DECODE_SQL = _DECODE_SQL + """
 SELECT order_id, customer_id, "timestamp", order_value FROM decoded
 """

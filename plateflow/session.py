@@ -36,6 +36,15 @@ def build_session(app_name: str = "plateflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application and settings, with temporary views of its own."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 def work_root(spark: SparkSession) -> str:
     """The folder jobs use for checkpoints, stream state and intermediate tables.
 

@@ -34,17 +34,6 @@ def read_sources(spark: SparkSession, source_dir: str,
     return {name: read_source(spark, source_dir, name) for name in names}
 
 
-def register_views(spark: SparkSession, source_dir: str,
-                   names: tuple[str, ...] = SOURCE_TABLES) -> list[str]:
-    """Register each source table as a temporary view of its name, for SQL over them.
-
-    Returns the names registered.
-    """
-    for name in names:
-        read_source(spark, source_dir, name).createOrReplaceTempView(name)
-    return list(names)
-
-
 def stream_source(spark: SparkSession, source_dir: str, name: str,
                   max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """Read a landed table as a file stream: every new Parquet file becomes new input.

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from plateflow.operators import dimensions as dims
 from plateflow.plans.dimensions import daily_feed_snapshots, load_dimension
@@ -73,6 +74,7 @@ def test_upsert_keeps_only_current(spark, tmp_path):
 
 @pytest.mark.parametrize("bad", [
     [("k", "A", "x", 1, D1), ("k", "B", "x", 1, D1)],
+    [("k", "A", "x", 1, D1), ("k", "A", "x", 2, D1)],
     [(None, "A", "x", 1, D1)],
 ])
 def test_rejects_conflicting_or_null_keys(spark, tmp_path, bad):
@@ -117,6 +119,25 @@ def test_as_of_labels(spark):
                    ("o4", None, None), ("o4", None, None)]
 
 
+def test_as_of_join_spreads_a_busy_restaurant(spark):
+    orders = spark.range(2000).select(
+        F.col("id").alias("order_id"), F.lit("r").alias("restaurant_id"),
+        F.timestamp_seconds(F.lit(1_727_740_800) + F.col("id")).alias("order_ts"))  # from 2024-10-01
+    # as for tables too large to broadcast or to be coalesced into one partition
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in large}
+    for key, value in large.items():
+        spark.conf.set(key, value)
+    try:
+        out = (dims.label_as_of(orders, dims.scd2_history(snaps(spark, BASE)), "order_ts", keep=("order_id",))
+               .groupBy(F.spark_partition_id(), "name").count().collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r["name"] for r in out} == {"Old"} and sum(r["count"] for r in out) == 2000
+    assert max(r["count"] for r in out) < 1500
+
+
 names = st.sampled_from(["A", "a", "A ", "Á", None])
 snapshot_rows = st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), names, names),
                          max_size=4, unique_by=lambda r: r[0])

@@ -14,6 +14,16 @@ def test_sql_over_views_equals_dataframe_job(spark, sf_small):
     assert via_sql == dashboard.daily_order_metrics(spark, sf_small).collect()
 
 
+def test_sql_leaves_the_callers_views_alone(spark, sf_small):
+    spark.range(3).createOrReplaceTempView("orders")
+    try:
+        counted = dashboard.dashboard_sql(spark, sf_small, "SELECT COUNT(*) AS n FROM orders").first().n
+        assert counted == read_source(spark, sf_small, "food_orders").count()
+        assert spark.table("orders").count() == 3
+    finally:
+        spark.catalog.dropTempView("orders")
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "json", "orc"])
 def test_export_table_any_format(spark, sf_small, tmp_path, fmt):
     orders = read_source(spark, sf_small, "food_orders")
