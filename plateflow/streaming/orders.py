@@ -100,7 +100,9 @@ def _dedup_batch(batch: DataFrame, batch_id: int, out_path: str,
     first = oe.first_deliveries(batch)
     spark = batch.sparkSession
     if path_exists(spark, out_path):
-        seen = spark.read.parquet(out_path).where(F.col("batch_id") != F.lit(batch_id))
+        # a first write that was stopped leaves a folder without files, hence the schema
+        seen = (spark.read.schema("_copy STRING, _broker_time TIMESTAMP, batch_id BIGINT").parquet(out_path)
+                .where(F.col("batch_id") != F.lit(batch_id)))
         if horizon_seconds is not None:
             oldest = batch.select(F.min("timestamp")).first()[0]
             if oldest is not None:
@@ -141,8 +143,8 @@ def _late_batch(batch: DataFrame, batch_id: int, out_path: str, topic: str,
     seen_path = f"{out_path.rstrip('/')}/_seen"
     prior = None
     if path_exists(spark, seen_path):
-        prior = (spark.read.parquet(seen_path).where(F.col("batch_id") < F.lit(batch_id))
-                 .agg(F.max("seen")).first()[0])
+        prior = (spark.read.schema("seen TIMESTAMP, batch_id BIGINT").parquet(seen_path)
+                 .where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("seen")).first()[0])
     events = decode_order_events(
         batch, topic, keep=("partition", "offset", F.col("timestamp").alias("broker_time")))
     events = (events.withColumnRenamed("timestamp", "event_time")

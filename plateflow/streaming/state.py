@@ -26,7 +26,8 @@ def merge_latest(batch: DataFrame, batch_id: int, table_path: str, buckets: int,
         return
     rows = incoming
     if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("_bucket").isin(touched))
+        # a first write that was stopped leaves a folder without files, hence the schema
+        current = spark.read.schema(incoming.schema).parquet(table_path).where(F.col("_bucket").isin(touched))
         rows = current.select(*incoming.columns).unionByName(incoming)
     staging = f"{table_path.rstrip('/')}_staging/batch_id={batch_id}"
     latest_state(rows, key, version).write.mode("overwrite").parquet(staging)

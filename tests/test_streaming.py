@@ -111,6 +111,24 @@ def test_latest_state_replay_and_restart(spark, sf_mid, tmp_path):
     assert got.count() == food.select("order_id").distinct().count()
 
 
+def test_jobs_continue_after_a_stop_during_their_first_write(spark, sf_small, tmp_path):
+    """Such a stop leaves folders that hold nothing but the writer's temporary folder."""
+    records, food = (read_source(spark, sf_small, t) for t in ("order_messages", "food_orders"))
+    for name in ("ev/_temporary", "t/_temporary", "late/_seen/_temporary"):
+        os.makedirs(tmp_path / name)
+    _land(records, str(tmp_path / "records"), 1)
+    _land(food, str(tmp_path / "food"), 1)
+    stream = lambda rows, name: _stream(spark, str(tmp_path / name), rows.schema)
+    at = lambda name: str(tmp_path / name)
+    _finish(orders.start_event_dedup(stream(records, "records"), at("ev"), at("ck1")))
+    _finish(state.start_latest_order_state(stream(food, "food"), at("t"), at("ck2"), buckets=4))
+    _finish(orders.start_late_event_monitor(stream(records, "records"), at("late"), at("ck3")))
+    from plateflow.plans.events import late_order_events, order_event_dedup_batch
+    _same(orders.read_dedup_output(spark, at("ev")), order_event_dedup_batch(records))
+    _same(state.read_latest_state(spark, at("t")), oe.latest_state(food))
+    _same(orders.read_late_events(spark, at("late")), late_order_events(spark, sf_small))
+
+
 def test_watermark_drops_late_window(spark, tmp_path):
     schema = "order_id STRING, timestamp TIMESTAMP, order_value DOUBLE"
     landing = str(tmp_path / "in")
