@@ -76,14 +76,51 @@ def test_suffix_tree_beats_its_root_on_held_out_texts(spark, sf_mid):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_next_word_probabilities_sum_to_one_at_most():
-    steps = suffix_tree.Steps(3, 2)
-    root = np.array([.4, .2, .1, .1, 0.01])
-    tree = suffix_tree.SuffixTree(steps, root, np.array([0, 1, 3]), np.array([60, 5, 5]), np.array([0]), np.array([80]))
-    following = np.arange(4)
-    known = root[:4] * 10 ** tree.gain(np.zeros(4, np.int64), np.full(4, -1), following)
-    others = (1 - root[:4].sum()) * 10 ** tree.gain(np.zeros(1, np.int64), np.full(1, -1), np.array([steps.other]))[0]
-    assert known.sum() + others == pytest.approx(1)
+def _plain_tree(texts, min_count):
+    """The model in plain Python: each text's score, and the probabilities after every retained context."""
+    rows = {i: ["<", *(t or "").lower().split(), ">"] for i, t in texts.items()}
+    learned = [r for i, r in rows.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    count = Counter(w for r in learned for w in r[1:])
+    total, tree, depth = sum(count.values()) + len(count) + 1, {(): {}}, 0
+    tree[()] = {w: (n + 1) / total for w, n in count.items()}
+
+    def p(context, w):
+        while context not in tree:
+            context = context[1:]
+        left = seen[context] if context else 0
+        return tree[context].get(w) or (left * p(context[1:], w) if context else 1 / total)
+    seen = {}
+    while any(len(c) == depth for c in tree):
+        depth, found = depth + 1, {}
+        for r in learned:
+            for k in range(depth, len(r)):
+                if tuple(r[k - depth + 1:k]) in tree:
+                    found.setdefault(tuple(r[k - depth:k]), Counter())[r[k]] += 1
+        for c, after in found.items():
+            n = sum(after.values())
+            q = {w: tree[c[1:]][w] for w in after}
+            d = len(after)
+            told = sum(x * math.log(((x - 1) / q[w] + d) / (n - 1 + d) if x > 1 else (d - 1) / (n + d - 2))
+                       for w, x in after.items()) if n >= min_count else 0
+            if n >= min_count and told >= suffix_tree.MIN_DIVERGENCE * n:
+                tree[c], seen[c] = {w: (x + d * q[w]) / (n + d) for w, x in after.items()}, d / (n + d)
+    scores = {i: sum(math.log10(p(tuple(r[max(0, k - depth):k]), r[k])) for k in range(1, len(r))) for i, r in rows.items()}
+    return scores, {c: sum(p(c, w) for w in count) + p(c, None) for c in tree}, depth
+
+
+@pytest.mark.parametrize("share", [1e-6, 2e-3])
+def test_suffix_tree_equals_plain_model(documents, texts, monkeypatch, share):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)  # the larger one leaves most entries to joins
+    scores, sums, depth = _plain_tree(texts, 4)
+    assert depth > 3 and all(x == pytest.approx(1) for x in sums.values())
+    assert {r.doc_id: r.score for r in suffix_tree.score_texts(documents, min_count=4).collect()} == pytest.approx(scores)
+
+
+def test_suffix_tree_keeps_contexts_that_are_a_small_share_of_a_large_input(spark):
+    rng = np.random.default_rng(0)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.permutation(2000))) for i in range(80)]
+    got = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("held_out").collect()
+    assert got and all(r.score > 0.6 * r.base_score for r in got)
 
 
 def test_models_separate_held_out_documents(spark, sf_mid):
