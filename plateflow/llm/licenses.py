@@ -1,6 +1,7 @@
 """License statements found by their sentences: known sentences first, then rules over their order.
 
-Each normalised sentence of a text is looked up among known licence sentences. A rule names the
+Known sentences are recognised by their words, also where they are wrapped over several lines, with
+or without comment marks. A rule names the
 sentences of a licence statement in their order, and holds where a text has them one after
 another, with no other known sentence between them.
 """
@@ -48,13 +49,28 @@ RULES = (
 )
 
 
+#: What may stand between two words of a sentence: no letter or digit, but comment words at a line's start.
+_GAP = r"[^\p{L}\p{N}]++(?:(?<=\n)(?:dnl|rem)[^\p{L}\p{N}]++)*+"
+
+
 def normal_sentence(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with one space for all that stands between words, and ``http`` for ``https``."""
+    spaced = F.trim(F.regexp_replace(F.lower(sentence), _GAP, " "))
+    return F.regexp_replace(spaced, r"\bhttps\b", "http")
 
 
 def _normal(sentence: str) -> str:
-    return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
+    return re.sub(r"\bhttps\b", "http", re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip())
+
+
+def _pattern(sentences: list[str]) -> str:
+    """A regular expression for normal sentences, between line ends or sentence marks."""
+    longest_first = sorted(sentences, key=lambda s: (-len(s), s))
+    words = "|".join(_GAP.join("https?" if w == "http" else w for w in s.split()) for s in longest_first)
+    end = r"(?=[^\p{L}\p{N}\n]*+(?:\n|$)|[^\p{L}\p{N}\s]*+(?<=[.!?:])\s)"
+    # the way back to the sentence's start is looked at last, as it is the costliest test
+    start = r"(?<=(?:^|\n|[.!?:]\s)(?:dnl|rem)?[^\p{L}\p{N}\n]{0,80})"
+    return rf"(?i)(?<![\p{{L}}\p{{N}}])(?=(?:{words})(?![\p{{L}}\p{{N}}]){end}){start}(?:{words})(?![\p{{L}}\p{{N}}]){end}"
 
 
 def scan_licenses(documents: DataFrame, sentences: dict[str, str] | None = None,
@@ -63,17 +79,14 @@ def scan_licenses(documents: DataFrame, sentences: dict[str, str] | None = None,
 
     Returns ``doc_id, sentence_ids, licenses``: the known sentences in text order, and the distinct
     licences whose rules hold, in alphabetical order; both are empty arrays where there are none,
-    also for null and empty texts. Sentences end at a line end, or at ``.``, ``!`` or ``?`` before
-    white space. Null and repeated doc_ids are carried along; other columns are ignored. The
+    also for null and empty texts. Sentences stand between line ends, or ``.``, ``!``, ``?`` or
+    ``:`` before white space, and can run over any number of lines. Null and repeated doc_ids are carried along; other columns are ignored. The
     sentences and rules are short lists of plain ASCII text that become part of the query.
     """
     sentences = SENTENCES if sentences is None else sentences
     known = F.create_map(*[F.lit(x) for x in chain.from_iterable((_normal(v), k) for k, v in sentences.items())])
-    words = sorted({_normal(v).split()[0] for v in sentences.values()})
-    # only sentences that begin like a known one are normalised: a test that costs little
-    begins = rf"(?i)^[^\p{{L}}\p{{N}}]*(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])"
-    pieces = F.split(F.coalesce("text", F.lit("")), r"\n+|(?<=[.!?])\s+", -1)
-    likely = F.filter(pieces, lambda s: s.rlike(begins))
+    pattern = _pattern([_normal(v) for v in sentences.values()])
+    likely = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), F.lit(0))
     ids = F.filter(F.transform(likely, lambda s: F.try_element_at(known, normal_sentence(s))),
                    lambda i: i.isNotNull())
     found = documents.select("doc_id", ids.alias("sentence_ids"))

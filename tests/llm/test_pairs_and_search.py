@@ -95,3 +95,36 @@ def test_licenses_need_their_sentences_in_order(spark, nothing):
     got = {r.doc_id: r.licenses for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ["Apache-2.0"], 2: [], 3: ["MIT"], 4: [], 5: [], 6: []}
     assert licenses.scan_licenses(nothing).count() == 0
+
+
+APACHE = """Copyright 2020 The Authors
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    https://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+MIT = """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+
+
+def _licenses(spark, texts):
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.licenses for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_licenses_wrapped_over_lines_and_in_comments(spark):
+    marks = ["", "# ", " * ", "// ", "dnl ", "REM "]
+    texts = ["\n".join(mark + line for line in notice.split("\n")) for notice in (APACHE, GPL, MIT) for mark in marks]
+    assert _licenses(spark, texts) == [[x] for x in ("Apache-2.0", "GPL-3.0-or-later", "MIT") for _ in marks]
+    assert _licenses(spark, ["Not licensed under the MIT License.", "Licensed under the MIT\nLicense or another", "! " * 50000]) == [[]] * 3
