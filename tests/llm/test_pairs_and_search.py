@@ -128,3 +128,39 @@ def test_licenses_wrapped_over_lines_and_in_comments(spark):
     texts = ["\n".join(mark + line for line in notice.split("\n")) for notice in (APACHE, GPL, MIT) for mark in marks]
     assert _licenses(spark, texts) == [[x] for x in ("Apache-2.0", "GPL-3.0-or-later", "MIT") for _ in marks]
     assert _licenses(spark, ["Not licensed under the MIT License.", "Licensed under the MIT\nLicense or another", "! " * 50000]) == [[]] * 3
+
+
+def test_licenses_of_other_standard_notices(spark):
+    bsd = """Copyright (c) 2020, Some Authors. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    names = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    disclaimer = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL"""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this"""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    lgpl = GPL.replace("This program", "This library").replace("GNU General", "GNU Lesser General").replace("version 3", "version 2.1")
+    reserved = "All rights reserved"
+    assert _licenses(spark, [bsd + disclaimer, bsd + names + disclaimer, mpl, mit, lgpl, GPL.replace("GNU General", "GNU Affero General"),
+                             "Some words.\nAll rights reserved.\nMore."]) == [
+        [reserved, "BSD-2-Clause"], [reserved, "BSD-3-Clause"], ["MPL-2.0"], ["MIT"], ["LGPL-2.1-or-later"], ["AGPL-3.0-or-later"], [reserved]]
