@@ -2,8 +2,8 @@
 
 Benchmark passages are TF-IDF vectors over their own words, weighed by document frequencies of the
 whole corpus. A randomised singular value decomposition per block of passages gives a latent
-space. Overlapping windows of every document are projected into it, windows near a passage by
-cosine are candidates, and the words around them must contain enough of the passage in its order
+space. Overlapping windows of every document are projected into it. Windows that hold enough of a
+passage's own weight are candidates, whatever else they hold, and the words around them must contain enough of the passage in its order
 (longest common subsequence), its last words, which hold the answer, among them.
 """
 
@@ -22,9 +22,10 @@ from plateflow.llm.words import chunks, column, split_words
 from plateflow.sources.tables import read_source
 
 WINDOW, STRIDE = 32, 8
-#: Passages that share a latent space. It has as many dimensions, so that none of them is lost.
+#: Passages that share a latent space, on average. It has as many dimensions, so that none of them is lost.
 BLOCK = 256
-MIN_COSINE = 0.35
+#: The share of a passage's squared weights in a candidate. One window has half of any exact copy, at least.
+MIN_COVERED = 0.35
 MIN_COMMON = 0.6
 #: The last share of a passage that counts as its answer, and how much of that must be there.
 ANSWER_SHARE, MIN_ANSWER = 0.25, 0.5
@@ -72,10 +73,12 @@ def _latent_space(words: list[str], weights: np.ndarray):
         matrix = np.zeros((table.num_rows, len(words)), np.float32)
         np.add.at(matrix, (np.repeat(np.arange(table.num_rows), np.diff(bounds)), terms), 1)
         matrix = matrix * weights
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
-        basis = randomised_svd(matrix, BLOCK)
+        norms = np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+        matrix /= norms
+        basis = randomised_svd(matrix, len(matrix))
         space = {"items": table["item_id"].to_pylist(), "orders": [terms[a:b] for a, b in zip(bounds, bounds[1:])],
-                 "vectors": (matrix @ basis).astype(np.float32), "basis": basis.astype(np.float32)}
+                 "vectors": (matrix @ basis / norms).astype(np.float32), "basis": basis.astype(np.float32), "norms": norms[:, 0],
+                 "most": np.append((matrix / norms).max(axis=0) * weights, 0)}  # what a word can cover of any passage
         return pa.table({"space": pa.array([pickle.dumps(space)], pa.binary())})
     return run
 
@@ -108,20 +111,20 @@ def _search(words: list[str], weights: np.ndarray, spaces: list[bytes]):
             start = bounds[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps))
             end = np.minimum(start + WINDOW, bounds[text + 1])
             energy = np.concatenate([[0], np.cumsum(squares[terms])])
-            inside = np.concatenate([[0], np.cumsum(np.where(terms >= 0, squares[terms], 0))])
             norm = np.maximum(energy[end] - energy[start], 1e-9)
-            near = np.flatnonzero(inside[end] - inside[start] >= MIN_COSINE ** 2 * norm)  # others can't be near
             doc_ids, hits = batch.column("doc_id").to_pylist(), {}
             for space in loaded:
                 basis = np.vstack([space["basis"] * weights[:, None], np.zeros((1, space["basis"].shape[1]), np.float32)])
+                most = np.concatenate([[0], np.cumsum(space["most"][terms])])
+                near = np.flatnonzero(most[end] - most[start] >= 0.999 * MIN_COVERED)  # others can't cover enough
                 for part in np.array_split(near, len(near) // 2048 + 1):
                     at = start[part, None] + np.arange(WINDOW)
                     term = np.where(at < end[part, None], terms[np.minimum(at, len(terms) - 1)], -1) if len(part) else at
                     vector = np.zeros((len(part), basis.shape[1]), np.float32)
                     for k in range(WINDOW if len(part) else 0):
                         vector += basis[term[:, k]]
-                    cosine = vector @ space["vectors"].T / np.sqrt(norm[part])[:, None]
-                    for w, i in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                    covered = vector @ space["vectors"].T
+                    for w, i in zip(*np.nonzero(covered >= MIN_COVERED)):
                         where, order, row = start[part[w]], space["orders"][i], text[part[w]]
                         hit = hits.get((row, space["items"][i]))
                         if hit and hit[2] >= 1:
@@ -132,7 +135,7 @@ def _search(words: list[str], weights: np.ndarray, spaces: list[bytes]):
                         answer = order[-max(1, round(ANSWER_SHARE * len(order))):]
                         if (common >= MIN_COMMON and (not hit or common > hit[2])
                                 and common_subsequence(answer, region) >= MIN_ANSWER * len(answer)):
-                            hits[row, space["items"][i]] = (where - bounds[row], float(cosine[w, i]), common)
+                            hits[row, space["items"][i]] = (where - bounds[row], float(covered[w, i] * space["norms"][i] / norm[part[w]] ** 0.5), common)
             rows = [(doc_ids[r], i, *hit) for (r, i), hit in hits.items()]
             if rows:
                 kinds = [pa.int64()] * 3 + [pa.float64()] * 2

@@ -151,3 +151,13 @@ def test_benchmark_passages_are_found_and_others_are_not(spark, documents, texts
     assert {(r.doc_id, r.item_id) for r in found} == {(500, 1), (501, 1)}
     assert decontamination.find_benchmark_passages(nothing, benchmark).count() == 0
     assert decontamination.find_benchmark_passages(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_passage_that_a_third_of_all_documents_hold(spark):
+    rng, item = np.random.default_rng(0), "which river did the miller cross it was the Tamber"
+    rows = [(i, [f"w{k}" for k in rng.integers(0, 3000, 120)]) for i in range(90)]
+    texts = [(i, " ".join([*words[:i], item, *words[i:]] if i % 3 == 0 else words)) for i, words in rows]
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(f"w{k}" for k in range(3000, 3030)))]
+                                      + [(k, " ".join(f"w{x}" for x in rng.integers(0, 3000, 40))) for k in range(3, 60)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(0, 90, 3)}
