@@ -1,7 +1,7 @@
 """Benchmark passages found in documents by latent semantic retrieval, then by word order.
 
 Benchmark passages are TF-IDF vectors over their own words, weighed by document frequencies of the
-whole corpus. A randomised singular value decomposition per block of passages gives a latent
+whole corpus; long passages are indexed as overlapping parts of a window's length. A randomised singular value decomposition per block of passages gives a latent
 space. Overlapping windows of every document are projected into it. Windows that hold enough of a
 passage's own weight are candidates, whatever else they hold, and the words around them must contain enough of the passage in its order
 (longest common subsequence), its last words, which hold the answer, among them.
@@ -22,7 +22,7 @@ from plateflow.llm.words import chunks, column, split_words
 from plateflow.sources.tables import read_source
 
 WINDOW, STRIDE = 32, 8
-#: Passages that share a latent space, on average. It has as many dimensions, so that none of them is lost.
+#: Parts of passages that share a latent space, on average. It has as many dimensions, so that none of them is lost.
 BLOCK = 256
 #: The share of a passage's squared weights in a candidate. One window has half of any exact copy, at least.
 MIN_COVERED = 0.35
@@ -62,8 +62,19 @@ def randomised_svd(matrix: np.ndarray, rank: int, passes: int = 2, seed: int = 7
     return basis @ np.linalg.svd(matrix @ basis, full_matrices=False)[2].T[:, :rank]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each part of each passage with words, ``first`` being the part's first word."""
+    for batch in batches:
+        lengths = np.diff(plain_words(column(batch, "text"))[0]).tolist()
+        parts = [(i, first) for i, n in enumerate(lengths) if n
+                 for first in [*range(0, n - WINDOW, WINDOW // 2), max(0, n - WINDOW)]]
+        rows = batch.take(pa.array([i for i, _ in parts], pa.int64()))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([first for _, first in parts], pa.int64())],
+                                         ["item_id", "text", "first"])
+
+
 def _latent_space(words: list[str], weights: np.ndarray):
-    """Per block of passages: their word order, latent vectors and the basis over ``words``."""
+    """Per block of parts: their passages' word order, latent vectors and the basis over ``words``."""
     known = pa.array(words, pa.string())
 
     def run(table: pa.Table) -> pa.Table:
@@ -71,7 +82,10 @@ def _latent_space(words: list[str], weights: np.ndarray):
         bounds, codes, vocabulary = plain_words(pc.fill_null(table["text"], "").combine_chunks())
         terms = pc.index_in(vocabulary, known).to_numpy(False)[codes]
         matrix = np.zeros((table.num_rows, len(words)), np.float32)
-        np.add.at(matrix, (np.repeat(np.arange(table.num_rows), np.diff(bounds)), terms), 1)
+        row = np.repeat(np.arange(table.num_rows), np.diff(bounds))
+        place = np.arange(len(terms)) - (bounds[:-1] + table["first"].to_numpy())[row]
+        inside = (place >= 0) & (place < WINDOW)
+        np.add.at(matrix, (row[inside], terms[inside]), 1)
         matrix = matrix * weights
         norms = np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
         matrix /= norms
@@ -159,9 +173,9 @@ def _prepare(documents: DataFrame, benchmark: DataFrame):
         n[row["term"]] = row["n"]
     weights = np.log((documents.count() + 1) / (n + 1)).astype(np.float32) + np.float32(0.01)
     weights = np.where(np.array(words) == "", np.float32(0), weights)
-    blocks = passages.count() // BLOCK + 1
-    with_words = passages.where(F.length(F.trim("text")) > 0)
-    spaces = (with_words.groupBy(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
+    parts = passages.mapInArrow(_parts, "item_id long, text string, first long")
+    blocks = parts.count() // BLOCK + 1
+    spaces = (parts.groupBy(F.pmod(F.xxhash64("item_id", "text", "first"), F.lit(blocks)).alias("block"))
               .applyInArrow(_latent_space(words, weights), "space binary").collect())
     return _search(words, weights, [row["space"] for row in spaces])
 

@@ -161,3 +161,13 @@ def test_short_passage_that_a_third_of_all_documents_hold(spark):
                                       + [(k, " ".join(f"w{x}" for x in rng.integers(0, 3000, 40))) for k in range(3, 60)], "item_id long, text string")
     found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i in range(0, 90, 3)}
+
+
+def test_long_passages_are_found(spark):
+    rng = np.random.default_rng(0)
+    passages = [(k, " ".join(f"w{x}" for x in rng.zipf(1.3, 600) % 5000)) for k in range(8)]
+    other = [" ".join(f"w{x}" for x in rng.zipf(1.3, 200) % 5000) for _ in range(16)]
+    texts = [(k, f"{other[k]} {text} {other[k + 8]}") for k, text in passages] + [(100 + k, text) for k, text in enumerate(other)]
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, "doc_id long, text string"),
+                                                    spark.createDataFrame(passages, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.common == 1} == {(k, k) for k in range(8)}
