@@ -1,128 +1,41 @@
-"""Nearest-driver matching by ellipsoidal distance, without pairing every order with
-every driver.
-
-Points are placed on the sphere in earth-centred coordinates and bucketed into cubes of
-side ``r`` km. A driver within great-circle distance ``r`` of a pickup lies in the pickup's
-own cube or one of its 26 neighbours, so an equi-join on cube coordinates finds every such
-driver. On the WGS-84 ellipsoid, distances are between 0.9944 and 1.0045 times the
-great-circle distance on the mean sphere, so a pickup whose best great-circle candidate is
-at ``h`` can only have its nearest drivers within ``CANDIDATE_FACTOR * h``; when that bound
-is at most ``r`` the pickup is settled exactly at this level. Unsettled pickups move on to
-larger cubes, ending with cubes that span the globe.
-
-Pickups that share coordinates are matched once per distinct point, against distinct
-driver positions; drivers are attached to the winning positions at the end, so many
-requests from one restaurant, or many drivers parked at one spot, add no pairs. Each level's
-candidates are checkpointed and the unsettled points are derived from checkpointed tables
-only, so levels do not recompute each other and a lost executor only repeats its own level.
-Once the unsettled points times the fleet size fits a pair budget, the remaining points go
-straight to the globe-spanning level, so sparse regions do not climb every cube size. The
-ellipsoidal distance (a pandas UDF) runs only on the few candidates left per point.
+"""Matching pickups and drivers by ellipsoidal distance, without pairing every pickup with every driver.
+
+Pickups that share coordinates are matched once, against distinct driver positions, so many requests from
+one restaurant, or many drivers parked at one spot, add no pairs. The search for candidates is
+:func:`plateflow.operators.nearest.nearest_candidates`; the ellipsoidal distance (a pandas UDF) runs only
+on the few candidates left per point.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import product
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plateflow.functions.geodesic import MEAN_RADIUS_KM, geodesic_km, unit_xyz_km, valid_point
-from plateflow.session import work_root
-
-# Upper bound of (largest / smallest) ratio of ellipsoidal to spherical distance, rounded up.
-CANDIDATE_FACTOR = 1.011
-# Cube sides in km, growing eightfold; the last spans the globe (the largest chord is about
-# 12,742 km). Small first cubes keep the candidate count per pickup low in dense cities.
-DEFAULT_RADII_KM = (0.5, 4.0, 32.0, 256.0, 2048.0, 13000.0)
-
-_NEIGHBOURS = list(product((-1, 0, 1), repeat=3))
-
-def _cells(x, y, z, r: float):
-    return [F.floor(c / F.lit(r)).cast("long") for c in (x, y, z)]
-
-
-def _candidates(points: DataFrame, drivers: DataFrame, r: float, last: bool) -> DataFrame:
-    """Per point, drivers in the 27 surrounding cubes within the candidate bound."""
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"),
-                                 F.lit(dz).alias("dz")) for dx, dy, dz in _NEIGHBOURS])
-    px, py, pz = _cells(F.col("px"), F.col("py"), F.col("pz"), r)
-    probes = (points.select("p_lat", "p_lon", "px", "py", "pz",
-                            F.explode(offsets).alias("o"))
-              .select("p_lat", "p_lon", "px", "py", "pz",
-                      (px + F.col("o.dx")).alias("cx"), (py + F.col("o.dy")).alias("cy"),
-                      (pz + F.col("o.dz")).alias("cz")))
-    dx, dy, dz = _cells(F.col("dx"), F.col("dy"), F.col("dz"), r)
-    cells = drivers.select("d_lat", "d_lon", "dx", "dy", "dz",
-                           dx.alias("cx"), dy.alias("cy"), dz.alias("cz"))
-    pairs = probes.join(cells, ["cx", "cy", "cz"])
-    chord = F.sqrt((F.col("px") - F.col("dx")) ** 2 + (F.col("py") - F.col("dy")) ** 2
-                   + (F.col("pz") - F.col("dz")) ** 2)
-    h = F.lit(2 * MEAN_RADIUS_KM) * F.asin(F.least(F.lit(1.0), chord / F.lit(2 * MEAN_RADIUS_KM)))
-    best = F.min("h").over(Window.partitionBy("p_lat", "p_lon"))
-    settled = F.lit(True) if last else (F.col("h_min") * F.lit(CANDIDATE_FACTOR) <= F.lit(r))
-    return (pairs.select("p_lat", "p_lon", "d_lat", "d_lon", h.alias("h"))
-            .withColumn("h_min", best)
-            .where(F.col("h") <= F.col("h_min") * F.lit(CANDIDATE_FACTOR))
-            .withColumn("settled", settled))
-
-
-# Once (unsettled points x drivers) is at most this many pairs, the remaining points are
-# compared with every driver directly instead of climbing the remaining cube sizes.
-DEFAULT_MAX_DIRECT_PAIRS = 20_000_000
-
-
-def nearest_driver_candidates(pickups: DataFrame, drivers: DataFrame,
-                              radii_km: tuple[float, ...] = DEFAULT_RADII_KM,
-                              max_direct_pairs: int = DEFAULT_MAX_DIRECT_PAIRS) -> DataFrame:
-    """``p_lat, p_lon, d_lat, d_lon, distance`` for every valid pickup point and every
-    driver position that may be its nearest, with the exact ellipsoidal distance.
-
-    After each level the unsettled points are counted; when comparing them with the whole
-    fleet costs at most ``max_direct_pairs`` pairs, the globe-spanning level runs next.
+from plateflow.functions.geodesic import geodesic_km, valid_point
+from plateflow.operators.nearest import nearest_candidates
+from plateflow.sources.files import written_table
+
+PICKUP, DRIVER = ("restaurant_lat", "restaurant_lon"), ("driver_lat", "driver_lon")
+
+
+def _valid(frame: DataFrame, point: tuple[str, str]) -> DataFrame:
+    return frame.where(valid_point(F.col(point[0]), F.col(point[1])))
+
+
+def nearest_positions(points: DataFrame, targets: DataFrame, point: tuple[str, str],
+                      target: tuple[str, str], k: int = 1) -> DataFrame:
+    """Each distinct valid position of ``points`` with the ``k`` positions of ``targets`` nearest to it.
+
+    Returns the four coordinates, ``distance`` and ``rank``, equal for equal distances; positions that tie
+    with the last one all appear.
     """
-    work_root(pickups.sparkSession)
-    lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
-    px, py, pz = unit_xyz_km(F.col("p_lat"), F.col("p_lon"))
-    points = (pickups.where(valid_point(lat, lon))
-              .select(lat.alias("p_lat"), lon.alias("p_lon")).distinct()
-              .select("p_lat", "p_lon", px.alias("px"), py.alias("py"), pz.alias("pz")))
-    dlat, dlon = F.col("driver_lat"), F.col("driver_lon")
-    fleet = (drivers.where(valid_point(dlat, dlon))
-             .select(dlat.alias("d_lat"), dlon.alias("d_lon")).distinct()
-             .select("d_lat", "d_lon", *[c.alias(n) for c, n in
-                                         zip(unit_xyz_km(F.col("d_lat"), F.col("d_lon")),
-                                             ("dx", "dy", "dz"))])
-             .checkpoint(eager=True))
-    remaining = points.checkpoint(eager=True)
-    fleet_size = fleet.count()
-    found = []
-    levels = list(radii_km)
-    while levels:
-        r = levels.pop(0)
-        last = not levels
-        cands = _candidates(remaining, fleet, r, last).checkpoint(eager=True)
-        done = cands.where("settled")
-        found.append(done.select("p_lat", "p_lon", "d_lat", "d_lon"))
-        if last:
-            break
-        # built from checkpointed tables only, so it is cheap to recompute
-        remaining = remaining.join(done.select("p_lat", "p_lon").distinct(),
-                                   ["p_lat", "p_lon"], "left_anti")
-        unsettled = remaining.count()
-        if unsettled == 0:
-            break
-        if unsettled * fleet_size <= max_direct_pairs:
-            levels = levels[-1:]
-    settled = reduce(DataFrame.unionByName, found)
-    return settled.withColumn(
-        "distance", geodesic_km(F.col("p_lat"), F.col("p_lon"), F.col("d_lat"), F.col("d_lon")))
-
-
-def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
-                    radii_km: tuple[float, ...] = DEFAULT_RADII_KM,
-                    max_direct_pairs: int = DEFAULT_MAX_DIRECT_PAIRS) -> DataFrame:
+    pairs = nearest_candidates(_valid(points, point).select(*point).distinct(),
+                               _valid(targets, target).select(*target).distinct(), point, target, point, k=k)
+    pairs = pairs.withColumn("distance", geodesic_km(*[F.col(c) for c in (*point, *target)]))
+    return pairs.withColumn("rank", F.rank().over(Window.partitionBy(*point).orderBy("distance"))).where(F.col("rank") <= k)
+
+
+def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all") -> DataFrame:
     """Each valid pickup with its nearest driver(s) by WGS-84 distance, in km.
 
     ``ties="all"`` keeps every driver at the minimum distance (drivers sharing a position
@@ -133,29 +46,114 @@ def nearest_drivers(pickups: DataFrame, drivers: DataFrame, ties: str = "all",
     """
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
-    cands = nearest_driver_candidates(pickups, drivers, radii_km, max_direct_pairs)
-    w = Window.partitionBy("p_lat", "p_lon")
-    nearest = (cands.withColumn("_rank", F.rank().over(w.orderBy("distance")))
-               .where(F.col("_rank") == 1).drop("_rank"))
-    dlat, dlon = F.col("driver_lat"), F.col("driver_lon")
-    at_position = drivers.where(valid_point(dlat, dlon)).select(
-        "driver_id", dlat.alias("d_lat"), dlon.alias("d_lon"))
+    nearest = nearest_positions(pickups, drivers, PICKUP, DRIVER).drop("rank")
+    at_position = _valid(drivers, DRIVER)
     if ties == "first":
         # the lowest id per position first, so a spot with many parked drivers adds one row
-        lowest = at_position.groupBy("d_lat", "d_lon").agg(F.min("driver_id").alias("driver_id"))
-        best = (nearest.join(lowest, ["d_lat", "d_lon"])
-                .withColumn("_first", F.row_number().over(w.orderBy("driver_id")))
-                .where(F.col("_first") == 1))
-    else:
-        best = nearest.join(at_position, ["d_lat", "d_lon"])
-    best = best.select("p_lat", "p_lon", "driver_id", "distance")
-    lat, lon = F.col("restaurant_lat"), F.col("restaurant_lon")
-    valid = pickups.where(valid_point(lat, lon))
-    matched = valid.join(best, (lat == F.col("p_lat")) & (lon == F.col("p_lon")))
-    pickup_cols = [c for c in pickups.columns]
-    driver_cols = [c for c in drivers.columns if c != "driver_id"]
-    return (matched.join(drivers, "driver_id")
-            .select(*pickup_cols, "driver_id", *driver_cols, "distance"))
+        others = [c for c in drivers.columns if c not in DRIVER]
+        at_position = (at_position.groupBy(*DRIVER).agg(F.min_by(F.struct(*others), "driver_id").alias("_d"))
+                       .select(*DRIVER, "_d.*"))
+        lowest = F.row_number().over(Window.partitionBy(*PICKUP).orderBy("driver_id"))
+        nearest = (nearest.join(at_position.select(*DRIVER, "driver_id"), list(DRIVER)).withColumn("_first", lowest)
+                   .where(F.col("_first") == 1).drop("_first", "driver_id"))
+    return (_valid(pickups, PICKUP).join(nearest, list(PICKUP)).join(at_position, list(DRIVER))
+            .select(*pickups.columns, "driver_id", *[c for c in drivers.columns if c != "driver_id"], "distance"))
+
+
+#: Nearest positions that a searcher looks up first; those that find no place there look up eight times as many.
+FIRST_CHOICES = 8
+
+
+def _place(searchers: DataFrame, seats: DataFrame, point: tuple[str, str], seat: tuple[str, str],
+           order: list[str]) -> DataFrame:
+    """Stable placement of ``searchers`` at the positions of ``seats``, which hold ``capacity`` each.
+
+    All searchers ask for their nearest position. One that is asked by more than it can hold keeps the
+    nearest, ties in ``order``, and from then on is closed to everybody behind the last of them. The
+    others ask for their next choice, until nobody is turned away. As both sides prefer short
+    distances, that gives the same pairs as taking the shortest distance of all again and again.
+    """
+    def choices(who: DataFrame, k: int) -> DataFrame:
+        return who.join(nearest_positions(who, seats, point, seat, k), list(point)).join(seats, list(seat))
+
+    first = Window.partitionBy(*order).orderBy("distance", *seat)
+    queue = Window.partitionBy(*seat, "asks").orderBy("distance", *order)
+    key = F.struct("distance", *order)
+    k = FIRST_CHOICES
+    open_choices = choices(searchers, k)
+    while True:
+        asked = written_table(open_choices.withColumn("asks", F.row_number().over(first) == 1)
+                              .withColumn("place", F.row_number().over(queue)), "driver-choices")
+        offers = asked.where("asks")
+        if not offers.where("place > capacity").isEmpty():
+            last = offers.where("place = capacity").select(*seat, key.alias("last"))
+            open_choices = (asked.drop("asks", "place").join(last, list(seat), "left")
+                            .where(F.col("last").isNull() | (key <= F.col("last"))).drop("last"))
+            continue
+        left = searchers.join(offers, order, "left_anti")
+        if left.isEmpty():  # there are as many places as searchers at least, so everybody finds one
+            return offers
+        k *= 8
+        open_choices = asked.drop("asks", "place").unionByName(choices(left, k))
+
+
+def assign_drivers(pickups: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Give each pickup a driver of its own, nearest pairs first, until one side is used up.
+
+    Returns ``order_id, requested_at, driver_id, distance`` for every assigned pickup. Equal distances go
+    to the earlier request, then the lower order_id, then the lower driver_id. Rows with invalid points
+    take no part; all others of ``drivers`` are free to drive. Ids must be unique.
+
+    The smaller side looks for places at the positions of the larger one, so each search ends near by
+    unless a whole region has run out.
+    """
+    waiting = _valid(pickups, PICKUP).select(*PICKUP, "order_id", "requested_at")
+    free = _valid(drivers, DRIVER).select(*DRIVER, "driver_id")
+    sides = [(free, DRIVER, ["driver_id"]), (waiting, PICKUP, ["requested_at", "order_id"])]
+    if free.count() > waiting.count():
+        sides.reverse()
+    (searchers, point, order), (others, seat, other_order) = sides
+    seats = written_table(others.groupBy(*seat).agg(F.count("*").alias("capacity")), "open-positions")
+    placed = _place(searchers, seats, point, seat, order).select(*seat, *order, "distance", "place")
+    queue = Window.partitionBy(*seat).orderBy(*other_order)
+    return (placed.join(others.withColumn("place", F.row_number().over(queue)), [*seat, "place"])
+            .select("order_id", "requested_at", "driver_id", "distance"))
+
+
+def nearest_drivers_at_request(pickups: DataFrame, pings: DataFrame, max_age_seconds: int = 1800) -> DataFrame:
+    """Each valid pickup with the driver(s) nearest to it when it was requested.
+
+    A driver is where the latest valid ping of the last ``max_age_seconds`` up to the request says; one
+    without such a ping is no candidate. Drivers at equal distance all appear. ``pings`` has ``driver_id,
+    ping_at`` and a position, in any order; repeated rows count once. Returns ``order_id, requested_at,
+    driver_id, ping_at, driver_lat, driver_lon, distance``.
+
+    Only pings shortly before a request are compared. Each stands for its driver until the next one, and is
+    looked up in short slots of time; inside a slot, the search runs through cubes of space.
+    """
+    age, slot = max_age_seconds * 1_000_000, max(1, max_age_seconds * 1_000_000 // 6)
+
+    def number(moment: Column, length: int) -> Column:
+        return F.floor(F.unix_micros(moment) / length)
+
+    requests = _valid(pickups, PICKUP).select("order_id", "requested_at", *PICKUP)
+    now = number(F.col("requested_at"), age)
+    periods = requests.select(F.explode(F.array(now, now - 1)).alias("period")).distinct()
+    recent = (_valid(pings, DRIVER).select("driver_id", "ping_at", *DRIVER).withColumn("period", number(F.col("ping_at"), age))
+              .join(periods, "period", "left_semi").drop("period").distinct())
+    following = F.lead(F.unix_micros("ping_at")).over(Window.partitionBy("driver_id").orderBy("ping_at"))
+    sent = F.unix_micros("ping_at")
+    known = (recent.withColumn("until", F.least(following - 1, sent + age))
+             .withColumn("slot", F.explode(F.sequence(F.floor(sent / slot), F.floor(F.col("until") / slot))))
+             .join(requests.select(number(F.col("requested_at"), slot).alias("slot")).distinct(), "slot", "left_semi"))
+    pairs = nearest_candidates(
+        requests.withColumn("slot", number(F.col("requested_at"), slot)), known, PICKUP, DRIVER, ("order_id",), ("slot",),
+        sure=(sent <= F.col("slot") * slot) & (F.col("until") >= (F.col("slot") + 1) * slot - 1),
+        pair=F.unix_micros("requested_at").between(sent, F.col("until")))
+    pairs = pairs.withColumn("distance", geodesic_km(*[F.col(c) for c in (*PICKUP, *DRIVER)]))
+    closest = F.rank().over(Window.partitionBy("order_id").orderBy("distance"))
+    return (pairs.withColumn("rank", closest).where(F.col("rank") == 1)
+            .select("order_id", "requested_at", "driver_id", "ping_at", *DRIVER, "distance"))
 
 
 def driver_load(matches: DataFrame) -> DataFrame:

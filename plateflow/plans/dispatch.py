@@ -34,3 +34,15 @@ def nearest_driver_first(spark: SparkSession, source_dir: str) -> DataFrame:
 def driver_order_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many waiting pickups each driver is nearest to under uncapped matching."""
     return matching.driver_load(nearest_driver(spark, source_dir))
+
+
+def driver_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each waiting pickup with an available driver of its own, nearest pairs first."""
+    available = read_source(spark, source_dir, "drivers").where(F.col("status") == "available")
+    return matching.assign_drivers(read_source(spark, source_dir, "pickup_requests"), available)
+
+
+def nearest_driver_at_request(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each pickup with the driver who was nearest when it was requested, from the position history."""
+    return matching.nearest_drivers_at_request(read_source(spark, source_dir, "pickup_requests"),
+                                               read_source(spark, source_dir, "driver_pings"))

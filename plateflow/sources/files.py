@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plateflow.session import new_run_dir
+
 
 def _spread_by(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Range-partition by the layout columns, ties broken by a per-row id.
@@ -46,6 +48,17 @@ def read_parquet(spark: SparkSession, uri: str, schema: StructType | None = None
     return spark.read.schema(schema).parquet(uri).select(*schema.names)
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table of its own in a new folder below the session's work folder.
+
+    For intermediate results used more than once: every use reads the same finished files, a lost
+    executor costs a task and not the steps before it, and Spark knows the table's size.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def export_parquet(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the Parquet folder at ``uri`` with ``df`` and return the folder read back."""
     write_parquet(df, uri, partition_by)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from plateflow.functions.geodesic import geodesic_km, vincenty_km
-from plateflow.operators.matching import nearest_drivers
+from plateflow.operators.matching import assign_drivers, nearest_drivers, nearest_drivers_at_request
 
 PICKUP_DDL = ("order_id STRING, restaurant_id STRING, restaurant_lat DOUBLE, "
               "restaurant_lon DOUBLE, requested_at TIMESTAMP")
@@ -24,6 +24,13 @@ def test_known_distances():
                                 abs=1e-6)
 
 
+def test_nearly_opposite_points():
+    got = vincenty_km([0, 0, 0, 90, 30, 0.5], [0, 0, 0, 0, 0, 179.7], [0.5, 0.5, 0, -90, -30, 0],
+                      [179.7, 179.5, 180, 0, 180, 0])
+    assert got == pytest.approx([19944.127421, 19936.288579, 20003.931459, 20003.931459, 20003.931459,
+                                 19944.127421], abs=1e-5)
+
+
 def test_symmetric():
     a = vincenty_km([12.9, -33.9], [77.6, 151.2], [13.1, -33.8], [77.5, 151.0])
     b = vincenty_km([13.1, -33.8], [77.5, 151.0], [12.9, -33.9], [77.6, 151.2])
@@ -96,8 +103,7 @@ coord = st.tuples(st.floats(-60, 60).map(lambda v: round(v, 3)),
 @given(pickups=st.lists(coord, min_size=1, max_size=12),
        drivers=st.lists(coord, min_size=1, max_size=12))
 def test_grid_equals_brute_force(spark, pickups, drivers):
-    got = _pairs(nearest_drivers(_pickups(spark, pickups), _drivers(spark, drivers),
-                                 radii_km=(50.0, 400.0, 13000.0)))
+    got = _pairs(nearest_drivers(_pickups(spark, pickups), _drivers(spark, drivers)))
     assert got == _brute(pickups, drivers)
 
 
@@ -117,6 +123,59 @@ def test_no_cartesian_product_in_plan(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def _greedy(pickups, drivers):
+    """Shortest pairs first; ``pickups`` are (order, time, lat, lon) and ``drivers`` (id, lat, lon)."""
+    pairs = []
+    for order, at, lat, lon in pickups:
+        dist = vincenty_km(np.full(len(drivers), lat), np.full(len(drivers), lon),
+                           np.array([d[1] for d in drivers]), np.array([d[2] for d in drivers]))
+        pairs += [(km, at, order, d[0]) for km, d in zip(dist, drivers)]
+    taken, out = set(), {}
+    for km, _, order, driver in sorted(pairs):
+        if order not in out and driver not in taken:
+            taken.add(driver)
+            out[order] = driver
+    return out
+
+
+@pytest.mark.parametrize("n_pickups, n_drivers", [(150, 40), (40, 150), (60, 60), (0, 5), (5, 0)])
+def test_assignment_takes_shortest_pairs_first(spark, n_pickups, n_drivers):
+    rng = np.random.default_rng(n_pickups)
+
+    def points(n):  # three towns, where many share a position
+        known = [(float(10 + 7 * (k % 3) + a), float(20 + b)) for k, (a, b) in enumerate(rng.normal(0, .1, (40, 2)))]
+        return [known[k] for k in rng.integers(0, 40, n)]
+    places, spots = points(n_pickups), points(n_drivers)
+    rows = [(f"o{i:03}", "r", *at, T + dt.timedelta(minutes=int(rng.integers(0, 9)))) for i, at in enumerate(places)]
+    out = assign_drivers(spark.createDataFrame([*rows, ("bad", "r", 95.0, 0.0, T)], PICKUP_DDL), _drivers(spark, spots)).collect()
+    expected = _greedy([(r[0], r[4], r[2], r[3]) for r in rows], [(i + 1, *at) for i, at in enumerate(spots)])
+    assert len(out) == len({r.driver_id for r in out}) == min(n_pickups, n_drivers)
+    assert {r.order_id: r.driver_id for r in out} == expected
+
+
+def test_drivers_at_request_equal_brute_force(spark):
+    rng = np.random.default_rng(2)
+    start = dt.datetime(2024, 12, 1, 11, 50)
+    at = lambda hours: start + dt.timedelta(microseconds=int(rng.integers(0, hours * 3600)) * 10 ** 6 + int(rng.integers(0, 3)))
+    place = lambda: (float(rng.choice([12.9, 12.95, 40.0, -12.0]) + rng.integers(0, 5) / 100), float(77.6 + rng.integers(0, 5) / 100))
+    pings = [(int(rng.integers(1, 25)), at(5), *place()) for _ in range(500)]
+    pings = list({(d, t): (d, t, *p) for d, t, *p in pings}.values())
+    pings += pings[:20] + [(1, at(5), None, 77.0), (2, at(5), 95.0, 77.0)]
+    pickups = [(f"o{i}", "r", *place(), at(6)) for i in range(150)] + [("none", "r", None, 1.0, start)]
+    expected = set()
+    for order, _, lat, lon, moment in pickups[:-1]:
+        latest = {}
+        for d, t, *p in pings:
+            if p[0] is not None and p[0] <= 90 and dt.timedelta(0) <= moment - t <= dt.timedelta(minutes=30):
+                latest[d] = max(latest.get(d, (t, *p)), (t, *p))
+        if latest:
+            dist = vincenty_km(*[np.full(len(latest), v) for v in (lat, lon)], *np.array([v[1:] for v in latest.values()]).T)
+            expected |= {(order, d, t[0]) for (d, t), km in zip(latest.items(), dist) if km == dist.min()}
+    out = nearest_drivers_at_request(spark.createDataFrame(pickups, PICKUP_DDL), spark.createDataFrame(
+        pings, "driver_id BIGINT, ping_at TIMESTAMP, driver_lat DOUBLE, driver_lon DOUBLE")).collect()
+    assert {(r.order_id, r.driver_id, r.ping_at) for r in out} == expected and len(out) == len(expected)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_brute_force(spark, folder):
     import os
