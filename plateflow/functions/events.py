@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plateflow.functions.json_objects import parse_whole_object
+from plateflow.functions.json_objects import with_whole_object
 
 # The payload as parsed: each field keeps its JSON kind (text, number, object...), so a value
 # of the wrong kind can be told apart from one of the right kind.
@@ -29,12 +29,6 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\
 EVENT_COLUMNS = ("order_id", "customer_id", "timestamp", "order_value")
 
 
-def parse_event_payload(value: Column) -> Column:
-    """The payload parsed once: a struct of the four fields as JSON values of any kind, or
-    null when the value is not one complete JSON object."""
-    return parse_whole_object(value.cast("string"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
-
-
 def _kind(field: Column) -> Column:
     return F.schema_of_variant(field)
 
@@ -52,7 +46,7 @@ def _number(field: Column) -> Column:
 
 
 def typed_event_fields(parsed: Column) -> list[Column]:
-    """The four typed event columns from :func:`parse_event_payload`'s struct.
+    """The four typed event columns from the parsed payload, null when that is not one complete JSON object.
 
     Ids and the event time must be JSON text, the order value a JSON number; a value of
     another kind (a number for an id, text such as "23,50" for the value) gives null.
@@ -70,14 +64,14 @@ def decode_order_events(records: DataFrame, topic: str | None = "order_events",
 
     ``keep`` names record columns to carry along in front of the event fields (for
     example ``partition`` and ``offset``); key and broker fields are dropped otherwise.
-    The JSON is parsed once per record, in its own projection, and the fields are taken
-    from that result.
+    The JSON is parsed once per record.
     """
     if topic is not None:
         records = records.where(F.col("topic") == F.lit(topic))
-    out = records.select(*keep, parse_event_payload(F.col("value")).alias("_p"))
-    kept = [F.col("`" + c.replace("`", "``") + "`") for c in out.columns if c != "_p"]
-    return out.select(*kept, *typed_event_fields(F.col("_p")))
+    rows = records.select(*keep, F.col("value").cast("string").alias("_text"))
+    kept = [F.col("`" + c.replace("`", "``") + "`") for c in rows.columns if c != "_text"]
+    parsed = with_whole_object(rows, "_p", F.col("_text"), _PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return parsed.select(*kept, *typed_event_fields(F.col("_p")))
 
 
 def encode_order_events(orders: DataFrame, topic: str = "order_events") -> DataFrame:

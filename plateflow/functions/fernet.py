@@ -149,3 +149,15 @@ def decrypt_columns(df: DataFrame, columns: list[str], key: str | bytes) -> Data
     for c in columns:
         df = decrypt_column(df, c, key)
     return df
+
+
+def with_match_value(df: DataFrame, column: str, name: str, key: str | bytes) -> DataFrame:
+    """``df`` and ``name``, a value that is equal exactly for equal texts in ``column``: their HMAC under ``key``.
+
+    Unlike tokens, these values can be joined on. They tell which rows have the same text to whoever
+    reads them, but nobody without the key can test a guess. Null and empty texts have none.
+    """
+    material, text = f"__match_{name}", F.col(column)
+    pads = df.withColumn(material, _key_blocks_udf(key, False)(F.lit(True)))
+    mac = _hmac_sha256(F.substring(material, 1, 64), F.substring(material, 65, 64), F.encode(text, "UTF-8"))
+    return pads.withColumn(name, F.when(text != "", F.base64(mac))).drop(material)

@@ -80,3 +80,18 @@ def rows_as_json(df: DataFrame, column: str = "value") -> DataFrame:
 
 def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def order_totals_by_level(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per day, city and restaurant, with all subtotals and the grand total.
+
+    ``by_date``, ``by_city`` and ``by_restaurant`` tell which columns a row is for; the others are null. The rows
+    are summed at the finest level first, so only one row per day and restaurant is repeated for the eight levels.
+    """
+    finest = (orders.groupBy("date", "city_id", "restaurant_id")
+              .agg(F.count("*").alias("order_count"), F.sum("amount").alias("total_amount")))
+    levels = [(F.grouping(c) == 0).alias(name)
+              for c, name in (("date", "by_date"), ("city_id", "by_city"), ("restaurant_id", "by_restaurant"))]
+    return (finest.cube("date", "city_id", "restaurant_id")
+            .agg(F.sum("order_count").alias("order_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"), *levels)
+            .select("by_date", "by_city", "by_restaurant", "date", "city_id", "restaurant_id", "order_count", "total_amount"))

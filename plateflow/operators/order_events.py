@@ -6,8 +6,9 @@ incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plateflow.session import work_root
 
@@ -83,16 +84,82 @@ def copy_id(key: Column, value: Column) -> Column:
     return F.concat_ws("|", k, v)
 
 
-def first_deliveries(records: DataFrame) -> DataFrame:
-    """The earliest copy (arrival order) of every distinct ``(key, value)`` record.
+def with_copy_id(records: DataFrame) -> DataFrame:
+    return records.withColumn("_copy", copy_id(F.col("key"), F.col("value")))
+
+
+def first_copies(records: DataFrame) -> DataFrame:
+    """The earliest record (arrival order) of each ``_copy``.
 
     A min-by aggregation: partial results are combined per split before the shuffle, so a
     record redelivered very many times costs one row per split.
     """
-    keyed = records.withColumn("_copy", copy_id(F.col("key"), F.col("value")))
     arrival = F.struct(F.col("timestamp"), F.col("partition"), F.col("offset"))
-    first = F.min_by(F.struct(*[F.col(c) for c in records.columns]), arrival)
-    return keyed.groupBy("_copy").agg(first.alias("_r")).select("_copy", "_r.*")
+    columns = [c for c in records.columns if c != "_copy"]
+    return (records.groupBy("_copy").agg(F.min_by(F.struct(*columns), arrival).alias("_r"))
+            .select("_r.*", "_copy"))
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """The earliest copy (arrival order) of every distinct ``(key, value)`` record."""
+    return first_copies(with_copy_id(records))
+
+
+def identified_events(events: DataFrame) -> DataFrame:
+    """Distinct ``order_id, customer_id, timestamp`` of the events that have all three."""
+    columns = ["order_id", "customer_id", "timestamp"]
+    return events.select(*columns).dropna().distinct()
+
+
+def event_day(moment: Column) -> Column:
+    """Number of the UTC day, from 1970-01-01."""
+    return F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("long")
+
+
+def screened_schema(spark: SparkSession) -> StructType:
+    return spark.createDataFrame([], "order_id string, customer_id string, timestamp timestamp, "
+                                     "orders_last_hour bigint, suspicious boolean").schema
+
+
+def screen_orders(events: DataFrame, limit: int = 3, seconds: int = 3600) -> DataFrame:
+    """How many different orders a customer placed in the ``seconds`` up to each event, its own included.
+
+    ``events`` has ``order_id, customer_id, timestamp``; equal rows count once. ``suspicious`` is true from
+    ``limit`` orders on. ``seconds`` is a day at most.
+
+    An order counts from its event until ``seconds`` later, or until its next event takes over. Adding
+    these beginnings and subtracting the ends in time order gives every count in one pass. Each day is
+    counted for itself, with what reaches into it from the day before, so a customer with very many
+    orders is spread over as many tasks as days.
+    """
+    day, length = 86_400_000_000, seconds * 1_000_000
+    moment = F.unix_micros("timestamp")
+    same_order = Window.partitionBy("customer_id", "order_id").orderBy("timestamp")
+    spans = (events.distinct().withColumn("end", F.least(moment + length, F.coalesce(F.lead(moment).over(same_order), moment + length)))
+             .withColumn("day", F.explode(F.sequence(event_day(F.col("timestamp")), F.floor((F.col("end") - 1) / day)))))
+    steps = spans.withColumn("step", F.explode(F.array(F.struct(moment.alias("at"), F.lit(1).alias("by")),
+                                                       F.struct(F.col("end").alias("at"), F.lit(-1).alias("by")))))
+    so_far = Window.partitionBy("customer_id", "day").orderBy("step.at").rangeBetween(Window.unboundedPreceding, 0)
+    return (steps.withColumn("orders_last_hour", F.sum("step.by").over(so_far))
+            .where((F.col("step.by") == 1) & (F.col("day") == event_day(F.col("timestamp"))))
+            .select("order_id", "customer_id", "timestamp", "orders_last_hour",
+                    (F.col("orders_last_hour") >= limit).alias("suspicious")))
+
+
+def order_sessions(events: DataFrame, gap: str = "1 hour") -> DataFrame:
+    """Each customer's sessions: orders that follow each other by less than ``gap``.
+
+    Events need an order, a customer and a time; equal ones count once. Works on streams as well.
+    """
+    known = events.where("order_id is not null and customer_id is not null and timestamp is not null")
+    rows = F.collect_set(F.struct("order_id", "timestamp", "order_value"))
+    total = F.aggregate(F.filter("rows", lambda r: r["order_value"].isNotNull()), F.lit(0.0), lambda a, r: a + r["order_value"])
+    valued = F.exists("rows", lambda r: r["order_value"].isNotNull())
+    return (known.groupBy("customer_id", F.session_window("timestamp", gap)).agg(rows.alias("rows"))
+            .select("customer_id", F.array_min("rows.timestamp").alias("session_start"),
+                    F.array_max("rows.timestamp").alias("session_end"),
+                    F.size(F.array_distinct("rows.order_id")).cast("long").alias("order_count"),
+                    F.when(valued, total).alias("total_value")))
 
 
 def latest_state(rows: DataFrame, key: str = "order_id", version: str = "landed_at") -> DataFrame:

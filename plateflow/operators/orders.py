@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.operators.dimensions import label_as_of
@@ -100,3 +100,31 @@ def reconcile_orders(orders: DataFrame, events: DataFrame, deliveries: DataFrame
         F.when((F.size("amounts") > 0) & far, F.lit("value_differs")))
     return (landed.join(named, "order_id", "full").join(sent, "order_id", "full")
             .select("order_id", F.explode(F.array_compact(issues)).alias("issue")))
+
+
+def similar_restaurants(orders: DataFrame, k: int = 10) -> DataFrame:
+    """For each restaurant the ``k`` others whose customers overlap most with its own.
+
+    ``similarity`` is the share of customers of either restaurant that both have. Ties go to the lower id;
+    restaurants that share no customer give no row.
+
+    Restaurants meet through their common customers: each pair is counted in the tasks of those customers
+    and only the counts are added up, so a restaurant that most customers use is spread over all tasks. Each
+    pair is made once, from its lower id, and turned round afterwards.
+    """
+    visits = orders.select("restaurant_id", "customer_id").dropna().distinct()
+    sizes = visits.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
+    other = visits.select(F.col("restaurant_id").alias("similar_restaurant_id"), "customer_id")
+    shared = (visits.join(other, "customer_id").where("restaurant_id < similar_restaurant_id")
+              .groupBy("restaurant_id", "similar_restaurant_id").agg(F.count("*").alias("shared_customers")))
+    either = F.col("customers") + F.col("other_customers") - F.col("shared_customers")
+    scored = (shared.join(sizes, "restaurant_id")
+              .join(sizes.toDF("similar_restaurant_id", "other_customers"), "similar_restaurant_id")
+              .withColumn("similarity", F.col("shared_customers") / either)
+              .withColumn("pair", F.explode(F.array(
+                  F.struct(F.col("restaurant_id").alias("a"), F.col("similar_restaurant_id").alias("b")),
+                  F.struct(F.col("similar_restaurant_id").alias("a"), F.col("restaurant_id").alias("b"))))))
+    best = Window.partitionBy("pair.a").orderBy(F.desc("similarity"), "pair.b")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("pair.a").alias("restaurant_id"), "rank", F.col("pair.b").alias("similar_restaurant_id"),
+                    "shared_customers", "similarity"))

@@ -6,12 +6,14 @@ constants next to them state the same results for DuckDB and are used by the tes
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from plateflow.operators import metrics
+from plateflow.operators import metrics, summaries
 from plateflow.plans.dimensions import restaurant_dimension_history
 from plateflow.schemas import SOURCE_TABLES
-from plateflow.session import separate_session
+from plateflow.session import new_run_dir, separate_session
 from plateflow.sources.tables import read_by_name, read_source
 
 DAILY_ORDER_METRICS_SQL = """
@@ -56,6 +58,13 @@ SELECT m.restaurant_id, c.name, c.cuisine, m.delivery_count, m.avg_delivery_time
 FROM m LEFT JOIN current AS c ON m.restaurant_id = c.restaurant_id
 """
 
+ORDER_TOTALS_BY_LEVEL_SQL = """
+SELECT GROUPING(date) = 0 AS by_date, GROUPING(city_id) = 0 AS by_city, GROUPING(restaurant_id) = 0 AS by_restaurant,
+       date, city_id, restaurant_id, COUNT(*) AS order_count, CAST(SUM(amount) AS DECIMAL(28,2)) AS total_amount
+FROM food_orders GROUP BY CUBE (date, city_id, restaurant_id)
+"""
+
+
 def daily_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and revenue per order day, null day first."""
     return metrics.daily_order_metrics(read_by_name(spark, "food_orders", source_dir))
@@ -98,12 +107,37 @@ def run_sql(spark: SparkSession, source_dir: str, statement: str,
     return own.sql(statement)
 
 
-def dashboard_sql(spark: SparkSession, source_dir: str, statement: str = RESTAURANT_OVERVIEW_SQL) -> DataFrame:
-    """Answer a dashboard's SQL text over ``orders`` and ``deliveries``.
+def dashboard_sql(spark: SparkSession, source_dir: str, statement: str = RESTAURANT_OVERVIEW_SQL,
+                  tables: dict[str, str] | None = None) -> DataFrame:
+    """Answer a dashboard's SQL text over ``orders`` and ``deliveries``, or over ``tables`` as in :func:`run_sql`.
 
     The default text gives each restaurant's orders, revenue and mean delivery time.
     """
-    return run_sql(spark, source_dir, statement, {"orders": "food_orders", "deliveries": "deliveries"})
+    return run_sql(spark, source_dir, statement, tables or {"orders": "food_orders", "deliveries": "deliveries"})
+
+
+def order_totals_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and revenue by day, city and restaurant, with every subtotal and the grand total."""
+    return metrics.order_totals_by_level(read_source(spark, source_dir, "food_orders"))
+
+
+def year_ranges(year: int) -> list[tuple[dt.date, dt.date]]:
+    """First and last day of the year's months and quarters, and of the year."""
+    first = [dt.date(year + month // 12, month % 12 + 1, 1) for month in range(13)]
+    return [(first[a], first[a + n] - dt.timedelta(days=1)) for n in (1, 3, 12) for a in range(0, 12, n)]
+
+
+def date_range_metrics_approx(spark: SparkSession, source_dir: str, ranges: list[tuple[dt.date, dt.date]] | None = None,
+                              summary_path: str | None = None) -> DataFrame:
+    """Orders, distinct customers and delivery-time percentiles per range of days, from stored daily summaries.
+
+    Stores the summaries first, by default in a new folder. The ranges are those of 2024 by default.
+    """
+    path = summary_path or new_run_dir(spark, "daily_summaries")
+    summaries.store_summaries(summaries.daily_summaries(read_source(spark, source_dir, "food_orders"),
+                                                        read_source(spark, source_dir, "deliveries")), path)
+    asked = spark.createDataFrame(ranges or year_ranges(2024), "range_start date, range_end date")
+    return summaries.range_metrics(summaries.read_summaries(spark, path), asked)
 
 
 def daily_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions.timeutil import utc_day
+from plateflow.functions.timeutil import timestamp_lit, utc_day
 from plateflow.operators import dimensions as dims
 from plateflow.sources.feed import restaurant_feed_rows
 from plateflow.sources.paths import is_committed, list_subfolders
@@ -129,6 +129,40 @@ def load_dimension(spark: SparkSession, snapshots: DataFrame, target_dir: str,
     return dimension.select(*dims.DIMENSION_COLUMNS)
 
 
+def merge_late_snapshot(dimension: DataFrame, snapshot: DataFrame, day: dt.date, seen_dir: str) -> DataFrame:
+    """The dimension after the snapshot of ``day``, which may lie before others already merged.
+
+    Every snapshot's values are kept below ``seen_dir``, as a version does not tell on which days it was
+    confirmed. Restaurants whose version of that day the snapshot confirms, or which it lacks, keep their
+    history. That of the others is derived again from the values seen. Null or conflicting keys fail before
+    anything is kept.
+    """
+    spark, seen = snapshot.sparkSession, f"{seen_dir.rstrip('/')}/snapshot_date="
+    dims.validated_snapshot(snapshot).write.mode("overwrite").parquet(seen + day.isoformat())
+    days = [name for name in list_subfolders(spark, seen_dir) if is_committed(spark, f"{seen_dir.rstrip('/')}/{name}")]
+    known = spark.read.option("basePath", seen_dir).parquet(*[f"{seen_dir.rstrip('/')}/{name}" for name in days])
+    at = timestamp_lit(day)
+    valid = dimension.where((F.col("effective_date") <= at) & (F.col("end_date").isNull() | (F.col("end_date") > at)))
+    new = spark.read.parquet(seen + day.isoformat())
+    confirmed = (new["restaurant_id"] == valid["restaurant_id"]) & new["name"].eqNullSafe(valid["name"]) \
+        & new["cuisine"].eqNullSafe(valid["cuisine"])
+    changed = new.join(valid, confirmed, "left_anti").select("restaurant_id")
+    return (dimension.join(changed, "restaurant_id", "left_anti").select(*dims.DIMENSION_COLUMNS)
+            .unionByName(dims.scd2_history(known.join(changed, "restaurant_id", "left_semi"))))
+
+
+def late_snapshot_merge(spark: SparkSession, source_dir: str, order: list[dt.date] | None = None) -> DataFrame:
+    """Restaurant dimension from snapshots that arrive in any order, by default the latest first."""
+    snapshots, run_dir = read_source(spark, source_dir, "restaurant_snapshots"), new_run_dir(spark, "late_snapshots")
+    days = order or sorted((r[0] for r in snapshots.select("snapshot_date").distinct().collect()), reverse=True)
+    dimension = dims.empty_dimension(spark)
+    for number, day in enumerate(days):
+        merged = merge_late_snapshot(dimension, snapshots.where(F.col("snapshot_date") == day), day, f"{run_dir}/seen")
+        merged.write.parquet(f"{run_dir}/merged-{number}")
+        dimension = spark.read.parquet(f"{run_dir}/merged-{number}")
+    return dimension
+
+
 def restaurant_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """All versions of the restaurant dimension, derived in one pass from every snapshot."""
     return dims.scd2_history(read_source(spark, source_dir, "restaurant_snapshots"))

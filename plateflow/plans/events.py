@@ -93,6 +93,45 @@ SELECT partition, "offset", order_id, customer_id, "timestamp", order_value FROM
 WHERE rn = 1
 """
 
+ORDER_FRAUD_SCREENING_SQL = _DECODE_SQL + """,
+known AS (
+  SELECT DISTINCT order_id, customer_id, "timestamp" FROM decoded
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT a.order_id, a.customer_id, a."timestamp", COUNT(DISTINCT b.order_id) AS orders_last_hour,
+       COUNT(DISTINCT b.order_id) >= 3 AS suspicious
+FROM known AS a JOIN known AS b
+  ON a.customer_id = b.customer_id AND b."timestamp" <= a."timestamp"
+ AND b."timestamp" > a."timestamp" - INTERVAL 1 HOUR
+GROUP BY ALL
+"""
+
+CUSTOMER_ORDER_SESSIONS_SQL = _DECODE_SQL + """,
+known AS (
+  SELECT DISTINCT order_id, customer_id, "timestamp", order_value FROM decoded
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND "timestamp" IS NOT NULL),
+starts AS (
+  SELECT *, COALESCE("timestamp" - LAG("timestamp") OVER (PARTITION BY customer_id ORDER BY "timestamp")
+                     >= INTERVAL 1 HOUR, TRUE) AS is_start
+  FROM known),
+numbered AS (
+  SELECT *, SUM(is_start::INT) OVER (PARTITION BY customer_id ORDER BY "timestamp") AS session FROM starts)
+SELECT customer_id, MIN("timestamp") AS session_start, MAX("timestamp") AS session_end,
+       COUNT(DISTINCT order_id) AS order_count, SUM(order_value) AS total_value
+FROM numbered GROUP BY customer_id, session
+"""
+
+OVERDUE_ORDERS_SQL = _DECODE_SQL + """,
+placed AS (
+  SELECT order_id, MIN("timestamp") AS placed_at FROM decoded
+  WHERE order_id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY order_id),
+pickups AS (SELECT order_id, MIN(timezone('UTC', picked_up_at)) AS picked_up_at FROM deliveries GROUP BY order_id),
+clock AS (SELECT GREATEST((SELECT MAX("timestamp") FROM decoded WHERE order_id IS NOT NULL),
+                          (SELECT MAX(timezone('UTC', picked_up_at)) FROM deliveries)) AS latest)
+SELECT order_id, placed_at, picked_up_at
+FROM placed LEFT JOIN pickups USING (order_id), clock
+WHERE placed_at + INTERVAL 1 HOUR <= latest AND COALESCE(picked_up_at > placed_at + INTERVAL 1 HOUR, TRUE)
+"""
+
 
 def order_event_decode(spark: SparkSession, source_dir: str, topic: str = "order_events") -> DataFrame:
     """Typed order events of one topic, redeliveries included."""

@@ -70,6 +70,27 @@ UNION ALL SELECT order_id, 'not_delivered' FROM landed WHERE NOT delivered AND o
 UNION ALL SELECT DISTINCT order_id, 'value_differs' FROM gaps WHERE gap > 0.005
 """
 
+RESTAURANT_RECOMMENDATIONS_SQL = """
+WITH visits AS (SELECT DISTINCT restaurant_id, customer_id FROM food_orders),
+sizes AS (SELECT restaurant_id, COUNT(*) AS n FROM visits GROUP BY ALL),
+shared AS (
+  SELECT a.restaurant_id, b.restaurant_id AS similar_restaurant_id, COUNT(*) AS shared_customers
+  FROM visits AS a JOIN visits AS b ON a.customer_id = b.customer_id AND a.restaurant_id <> b.restaurant_id
+  GROUP BY ALL),
+scored AS (
+  SELECT shared.*, shared_customers / (s.n + t.n - shared_customers) AS similarity
+  FROM shared JOIN sizes AS s USING (restaurant_id) JOIN sizes AS t ON t.restaurant_id = similar_restaurant_id)
+SELECT restaurant_id, CAST(rank AS INT) AS rank, similar_restaurant_id, shared_customers, similarity
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY restaurant_id ORDER BY similarity DESC, similar_restaurant_id) AS rank
+      FROM scored)
+WHERE rank <= 10
+"""
+
+
+def restaurant_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each restaurant, the ten others that share most customers with it."""
+    return ops.similar_restaurants(read_source(spark, source_dir, "food_orders"))
+
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly retention of the customers who first ordered in each month."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plateflow.functions import fernet
 from plateflow.session import new_run_dir
@@ -40,3 +41,26 @@ def encrypt_order_notes(spark: SparkSession, source_dir: str, key: str | None =
     """Landed order rows with the free-text ``notes`` replaced by Fernet tokens."""
     orders = read_source(spark, source_dir, "food_orders")
     return fernet.encrypt_column(orders, "notes", key or fernet.generate_key())
+
+
+CONTACTS = ("email", "phone")
+
+
+def store_matchable(people: DataFrame, key: str, match_key: str, target_dir: str) -> DataFrame:
+    """Store ``people`` with encrypted e-mail and phone, each beside a value to match it by."""
+    for contact in CONTACTS:
+        people = fernet.with_match_value(people, contact, f"{contact}_match", match_key)
+    fernet.encrypt_columns(people, list(CONTACTS), key).write.parquet(target_dir)
+    return people.sparkSession.read.parquet(target_dir)
+
+
+def match_contacts(profiles: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """``customer_id, subscriber_id, contact`` for every contact that two stored tables share.
+
+    Compares match values only; no token is decrypted. A contact with very many holders gives every pair.
+    """
+    def contacts(people: DataFrame, person: str) -> DataFrame:
+        listed = F.array(*[F.struct(F.lit(c).alias("contact"), F.col(f"{c}_match").alias("match")) for c in CONTACTS])
+        return people.select(person, F.inline(listed)).where("match is not null").distinct()
+    return (contacts(profiles, "customer_id").join(contacts(subscribers, "subscriber_id"), ["contact", "match"])
+            .select("customer_id", "subscriber_id", "contact"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plateflow.functions.events import decode_order_events
 from plateflow.plans import delivery_time as dtm
 from plateflow.session import new_run_dir
 from plateflow.sources.tables import read_source, stream_source
@@ -71,10 +72,34 @@ def late_order_events_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_event_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """First delivery of every distinct order event record, as a streaming job."""
     run_dir = new_run_dir(spark, "order_dedup")
-    q = orders.start_event_dedup(stream_source(spark, source_dir, "order_messages"),
-                                 f"{run_dir}/events", f"{run_dir}/checkpoint")
-    _await(q)
-    return orders.read_dedup_output(spark, f"{run_dir}/events")
+    records = stream_source(spark, source_dir, "order_messages")
+    _await(orders.start_event_dedup(records, f"{run_dir}/events", f"{run_dir}/checkpoint"))
+    return orders.read_dedup_output(spark, f"{run_dir}/events", records.schema)
+
+
+def order_fraud_screening(spark: SparkSession, source_dir: str, limit: int = 3) -> DataFrame:
+    """Order events with their customer's orders of the last hour, suspicious from ``limit`` on."""
+    run_dir = new_run_dir(spark, "fraud_screening")
+    _await(orders.start_fraud_screening(stream_source(spark, source_dir, "order_messages"),
+                                        f"{run_dir}/screened", f"{run_dir}/checkpoint", limit=limit))
+    return orders.read_fraud_screening(spark, f"{run_dir}/screened")
+
+
+def customer_order_sessions(spark: SparkSession, source_dir: str, gap: str = "1 hour") -> DataFrame:
+    """Each customer's sessions of orders placed less than ``gap`` apart, kept while events stream in."""
+    run_dir = new_run_dir(spark, "order_sessions")
+    _await(orders.start_order_sessions(stream_source(spark, source_dir, "order_messages"),
+                                       f"{run_dir}/sessions", f"{run_dir}/checkpoint", gap=gap))
+    return spark.read.parquet(f"{run_dir}/sessions")
+
+
+def overdue_orders(spark: SparkSession, source_dir: str, limit_seconds: int = 3600) -> DataFrame:
+    """Orders that no driver picked up in time, from order events and deliveries as two streams."""
+    run_dir = new_run_dir(spark, "overdue_orders")
+    events = decode_order_events(stream_source(spark, source_dir, "order_messages"))
+    _await(state.start_pickup_watch(events, stream_source(spark, source_dir, "deliveries"),
+                                    f"{run_dir}/times", f"{run_dir}/checkpoint"))
+    return state.read_overdue_orders(spark, f"{run_dir}/times", limit_seconds)
 
 
 def daily_order_metrics_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,13 +120,12 @@ def restaurant_delivery_metrics_stream(spark: SparkSession, source_dir: str) ->
     return spark.read.parquet(f"{run_dir}/metrics")
 
 
-def latest_order_state(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+def latest_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current-orders table: the latest landed row of every order, merged batch by batch."""
     run_dir = new_run_dir(spark, "current_orders")
-    q = state.start_latest_order_state(stream_source(spark, source_dir, "food_orders"),
-                                       f"{run_dir}/orders", f"{run_dir}/checkpoint", buckets)
-    _await(q)
-    return state.read_latest_state(spark, f"{run_dir}/orders")
+    rows = stream_source(spark, source_dir, "food_orders")
+    _await(state.start_latest_order_state(rows, f"{run_dir}/orders", f"{run_dir}/checkpoint"))
+    return state.read_latest_state(spark, f"{run_dir}/orders", rows.schema)
 
 
 def nearest_driver_stream(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.functions.json_objects import parse_whole_object
+from plateflow.functions.json_objects import with_whole_object
 
 # Fields read from a response; everything else in the object is ignored.
 RESPONSE_SCHEMA = "restaurant: STRUCT<R: STRUCT<res_id: STRING>, name: STRING, cuisines: STRING>"
@@ -33,9 +33,6 @@ def restaurant_feed_rows(responses: DataFrame, city_id: int | None = None) -> Da
     """
     if city_id is not None:
         responses = responses.where(F.col("city_id") == F.lit(city_id))
-    parsed = parse_whole_object(F.col("payload"), RESPONSE_SCHEMA)
-    return responses.select(
-        "city_id", "fetched_at",
-        parsed["restaurant"]["R"]["res_id"].alias("restaurant_id"),
-        parsed["restaurant"]["name"].alias("name"),
-        parsed["restaurant"]["cuisines"].alias("cuisines"))
+    parsed = with_whole_object(responses.select("city_id", "fetched_at", "payload"), "_p", F.col("payload"), RESPONSE_SCHEMA)
+    return parsed.select("city_id", "fetched_at", F.col("_p.restaurant.R.res_id").alias("restaurant_id"),
+                         F.col("_p.restaurant.name").alias("name"), F.col("_p.restaurant.cuisines").alias("cuisines"))

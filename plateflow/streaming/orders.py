@@ -9,15 +9,19 @@ continue after the last committed batch, without losing or repeating input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from plateflow.functions.events import decode_order_events
 from plateflow.operators import metrics as m
 from plateflow.operators import order_events as oe
+from plateflow.sources.files import written_table
 from plateflow.sources.paths import path_exists
-from plateflow.streaming.sinks import folder_per_batch, replace_each_batch, run
+from plateflow.streaming.sinks import replace_each_batch, run
+from plateflow.streaming.state import start_combined_table
+from plateflow.streaming.versions import is_applied, published_parts, read_combined, read_parts, replace_parts
 
 
 def start_order_ingest(records: DataFrame, events_path: str, checkpoint: str,
@@ -95,46 +99,75 @@ def start_restaurant_delivery_metrics(deliveries: DataFrame, table_path: str, ch
                                  checkpoint, trigger)
 
 
-def _dedup_batch(batch: DataFrame, batch_id: int, out_path: str,
-                 horizon_seconds: float | None) -> DataFrame:
-    first = oe.first_deliveries(batch)
-    spark = batch.sparkSession
-    if path_exists(spark, out_path):
-        # a first write that was stopped leaves a folder without files, hence the schema
-        seen = (spark.read.schema("_copy STRING, _broker_time TIMESTAMP, batch_id BIGINT").parquet(out_path)
-                .where(F.col("batch_id") != F.lit(batch_id)))
-        if horizon_seconds is not None:
-            oldest = batch.select(F.min("timestamp")).first()[0]
-            if oldest is not None:
-                floor = F.lit(oldest) - F.make_dt_interval(secs=F.lit(float(horizon_seconds)))
-                seen = seen.where(F.col("_broker_time") >= floor)
-        first = first.join(seen.select("_copy"), "_copy", "left_anti")
-    kept = first.withColumnRenamed("timestamp", "_broker_time")
-    return decode_order_events(kept, None, keep=("_copy", "_broker_time", "partition", "offset"))
-
-
-def start_event_dedup(records: DataFrame, out_path: str, checkpoint: str,
-                      topic: str = "order_events", horizon_seconds: float | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
+def start_event_dedup(records: DataFrame, table_path: str, checkpoint: str,
+                      topic: str = "order_events", trigger: dict | None = None) -> StreamingQuery:
     """Keep the first delivery of every distinct ``(key, value)`` record of ``topic``.
 
-    Each batch keeps its earliest copy per record (arrival order), drops records already
-    kept by earlier batches (an anti-join on a short hash of key and value bytes), and
-    writes its own folder; a replayed batch ignores its own earlier output, so nothing is
-    emitted twice. Input is expected in arrival order, as a topic delivers it.
+    Copies are dropped within each batch and when the table is read or its parts are merged, so the
+    earliest copy in arrival order wins even if it comes in a later batch.
+    """
+    return start_combined_table(oe.with_copy_id(records.where(F.col("topic") == F.lit(topic))),
+                                oe.first_copies, table_path, checkpoint, trigger)
+
+
+def read_dedup_output(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The kept records decoded, with their partition and offset; ``schema`` is that of the records."""
+    kept = read_combined(spark, table_path, StructType([*schema.fields, StructField("_copy", StringType())]), oe.first_copies)
+    return decode_order_events(kept, None, keep=("partition", "offset"))
+
 
-    By default every kept record is checked, so redeliveries any time later are caught and
-    the check reads all kept ids. With ``horizon_seconds`` only records kept within that
-    broker-time distance of the batch are read (older files are skipped by their Parquet
-    statistics); copies redelivered later than the horizon are then kept again.
+def _days_of(events: DataFrame, *moments) -> list[str]:
+    """The UTC days of ``moments``, as names of parts; a batch holds few days, and late events few more."""
+    days = events.select(F.explode(F.array(*[oe.event_day(m) for m in moments])).alias("day")).distinct()
+    return [str(r["day"]) for r in days.collect()]
+
+
+def _screen_batch(batch: DataFrame, batch_id: int, table_path: str, limit: int, seconds: int) -> None:
+    spark = batch.sparkSession
+    if is_applied(spark, table_path, batch_id):
+        return
+    new = written_table(oe.identified_events(batch), "screened-events")
+    moment = F.col("timestamp")
+    later = moment + F.make_dt_interval(secs=F.lit(float(seconds)))
+    changed = _days_of(new, moment, later)
+    parts = published_parts(spark, table_path)
+    needed = {str(int(day) - back) for day in changed for back in (0, 1)}
+    days = [int(day) for day in changed]
+    known = (read_parts(spark, table_path, oe.screened_schema(spark), [parts[day] for day in needed if day in parts])
+             .select(new.columns).where(oe.event_day(moment).isin(days) | oe.event_day(later).isin(days)))
+    rows = oe.screen_orders(known.unionByName(new), limit, seconds).where(oe.event_day(moment).isin(days))
+    own = set(_days_of(new, moment))
+    replace_parts(rows, batch_id, table_path, oe.event_day(moment), [day for day in changed if day in parts or day in own])
+
+
+def start_fraud_screening(records: DataFrame, table_path: str, checkpoint: str, topic: str = "order_events",
+                          limit: int = 3, seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a screening table of all order events: how many orders its customer placed in the hour up to each.
+
+    The table has one part per day of event time. A batch works out the days that its events can change
+    anew, from those days' rows and the hour before, so a late event corrects the rows after it however
+    late it is, and days without news stay as they are.
     """
-    filtered = records.where(F.col("topic") == F.lit(topic))
+    events = decode_order_events(records, topic)
 
-    def transform(batch, batch_id):
-        return _dedup_batch(batch, batch_id, out_path, horizon_seconds)
-    writer = (filtered.writeStream.foreachBatch(folder_per_batch(out_path, transform))
-              .option("checkpointLocation", checkpoint))
-    return run(writer, trigger)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _screen_batch(batch, batch_id, table_path, limit, seconds)
+    return run(events.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
+
+
+def read_fraud_screening(spark: SparkSession, table_path: str) -> DataFrame:
+    return read_parts(spark, table_path, oe.screened_schema(spark), list(published_parts(spark, table_path).values()))
+
+
+def start_order_sessions(records: DataFrame, table_path: str, checkpoint: str, topic: str = "order_events",
+                         gap: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+    """Keep each customer's ordering sessions current in ``table_path``.
+
+    Session windows merge in the stream's state when a late event joins two of them. Without a watermark all
+    sessions stay open, so the state grows with the number of events.
+    """
+    return start_aggregate_table(decode_order_events(records, topic), lambda events: oe.order_sessions(events, gap),
+                                 table_path, checkpoint, trigger)
 
 
 def _late_batch(batch: DataFrame, batch_id: int, out_path: str, topic: str,
@@ -179,7 +212,3 @@ def start_late_event_monitor(records: DataFrame, out_path: str, checkpoint: str,
 
 def read_late_events(spark, out_path: str) -> DataFrame:
     return spark.read.parquet(f"{out_path.rstrip('/')}/late").drop("batch_id")
-
-
-def read_dedup_output(spark, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).drop("_copy", "_broker_time", "batch_id")

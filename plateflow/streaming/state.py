@@ -1,49 +1,66 @@
-"""Current-orders table: the latest landed state of each order, merged batch by batch.
-
-The table is laid out in ``_bucket=<n>`` folders by a hash of ``order_id``. A batch reads
-only the buckets its orders fall in, merges them with its rows (latest ``landed_at`` per
-order), stages the result, and replaces just those buckets (dynamic partition overwrite).
-Merging is idempotent, so a replayed or partly applied batch leaves the same table.
-"""
+"""Tables of one row per key, kept current while rows land in any order and any number of batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from plateflow.operators.order_events import latest_state
-from plateflow.sources.paths import path_exists, remove_own_folder
 from plateflow.streaming.sinks import run
+from plateflow.streaming.versions import merge_batch, read_combined
 
 
-def merge_latest(batch: DataFrame, batch_id: int, table_path: str, buckets: int,
-                 key: str = "order_id", version: str = "landed_at") -> None:
-    spark = batch.sparkSession
-    incoming = batch.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]  # at most `buckets`
-    if not touched:
-        return
-    rows = incoming
-    if path_exists(spark, table_path):
-        # a first write that was stopped leaves a folder without files, hence the schema
-        current = spark.read.schema(incoming.schema).parquet(table_path).where(F.col("_bucket").isin(touched))
-        rows = current.select(*incoming.columns).unionByName(incoming)
-    staging = f"{table_path.rstrip('/')}_staging/batch_id={batch_id}"
-    latest_state(rows, key, version).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table_path))
-    remove_own_folder(spark, staging)
+def start_combined_table(rows: DataFrame, combine: Callable[[DataFrame], DataFrame], table_path: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Merge each batch of ``rows`` into the table at ``table_path``, see :func:`~plateflow.streaming.versions.merge_batch`."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, table_path, combine)
+    return run(rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint), trigger)
 
 
 def start_latest_order_state(orders: DataFrame, table_path: str, checkpoint: str,
-                             buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None) -> StreamingQuery:
     """Merge each landed batch of order rows into the current-orders table at ``table_path``."""
-    def handle(batch, batch_id):
-        merge_latest(batch, batch_id, table_path, buckets)
-    writer = orders.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return run(writer, trigger)
+    return start_combined_table(orders, latest_state, table_path, checkpoint, trigger)
+
+
+def read_latest_state(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The latest landed row of every order; ``schema`` is that of the landed rows."""
+    return read_combined(spark, table_path, schema, latest_state)
+
+
+def _earliest_times(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(F.min("placed_at").alias("placed_at"), F.min("picked_up_at").alias("picked_up_at"),
+                                        F.max("latest").alias("latest"))
+
+
+_TIMES = "order_id string, placed_at timestamp, picked_up_at timestamp, latest timestamp"
+
+
+def start_pickup_watch(events: DataFrame, deliveries: DataFrame, table_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Keep each order's first event and first pickup from two streams: decoded events and deliveries.
+
+    Both are read as one stream of times per order. An order is one row however often it is sent, and
+    either side may come first, however late.
+    """
+    missing = F.lit(None).cast("timestamp")
+    placed = (events.where("order_id is not null and timestamp is not null")
+              .select("order_id", F.col("timestamp").alias("placed_at"), missing.alias("picked_up_at"),
+                      F.col("timestamp").alias("latest")))
+    picked_up = deliveries.select("order_id", missing.alias("placed_at"), "picked_up_at", F.col("picked_up_at").alias("latest"))
+    return start_combined_table(placed.unionByName(picked_up), _earliest_times, table_path, checkpoint, trigger)
 
 
-def read_latest_state(spark, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).drop("_bucket")
+def read_overdue_orders(spark: SparkSession, table_path: str, limit_seconds: int = 3600) -> DataFrame:
+    """Orders not picked up within ``limit_seconds`` of their first event, by the latest time seen in either stream."""
+    schema = spark.createDataFrame([], _TIMES).schema
+    times = read_combined(spark, table_path, schema, _earliest_times)
+    due = F.col("placed_at") + F.make_dt_interval(secs=F.lit(float(limit_seconds)))
+    in_time = F.coalesce(F.col("picked_up_at") <= due, F.lit(False))
+    return (times.where(~in_time & (due <= times.agg(F.max("latest")).scalar()))
+            .select("order_id", "placed_at", "picked_up_at"))

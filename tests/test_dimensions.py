@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import datetime as dt
 
 import pytest
@@ -168,3 +169,13 @@ def test_merge_without_instant_uses_now(spark):
     stamp = merged.collect()[0].effective_date
     assert before - dt.timedelta(seconds=1) <= stamp <= dt.datetime.now(dt.timezone.utc).replace(
         tzinfo=None) + dt.timedelta(seconds=1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_snapshots_in_any_order_give_the_same_history(spark, folder):
+    from plateflow.plans.dimensions import late_snapshot_merge, restaurant_dimension_history
+    source = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    expected = sorted(restaurant_dimension_history(spark, source).collect(), key=str)
+    days = [dt.date(2024, 9, 30), dt.date(2024, 10, 31), dt.date(2024, 11, 30), dt.date(2024, 12, 31)]
+    for order in ([1, 3, 0, 2, 1], [2, 0, 3, 1]):  # one of them comes twice
+        assert sorted(late_snapshot_merge(spark, source, [days[i] for i in order]).collect(), key=str) == expected

@@ -150,10 +150,18 @@ def test_latest_state_is_order_independent(spark):
 
 def test_only_one_complete_json_object_is_accepted(spark):
     """Broken payloads, made up for this test, in both decoders."""
-    from plateflow.functions.json_objects import parse_whole_object
+    from plateflow.functions.json_objects import with_whole_object
     good = ['{"order_id":"a"}', ' {"order_id":"a", "more":{"x":[1]}}\n']
     bad = ['{"order_id":"a"}{"order_id":"b"}', '{"order_id":"a"} junk}', "{'order_id':'a'}", '{"order_id":"a"',
            '{"order_id":"a"},"complete":1,"x":{}', '["a"]', 'null', '', None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string")
-    got = [r.p and r.p.order_id for r in rows.select(parse_whole_object(rows.t, "order_id: STRING").alias("p")).collect()]
+    got = [r.p and r.p.order_id for r in with_whole_object(rows, "p", rows.t, "order_id: STRING").collect()]
     assert got == ["a"] * len(good) + [None] * len(bad)
+
+
+def test_each_payload_is_parsed_once(spark, sf_small):
+    from plateflow.plans import events, feed
+    for job in (events.order_event_decode, events.order_window_metrics, events.order_value_anomalies, feed.restaurant_feed):
+        plan = job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        scans = plan.count("Relation [")
+        assert 1 <= plan.count("from_json") <= scans, (job.__name__, plan)

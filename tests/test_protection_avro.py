@@ -123,3 +123,15 @@ def test_avro_round_trip_and_registry_prefix(spark):
     framed = avro_messages(df, DELIVERY_EVENT_SCHEMA, "t", schema_id=258).collect()[0].value
     assert bytes(framed)[:5] == b"\x00\x00\x00\x01\x02"
     assert tuple(decode_avro(bytes(framed), DELIVERY_EVENT_SCHEMA, schema_id=258).values()) == rows[0]
+
+
+def test_match_values_are_equal_exactly_for_equal_texts(spark):
+    # made-up contacts
+    texts = ["a@x.example", "a@x.example", "A@x.example", " a@x.example", "e\u0301", "\u00e9", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    key, other = fernet.generate_key(), fernet.generate_key()
+    first, second = ([r.m for r in fernet.with_match_value(rows, "t", "m", k).orderBy("i").collect()] for k in (key, other))
+    assert first[0] == first[1] and len(set(first[:6])) == 5 and first[6:] == [None, None]
+    assert not set(first[:6]) & set(second[:6])
+    plan = fernet.with_match_value(rows, "t", "m", key)._jdf.queryExecution().toString()
+    assert key not in plan and fernet._split_key(key)[0].hex() not in plan

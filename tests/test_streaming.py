@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from plateflow.functions.events import decode_order_events
@@ -13,8 +14,10 @@ from plateflow.operators import metrics as m
 from plateflow.operators import order_events as oe
 from plateflow.operators.matching import nearest_drivers
 from plateflow.plans import delivery_time as dtm
+from plateflow.plans import streams
+from plateflow.plans.events import late_order_events, order_event_dedup_batch
 from plateflow.sources.tables import read_source
-from plateflow.streaming import dispatch, orders, state
+from plateflow.streaming import dispatch, orders, state, versions
 from plateflow.streaming.sinks import run
 
 
@@ -66,17 +69,56 @@ def test_ingest_restart_and_windows(spark, sf_mid, tmp_path):
     _same(spark.read.parquet(f"{out}/windows"), oe.order_window_metrics(decoded))
 
 
-def test_dedup_stream_across_batches(spark, sf_mid, tmp_path):
-    records = read_source(spark, sf_mid, "order_messages")
-    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
-    # arrival order across files: earlier broker times land first
-    ordered = records.withColumn("_b", F.ntile(4).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("timestamp", "partition", "offset")))
-    for i in range(1, 5):
-        _land(ordered.where(F.col("_b") == i).drop("_b"), landing, 1, start=i)
-    _finish(orders.start_event_dedup(_stream(spark, landing, records.schema), f"{out}/ev", f"{out}/ck"))
-    from plateflow.plans.events import order_event_dedup_batch
-    _same(orders.read_dedup_output(spark, f"{out}/ev"), order_event_dedup_batch(records))
+@pytest.fixture
+def table_jobs(spark, sf_mid):
+    """Jobs that keep a table: input tables, start, read, and the result over the whole input."""
+    records, food, deliveries = (read_source(spark, sf_mid, t) for t in ("order_messages", "food_orders", "deliveries"))
+    return {
+        "dedup": ([records], orders.start_event_dedup, lambda at: orders.read_dedup_output(spark, at, records.schema),
+                  order_event_dedup_batch(records)),
+        "latest": ([food], state.start_latest_order_state, lambda at: state.read_latest_state(spark, at, food.schema),
+                   oe.latest_state(food)),
+        "fraud": ([records], orders.start_fraud_screening, lambda at: orders.read_fraud_screening(spark, at),
+                  oe.screen_orders(oe.identified_events(decode_order_events(records)))),
+        "overdue": ([records, deliveries], lambda r, d, *rest: state.start_pickup_watch(decode_order_events(r), d, *rest),
+                    lambda at: state.read_overdue_orders(spark, at), streams.overdue_orders(spark, sf_mid)),
+        "sessions": ([records], orders.start_order_sessions, lambda at: spark.read.parquet(at),
+                     oe.order_sessions(decode_order_events(records))),
+    }
+
+
+@pytest.mark.parametrize("name", ["dedup", "latest", "fraud", "overdue", "sessions"])
+def test_tables_survive_a_stop_and_batches_in_any_order(spark, table_jobs, name, tmp_path, monkeypatch):
+    inputs, start, read, expected = table_jobs[name]
+    landings = [str(tmp_path / f"in{i}") for i in range(len(inputs))]
+    for rows, landing in zip(inputs, landings):
+        _land(rows, landing, 10)  # by hash, so every batch holds early and late rows
+        _land(rows.limit(200), landing, 1, start=10)  # landing again changes nothing
+    begin = lambda: start(*[_stream(spark, at, rows.schema) for rows, at in zip(inputs, landings)],
+                          str(tmp_path / "t"), str(tmp_path / "ck"))
+    if name != "sessions":
+        publish, calls = versions.publish, []
+
+        def stopping(*args):  # the batch's rows are written, its list is not
+            calls.append(1)
+            if len(calls) in (1, 6):
+                raise RuntimeError("stopped")
+            publish(*args)
+        monkeypatch.setattr(versions, "publish", stopping)
+        for _ in range(2):
+            with pytest.raises(Exception, match="stopped"):
+                begin().awaitTermination()
+    _finish(begin())
+    _same(read(str(tmp_path / "t")), expected)
+
+
+def test_applied_batch_changes_nothing_when_run_again(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 2), ("a", 3, 4), ("b", 1, 1)], "order_id string, landed_at int, x int")
+    for batch in (0, 0, 1):
+        versions.merge_batch(rows, batch, str(tmp_path), oe.latest_state)
+    assert len(versions.published_parts(spark, str(tmp_path))) == 2
+    assert sorted(map(tuple, versions.read_combined(spark, str(tmp_path), rows.schema, oe.latest_state).collect())) == \
+        [("a", 3, 4), ("b", 1, 1)]
 
 
 def test_metric_tables_after_restart(spark, sf_mid, tmp_path):
@@ -96,37 +138,14 @@ def test_metric_tables_after_restart(spark, sf_mid, tmp_path):
         _same(spark.read.parquet(f"{out}/t"), expected)
 
 
-def test_latest_state_replay_and_restart(spark, sf_mid, tmp_path):
-    food = read_source(spark, sf_mid, "food_orders")
-    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
-    _land(food, landing, 3)
-    _finish(state.start_latest_order_state(_stream(spark, landing, food.schema), f"{out}/t",
-                                           f"{out}/ck", buckets=8))
-    _land(food.limit(500), landing, 1, start=3)  # rows landing again change nothing
-    _finish(state.start_latest_order_state(_stream(spark, landing, food.schema), f"{out}/t",
-                                           f"{out}/ck", buckets=8))
-    state.merge_latest(food.limit(300), 99, f"{out}/t", 8)  # a replayed batch
-    got = state.read_latest_state(spark, f"{out}/t")
-    _same(got.select(*food.columns), oe.latest_state(food))
-    assert got.count() == food.select("order_id").distinct().count()
-
-
-def test_jobs_continue_after_a_stop_during_their_first_write(spark, sf_small, tmp_path):
+def test_late_monitor_continues_after_a_stop_during_its_first_write(spark, sf_small, tmp_path):
     """Such a stop leaves folders that hold nothing but the writer's temporary folder."""
-    records, food = (read_source(spark, sf_small, t) for t in ("order_messages", "food_orders"))
-    for name in ("ev/_temporary", "t/_temporary", "late/_seen/_temporary"):
-        os.makedirs(tmp_path / name)
+    records = read_source(spark, sf_small, "order_messages")
+    os.makedirs(tmp_path / "late/_seen/_temporary")
     _land(records, str(tmp_path / "records"), 1)
-    _land(food, str(tmp_path / "food"), 1)
-    stream = lambda rows, name: _stream(spark, str(tmp_path / name), rows.schema)
-    at = lambda name: str(tmp_path / name)
-    _finish(orders.start_event_dedup(stream(records, "records"), at("ev"), at("ck1")))
-    _finish(state.start_latest_order_state(stream(food, "food"), at("t"), at("ck2"), buckets=4))
-    _finish(orders.start_late_event_monitor(stream(records, "records"), at("late"), at("ck3")))
-    from plateflow.plans.events import late_order_events, order_event_dedup_batch
-    _same(orders.read_dedup_output(spark, at("ev")), order_event_dedup_batch(records))
-    _same(state.read_latest_state(spark, at("t")), oe.latest_state(food))
-    _same(orders.read_late_events(spark, at("late")), late_order_events(spark, sf_small))
+    _finish(orders.start_late_event_monitor(_stream(spark, str(tmp_path / "records"), records.schema),
+                                            str(tmp_path / "late"), str(tmp_path / "ck")))
+    _same(orders.read_late_events(spark, str(tmp_path / "late")), late_order_events(spark, sf_small))
 
 
 def test_watermark_drops_late_window(spark, tmp_path):
@@ -176,7 +195,6 @@ def test_dispatch_and_scoring_streams(spark, sf_mid, tmp_path):
 
 def test_late_event_monitor_across_batches(spark, sf_mid, tmp_path):
     from pyspark.sql import Window
-    from plateflow.plans.events import late_order_events
     records = read_source(spark, sf_mid, "order_messages")
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     ordered = records.withColumn("_b", F.ntile(5).over(
