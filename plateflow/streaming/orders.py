@@ -9,7 +9,7 @@ continue after the last committed batch, without losing or repeating input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
@@ -116,10 +116,13 @@ def read_dedup_output(spark: SparkSession, table_path: str, schema: StructType)
     return decode_order_events(kept, None, keep=("partition", "offset"))
 
 
-def _days_of(events: DataFrame, *moments) -> list[str]:
-    """The UTC days of ``moments``, as names of parts; a batch holds few days, and late events few more."""
-    days = events.select(F.explode(F.array(*[oe.event_day(m) for m in moments])).alias("day")).distinct()
-    return [str(r["day"]) for r in days.collect()]
+def _week(moment: Column) -> Column:
+    return F.floor(oe.event_day(moment) / 7)
+
+
+def _weeks_of(events: DataFrame, *moments: Column) -> list[int]:
+    """The weeks of ``moments``: a batch has events of few weeks, late ones included."""
+    return [r[0] for r in events.select(F.explode(F.array(*map(_week, moments)))).distinct().collect()]
 
 
 def _screen_batch(batch: DataFrame, batch_id: int, table_path: str, limit: int, seconds: int) -> None:
@@ -129,24 +132,22 @@ def _screen_batch(batch: DataFrame, batch_id: int, table_path: str, limit: int,
     new = written_table(oe.identified_events(batch), "screened-events")
     moment = F.col("timestamp")
     later = moment + F.make_dt_interval(secs=F.lit(float(seconds)))
-    changed = _days_of(new, moment, later)
+    changed, own = _weeks_of(new, moment, later), _weeks_of(new, moment)
     parts = published_parts(spark, table_path)
-    needed = {str(int(day) - back) for day in changed for back in (0, 1)}
-    days = [int(day) for day in changed]
-    known = (read_parts(spark, table_path, oe.screened_schema(spark), [parts[day] for day in needed if day in parts])
-             .select(new.columns).where(oe.event_day(moment).isin(days) | oe.event_day(later).isin(days)))
-    rows = oe.screen_orders(known.unionByName(new), limit, seconds).where(oe.event_day(moment).isin(days))
-    own = set(_days_of(new, moment))
-    replace_parts(rows, batch_id, table_path, oe.event_day(moment), [day for day in changed if day in parts or day in own])
+    needed = {str(week - back) for week in changed for back in (0, 1)}
+    known = (read_parts(spark, table_path, oe.screened_schema(spark), [parts[week] for week in needed if week in parts])
+             .select(new.columns).where(_week(moment).isin(changed) | _week(later).isin(changed)))
+    rows = oe.screen_orders(known.unionByName(new), limit, seconds).where(_week(moment).isin(changed))
+    replace_parts(rows, batch_id, table_path, _week(moment), [str(w) for w in changed if str(w) in parts or w in own])
 
 
 def start_fraud_screening(records: DataFrame, table_path: str, checkpoint: str, topic: str = "order_events",
                           limit: int = 3, seconds: int = 3600, trigger: dict | None = None) -> StreamingQuery:
     """Keep a screening table of all order events: how many orders its customer placed in the hour up to each.
 
-    The table has one part per day of event time. A batch works out the days that its events can change
-    anew, from those days' rows and the hour before, so a late event corrects the rows after it however
-    late it is, and days without news stay as they are.
+    The table has one part per week of event time. A batch works out the weeks that its events can change
+    anew, from those weeks' rows and the hour before, so a late event corrects the rows after it however
+    late it is, and weeks without news stay as they are.
     """
     events = decode_order_events(records, topic)
 

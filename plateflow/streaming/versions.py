@@ -12,7 +12,6 @@ import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plateflow.sources.paths import is_committed, list_subfolders
@@ -80,8 +79,11 @@ def read_combined(spark: SparkSession, path: str, schema: StructType,
 
 
 def replace_parts(rows: DataFrame, batch_id: int, path: str, part: Column, written: list[str]) -> None:
-    """Put ``rows`` in place of the parts they belong to; ``written`` names the parts that ``part`` gives."""
+    """Put ``rows`` in place of the parts they belong to; ``written`` names the parts that ``part`` gives.
+
+    Adaptive execution evens out the tasks: small parts are one file, large ones several.
+    """
     spark, folder = rows.sparkSession, f"data/{batch_id}"
-    (rows.withColumn("_part", part).repartition("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(8)))
+    (rows.withColumn("_part", part).hint("rebalance", "_part")
      .write.mode("overwrite").partitionBy("_part").parquet(f"{path.rstrip('/')}/{folder}"))
     publish(spark, path, batch_id, published_parts(spark, path) | {p: f"{folder}/_part={p}" for p in written})
