@@ -34,32 +34,27 @@ def fill_sequences(tokens: np.ndarray, losses: np.ndarray, limits: tuple[int, in
     ``limits`` the most tokens, segments and loss-bearing tokens of a sequence. No piece may
     have more tokens than a sequence. Pieces are only cut where none fits as a whole.
     """
-    limit = np.array(limits, float)
-    sizes = np.stack([tokens, np.ones_like(tokens), losses], 1) / limit
-    starts, open_ = np.zeros(len(tokens), np.int64), np.ones(len(tokens), bool)
-    sequences = []
-    while open_.any():
-        live = np.flatnonzero(open_)
-        room, used, current = np.ones(3), 0, []
-        while True:
-            fits = (sizes[live] <= room + 1e-9).all(1) & open_[live]
-            if not fits.any():
+    size, loss, starts = tokens.astype(np.int64), losses.astype(np.int64), np.zeros(len(tokens), np.int64)
+    taken, left, sequences = limits[0] + 1, len(size), []  # a size that never fits
+    while left:
+        room, segments, room_loss, current = limits[0], limits[1], limits[2], []
+        while segments:
+            towards = size * (room / limits[0] ** 2) + loss * (room_loss / limits[2] ** 2)
+            i = np.where((size <= room) & (loss <= room_loss), towards, -1.0).argmax()
+            if size[i] > room or loss[i] > room_loss:
                 break
-            i = live[np.argmax(np.where(fits, sizes[live] @ room, -1.0))]
-            length = round(sizes[i, 0] * limit[0])
-            current.append((int(i), int(starts[i]), length))
-            open_[i], room, used = False, room - sizes[i], used + length
-        left = limits[0] - used
-        live = live[open_[live]]
-        if left and len(live) and room[1] * limit[1] >= 0.5:
-            head = np.maximum(0, left - np.round((sizes[live, 0] - sizes[live, 2]) * limit[0]))  # its loss
-            able = live[(head <= np.round(room[2] * limit[2])) & (np.round(sizes[live, 0] * limit[0]) > left)]
+            current.append((int(i), int(starts[i]), int(size[i])))
+            room, segments, room_loss, left = room - int(size[i]), segments - 1, room_loss - int(loss[i]), left - 1
+            size[i] = taken
+        if room and segments and left:
+            head_loss = np.maximum(0, room - (size - loss))
+            able = np.flatnonzero((size > room) & (size < taken) & (head_loss <= room_loss))
             if len(able):
-                i = able[np.argmax(sizes[able, 0])]
-                current.append((int(i), int(starts[i]), left))
-                starts[i] += left
-                length = round(sizes[i, 0] * limit[0]) - left
-                sizes[i] = [length / limit[0], 1 / limit[1], min(length, round(sizes[i, 2] * limit[2])) / limit[2]]
+                i = able[size[able].argmax()]
+                current.append((int(i), int(starts[i]), room))
+                starts[i] += room
+                size[i] -= room
+                loss[i] = min(loss[i], size[i])
         if not current:
             raise ValueError("a piece is larger than a sequence may be")
         sequences.append(current)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers between batches, at about 200 bytes each. It changes no result.
-REMEMBERED_PIECES = 200_000
-#: Two white-space characters in a row, or white space other than space at a cut.
-_RUN = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]{2}"
+REMEMBERED_PIECES = 300_000
+#: Longer pieces are encoded each time they come, so that what is remembered stays small.
+LONGEST_REMEMBERED = 64
+#: Marks cuts while a batch is split; texts that hold it are not cut, nor those with two white-space characters in a row.
+_CUT = "\x00"
+_MARK = r"([A-Za-z])([.,;:!?])"
+_UNCUT = r"\x00|[\s\p{Z}\x{1c}-\x{1f}\x{85}]{2}"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -26,69 +30,54 @@ def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
-_PUNCTUATION = re.compile(r"[!-/:-@\[-`{-~]")
-
-
-def _cut(piece: str) -> list[str]:
-    """Cut after line ends, and between a word and the ASCII punctuation that follows it."""
-    out = []
-    for line in piece.split("\n"):
-        mark = _PUNCTUATION.search(line)
-        head = line[:mark.start()] if mark else ""
-        out += [head, line[mark.start():]] if head.lstrip(" ").isalpha() else [line]
-        out.append("\n")
-    return out[:-1]
-
 
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does, but faster.
 
-    Such tokenizers never merge across a single space between two other characters, nor from a
-    word into punctuation, so texts are cut there and each distinct piece is encoded once per
-    batch. Texts with runs of white space are encoded whole. The strings of special tokens count as ordinary text.
+    Such tokenizers never merge across a single space or line end between two other characters, so
+    texts are cut before these and each distinct piece is encoded once. Texts with runs of white space or the
+    string of a special token are encoded whole.
     """
 
     def __init__(self, content: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses all cores
         self.tokenizer = Tokenizer.from_buffer(content)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[list[str]]) -> list[bytes]:
-        new = list({part for parts in pieces for part in parts if part not in self.known})
-        fresh = {}
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        coded = list(map(self.known.get, pieces))
+        new = [i for i, found in enumerate(coded) if found is None]
         for part in itertools.batched(new, 4096):  # the library's results take far more room than their ids
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            fresh.update((p, np.array(e.ids, np.uint32).tobytes()) for p, e in zip(part, found))
+            found = self.tokenizer.encode_batch_fast([pieces[i] for i in part], add_special_tokens=False)
+            for i, e in zip(part, found):
+                coded[i] = array("I", e.ids).tobytes()
         room = REMEMBERED_PIECES - len(self.known)
-        coded = self.known | fresh if room < len(fresh) else self.known
-        if room > 0:
-            self.known.update(itertools.islice(fresh.items(), room))
-        return [b"".join([coded[part] for part in parts]) for parts in pieces]
+        self.known.update((pieces[i], coded[i]) for i in new[:max(room, 0)] if len(pieces[i]) <= LONGEST_REMEMBERED)
+        return coded
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(bounds, ids)``: text i has the ids ``ids[bounds[i]:bounds[i+1]]``."""
-        whole = pc.match_substring_regex(texts, _RUN).to_numpy(False)
-        lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
+        whole = pc.match_substring_regex(texts, _UNCUT)
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        marked = pc.replace_substring_regex(texts, _MARK, r"\1" + _CUT + r"\2")
+        marked = pc.replace_substring(pc.replace_substring(marked, " ", _CUT + " "), "\n", _CUT + "\n")
+        lists = pc.split_pattern(pc.if_else(whole, "", marked), _CUT)
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(False))])
         encoded = lists.flatten().dictionary_encode()
-        codes, vocabulary = encoded.indices.to_numpy(False).copy(), encoded.dictionary.to_pylist()
-        ends = np.cumsum(pc.list_value_length(lists).to_numpy(False))
-        firsts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        opening, back = np.unique(codes[firsts], return_inverse=True)  # these have no space before
-        pieces = [_cut(" " + p) for p in vocabulary] + [_cut(vocabulary[c]) for c in opening]
-        codes[firsts] = len(vocabulary) + back
-        for i in np.flatnonzero(whole):
-            codes[firsts[i]] = len(pieces)
-            pieces.append([texts[i].as_py()])
+        codes, pieces = encoded.indices.to_numpy(False).copy(), encoded.dictionary.to_pylist()
+        for i in np.flatnonzero(whole.to_numpy(False)):
+            codes[ends[i]] = len(pieces)
+            pieces.append(texts[i].as_py())
         coded = self._encode(pieces)
-        sizes = np.array([len(c) // 4 for c in coded], np.int64)
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
         starts = np.cumsum(sizes) - sizes
         flat = np.frombuffer(b"".join(coded), np.uint32)
         lengths = sizes[codes]
         reach = np.concatenate([[0], np.cumsum(lengths)])
-        shift = np.repeat(starts[codes] - reach[:-1], lengths)
-        ids = flat[shift + np.arange(len(shift))]
-        return reach[np.concatenate([[0], ends])], ids
+        ids = flat[np.repeat(starts[codes] - reach[:-1], lengths) + np.arange(reach[-1])]
+        return reach[ends], ids
 
 
 @functools.lru_cache(maxsize=2)

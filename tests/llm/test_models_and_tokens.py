@@ -3,22 +3,39 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from plateflow.llm import decontamination, packing, quality, suffix_tree, token_store, toxicity
-from plateflow.llm.tokens import read_tokenizer, text_encoder
+from plateflow.llm.tokens import TextEncoder, read_tokenizer
 from plateflow.session import new_run_dir
 
 
 def _ids(name, texts, end):
-    tokenizer = text_encoder(read_tokenizer(name)).tokenizer
+    tokenizer = Tokenizer.from_buffer(read_tokenizer(name))
     return {i: np.array(tokenizer.encode(t or "", add_special_tokens=False).ids + [end], "<u4") for i, t in texts.items()}
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_equals_the_plain_tokenizer(name):
+    content = read_tokenizer(name)
+    rng, plain, encoder = random.Random(7), Tokenizer.from_buffer(content), TextEncoder(content)
+    marks = ["\u0130", "a\u0301", "e", "\u0301", ",", ".", "!?", "_", "<", "\u0338", "'s", "'", "ll", " ", " ", " ", "\n", "\n\n",
+             "\t", "\u00a0", "\u2028", "\x00", "\x1f", "1", "23", "\u4e2d", "\U0001f600", "\ufb01", "Word", "word",
+             "<|endoftext|>", "<|startoftext|>", "<|endof", "text|>"]
+    texts = ["".join(rng.choice(marks) for _ in range(rng.randint(0, 12))) for _ in range(6000)] + ["", " x\n", "y" * 99]
+    for part in (texts[:3000], texts[3000:]):  # the second batch meets remembered pieces
+        bounds, ids = encoder.encode(pa.array(part))
+        for text, start, end in zip(part, bounds, bounds[1:]):
+            assert ids[start:end].tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_store_returns_every_document(spark, documents, texts, nothing):
     path = new_run_dir(spark, "test-store")
     token_store.write_token_store(documents, path, read_tokenizer("byte_bpe_50k.json"), end_id=2)
@@ -57,6 +74,24 @@ def test_packing_holds_every_id_once(documents, texts, nothing, max_tokens):
     assert packing.pack_documents(nothing, tokenizer, end_id=1).count() == 0
 
 
+def test_sequences_keep_all_three_limits():
+    rng = np.random.default_rng(3)
+    for limits in [(512, 16, 200), (512, 4, 512), (64, 64, 10)]:
+        tokens = rng.integers(1, min(limits[0], limits[2]) + 1, 700)
+        losses = rng.integers(0, tokens + 1)
+        sequences, reached = packing.fill_sequences(tokens, losses, limits), np.zeros(700, np.int64)
+        for sequence in sequences:
+            silent = tokens - losses
+            loss = sum(max(0, start + n - silent[i]) - max(0, start - silent[i]) for i, start, n in sequence)
+            assert sum(n for _, _, n in sequence) <= limits[0] and len(sequence) <= limits[1] and loss <= limits[2]
+            for i, start, n in sequence:
+                assert reached[i] == start
+                reached[i] += n
+        assert (reached == tokens).all()
+    full = packing.fill_sequences(np.full(4000, 100), np.full(4000, 100), (2048, 128, 2048))
+    assert len(full) == -(-4000 * 100 // 2048)
+
+
 def test_suffix_tree_baseline_and_gain(spark, documents, texts, nothing):
     rows = {r.doc_id: r for r in suffix_tree.score_texts(documents).collect()}
     words = {i: (t or "").lower().split() + [None] for i, t in texts.items()}
@@ -134,10 +169,10 @@ def test_models_separate_held_out_documents(spark, sf_mid):
 
 def test_models_take_odd_rows_and_no_labels(spark, documents, texts, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    scores, accepted = quality.classify_quality(documents, labels)
+    scores, accepted = (f(documents, labels) for f in (quality.classify_quality, quality.accepted_documents))
     assert scores.count() == len(texts) and accepted.columns == documents.columns
     assert toxicity.score_toxicity(documents, labels).where("score between 0 and 1").count() == len(texts)
-    assert quality.classify_quality(nothing, labels)[0].count() == toxicity.score_toxicity(nothing, labels).count() == 0
+    assert quality.classify_quality(nothing, labels).count() == toxicity.score_toxicity(nothing, labels).count() == 0
 
 
 def test_benchmark_passages_are_found_and_others_are_not(spark, documents, texts, nothing):
