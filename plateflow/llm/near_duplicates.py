@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm.components import components
@@ -25,6 +25,8 @@ from plateflow.sources.tables import read_source
 SYMBOLS = 64
 #: 64 symbols at similarity 0.8: 12.8 errors on average, with a standard deviation of 3.2.
 MAX_ERRORS = 27
+#: Enough to tell texts of up to some 2,000 shingles apart without their sets.
+PARITY_BITS = 2048
 
 _SEEDS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
@@ -67,15 +69,28 @@ def _describe(size: int):
     return run
 
 
+def parity_bits(shingle_set: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` hash values, whether an odd number of shingles has it, as 64-bit words.
+
+    A shingle that only one of two sets has changes one bit, so two sets differ in at least as many
+    shingles as their parities differ in bits.
+    """
+    at = (mix(shingle_set.view(np.uint64)) % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=PARITY_BITS) & 1).view(np.int64)
+
+
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, max_bytes=2 << 20):
             sets = [s.view(np.int64) for s in shingles(column(batch, "text"), size)]
             bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            parity = np.concatenate([parity_bits(s) for s in sets])
+            ends = np.arange(len(sets) + 1, dtype=np.int32) * (PARITY_BITS // 64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets)))],
-                ["node", "shingles"])
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(sets))),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(parity))],
+                ["node", "shingles", "parity"])
     return run
 
 
@@ -108,8 +123,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Texts with equal sets are taken as one class before any comparison. In each index bucket,
     members are first compared with one leader; only members whose components still differ are
-    then compared with each other, and only where the shingles that they have in common with any
-    document could suffice. So a large group of copies costs a few links per member, and no link
+    then compared with each other, first by bounds on what they can share: the shingles that they have in
+    common with any document, and the parities of their sets. Full sets are met only where both
+    bounds allow a link. So a large group of copies costs a few set comparisons per member, and no link
     between components is lost.
 
     Null, empty and blank texts have no shingles and stay alone; a row without doc_id is linked
@@ -128,7 +144,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     buckets = saved(keys.join(shared, "key"), "buckets")
     members = buckets.select(F.col("node").alias("doc_id")).distinct()
     sets = saved(texts.join(members, "doc_id", "left_semi")
-                 .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>"), "sets")
+                 .mapInArrow(_shingle_sets(shingle_words), "node long, shingles array<long>, parity array<long>"), "sets")
 
     # shingles that no other candidate has bound what a document can share with any of them
     alone = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
@@ -137,14 +153,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     buckets = saved(buckets.join(alone, "node", "left")
                     .select("key", "node", "n_shingles", F.coalesce("own", F.lit(0)).alias("own")), "members")
 
-    def other(rows: DataFrame) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "own")])
+    def other(rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "own", *more)])
+
+    def linked(met: DataFrame, near: Column = F.lit(True)) -> DataFrame:
+        """Confirmed links among candidate pairs of different components that could reach the similarity.
 
-    def linked(met: DataFrame) -> DataFrame:
-        """Confirmed links among candidate pairs of different components that could reach the similarity."""
+        ``near`` is a further condition, which costs more and is tested last.
+        """
         most = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
         possible = 100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most)
-        pairs = met.where(F.col("component") != F.col("other_component")).where(possible)
+        pairs = met.where(F.col("component") != F.col("other_component")).where(possible).where(near)
         return _confirmed(pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
                           .distinct(), sets, percent)
 
@@ -157,8 +176,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     each = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     several = (each.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select("key"))
-    rest = saved(each.join(several, "key"), "open")
-    links = saved(links.union(linked(rest.join(other(rest), "key").where("node < other_node"))), "links")
+    rest = saved(each.join(several, "key").join(sets.select("node", "parity"), "node"), "open")
+    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    near = (100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles"))
+    links = saved(links.union(linked(rest.join(other(rest, "parity"), "key").where("node < other_node"), near)), "links")
     labels = saved(components(links), "labels")
     result = (signed.join(classes.select(*same, "node"), same, "left")
               .join(labels, "node", "left"))

@@ -116,35 +116,41 @@ def _group_posteriors(evidence: DataFrame) -> DataFrame:
             .select("site", "section", F.ln(F.col("mean") / (1 - F.col("mean"))).alias("prior_odds")), overall)
 
 
-def classify_quality(documents: DataFrame, labels: DataFrame, site: str = "source",
-                     section: str = "lang") -> tuple[DataFrame, DataFrame]:
-    """Score every row of ``documents(doc_id, text, site, section, ...)``.
+def _judge(documents: DataFrame, labels: DataFrame, site: str, section: str, kept: Column) -> DataFrame:
+    """``kept`` of every document with ``site, section, probability`` by its text, and ``total`` log-odds.
 
-    Returns ``(scores, accepted)``. ``scores`` has ``doc_id, site, section, text_score, score,
-    accepted`` for every row; ``accepted`` holds the rows of ``documents``, all columns as they
-    were, whose score is 0.5 or more. Null sites and sections form groups of their own together
-    with empty ones; null texts count as empty. An empty table gives empty results.
+    Texts are scored once; the scores are saved together with ``kept``.
     """
     weights = fit_text_quality(documents, labels)
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     odds = text_quality(F.col("text"), weights)
-    evidence = saved(documents.select("doc_id", name(site).alias("site"), name(section).alias("section"),
-                                      odds.alias("odds"))
+    evidence = saved(documents.select(kept, name(site).alias("site"), name(section).alias("section"), odds.alias("odds"))
                      .withColumn("probability", 1 / (1 + F.exp(-F.col("odds")))), "quality-evidence")
     posteriors, overall = _group_posteriors(evidence)
     posteriors = saved(posteriors, "site-posteriors")  # with its size known, Spark can broadcast it if small
     centre = float(np.log(overall / (1 - overall)))
-    total = F.col("odds") - centre + F.col("prior_odds")
-    scores = (evidence.join(posteriors, ["site", "section"])
-              .select("doc_id", "site", "section", F.col("probability").alias("text_score"),
-                      (1 / (1 + F.exp(-total))).alias("score"), (total >= 0).alias("accepted")))
-    row = documents.select(F.struct("*").alias("row"), name(site).alias("site"), name(section).alias("section"))
-    accepted = (row.withColumn("odds", text_quality(F.col("row.text"), weights))
-                .join(posteriors, ["site", "section"]).where(total >= 0).select("row.*"))
-    return scores, accepted
+    return (evidence.join(posteriors, ["site", "section"])
+            .withColumn("total", F.col("odds") - centre + F.col("prior_odds")))
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
+    """Score every row of ``documents(doc_id, text, site, section, ...)``.
+
+    Returns ``doc_id, site, section, text_score, score, accepted`` for every row, accepted from a score of 0.5
+    on. Null sites and sections form groups of their own together with empty ones; null texts count as
+    empty; repeated rows are scored each. An empty table gives an empty result.
+    """
+    return (_judge(documents, labels, site, section, F.col("doc_id"))
+            .select("doc_id", "site", "section", F.col("probability").alias("text_score"),
+                    (1 / (1 + F.exp(-F.col("total")))).alias("score"), (F.col("total") >= 0).alias("accepted")))
+
+
+def accepted_documents(documents: DataFrame, labels: DataFrame, site: str = "source", section: str = "lang") -> DataFrame:
+    """The rows of ``documents`` that :func:`classify_quality` accepts, with all their columns as they were."""
+    return _judge(documents, labels, site, section, F.struct("*").alias("row")).where("total >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score and verdict of every document, from its text, its source and its language."""
     return classify_quality(read_source(spark, source_dir, "documents"),
-                            read_source(spark, source_dir, "labels"))[0]
+                            read_source(spark, source_dir, "labels"))

@@ -12,8 +12,12 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: later steps read finished files, so a lost executor costs a task
     and not the whole history, and two uses of the result see the same rows.
+
+    What was shuffled for the table is of no more use then. Spark deletes such files when the driver's
+    garbage collector finds them unused, so it is asked to look; a job of many steps would fill the disks.
     """
     spark = frame.sparkSession
     path = new_run_dir(spark, name)
     frame.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(frame.schema).parquet(path)

@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
-           max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+           max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``max_bytes`` of text, one row at least.
 
     Memory that Arrow keeps for later use goes back to the system after each part, as Python
@@ -60,9 +60,7 @@ def split_words(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
 
 def hash_words(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    if not len(vocabulary):
-        return np.zeros(0, np.uint64)
-    return pd.util.hash_array(vocabulary.to_numpy(False), categorize=False)
+    return np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from plateflow.llm import licenses, near_duplicates, top_k, url_filter
@@ -49,6 +51,42 @@ def test_index_keys_find_every_pair_within_the_distance(spark):
     assert all(set(r.a) & set(r.b) for r in rows.collect())
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng = np.random.default_rng(6)
+    for size in (0, 3, 100, 5000):
+        a = rng.integers(0, 1 << 62, size)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 1 << 62, size // 4)])
+        bits = [np.unpackbits(near_duplicates.parity_bits(s).view(np.uint8)) for s in (a, b)]
+        assert (bits[0] != bits[1]).sum() <= len(np.setxor1d(a, b))
+
+
+def test_group_of_loosely_similar_texts(spark, monkeypatch):
+    """Copies with changes of their own: few are similar to each other, and hardly any other pair meets in full."""
+    rng = random.Random(2)
+    met, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: met.append(pairs.count()) or confirmed(pairs, *rest))
+    source = [f"w{i}" for i in range(150)]
+    for size in (60, 240):
+        texts = {}
+        for i in range(size):
+            words = list(source)
+            for at in rng.sample(range(150), 5):
+                words[at] = rng.choice(["x", "y"])
+            texts[i] = " ".join(words)
+        rows = near_duplicates.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 4).collect()
+        sets = {i: {tuple(t.split()[k:k + 4]) for k in range(147)} for i, t in texts.items()}
+        low = dict(zip(texts, texts))
+        for _ in range(9):
+            for a in texts:
+                for b in range(a):
+                    if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+                        low[a] = low[b] = min(low[a], low[b])
+        assert {r.doc_id: r.component_id for r in rows} == low
+        to_leaders, among_members = met[-2:]
+        # one leader per key at most, and next to no comparisons that grow with the square of the group
+        assert to_leaders <= near_duplicates.SYMBOLS * size and among_members <= size
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
