@@ -1,7 +1,7 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
 Each rule compares one ratio of a text's form with a cutoff. For every language and rule, all cutoffs
-of a fixed grid are tested on labelled documents: a cutoff may be used only if an exact binomial
+of a fixed grid are tested on all labelled documents: a cutoff may be used only if an exact binomial
 test shows that it rejects at most its share of good documents, at a level corrected for the number
 of tests. Of the cutoffs that pass, the one that gains most is taken: bad documents found less good ones lost.
 """
@@ -9,7 +9,7 @@ of tests. Of the cutoffs that pass, the one that gains most is taken: bad docume
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import exp, lgamma, log, log1p
+from math import log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.llm.labelled import sample_rows
 from plateflow.llm.scratch import saved
 from plateflow.llm.words import chunks, column, split_words
 from plateflow.sources.tables import read_source
@@ -26,8 +25,6 @@ from plateflow.sources.tables import read_source
 FALSE_REJECTION = 0.05
 #: ...with at least this confidence, for all strata at once.
 CONFIDENCE = 0.95
-#: Bound of the labelled sample that cutoffs are tested on; the rules apply to every row.
-MAX_LABELLED = 50_000
 #: Documents with fewer words, or with more repeated words in 100, fail in any case.
 MIN_WORDS, MAX_REPEATED = 50, 50
 
@@ -104,10 +101,9 @@ def _count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def binomial_tail(rejected: int, good: int, share: float) -> float:
     """Chance of ``rejected`` or fewer out of ``good`` when each is rejected with chance ``share``."""
-    each = [lgamma(good + 1) - lgamma(k + 1) - lgamma(good - k + 1) + k * log(share) + (good - k) * log1p(-share)
-            for k in range(rejected + 1)]
-    top = max(each)
-    return min(1.0, exp(top) * sum(exp(e - top) for e in each))
+    k = np.arange(1, rejected + 1)
+    steps = np.log((good - k + 1) / k) + log(share) - log1p(-share)  # from the chance of k - 1 to that of k
+    return min(1.0, float(np.exp(good * log1p(-share) + np.cumsum(np.append(0.0, steps))).sum()))
 
 
 def cutoffs_of(rule: str) -> list[float]:
@@ -164,9 +160,8 @@ def apply_quality_rules(documents: DataFrame, labels: DataFrame, stratum: str =
                    .mapInArrow(_count_rows, f"doc_id {kind}, stratum string, " + ", ".join(f"{c} long" for c in COUNTS)),
                    "text-form")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    sample = sample_rows(labels.select("doc_id", "quality").where("quality in (0, 1)"), MAX_LABELLED)
-    # the sample is bounded, and so are the cutoffs that it can prove
-    cutoffs = choose_cutoffs(counts.where(~base_failed).join(F.broadcast(sample), "doc_id"))
+    known = labels.select("doc_id", "quality").where("quality in (0, 1)")
+    cutoffs = choose_cutoffs(counts.where(~base_failed).join(known, "doc_id"))
     limits = (documents.sparkSession.createDataFrame(cutoffs, "stratum string, rule string, cutoff double")
               .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
     broken = [F.when(_breaks(rule, F.col("cutoffs")[rule]), rule) for rule in RULES]

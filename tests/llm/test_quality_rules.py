@@ -68,3 +68,12 @@ def test_cutoffs_reject_bad_documents_and_few_good_ones(spark):
         good, bad = ([r.kept for r in unseen if truth[r.doc_id] == q] for q in (1, 0))
         assert good.count(False) <= FALSE_REJECTION * len(good)
         assert all(bad) if stratum == "" else not any(bad)  # too few labels for a proof keep everything
+
+
+def test_every_label_counts_towards_a_proof(spark):
+    # made-up texts of one rare language; most labels belong to documents that are not in the table
+    rows = spark.range(4000).selectExpr("id as doc_id", "'fo' as lang", "array_join(transform(sequence(1, 60), "
+                                        "i -> concat('w', i, if(id % 10 = 0, '$$$', ''))), ' ') as text")
+    labels = spark.range(400_000).selectExpr("id as doc_id", "int(id % 10 > 0) as quality")
+    judged = apply_quality_rules(rows, labels)
+    assert judged.where("kept").count() == 3600 and judged.where("kept and doc_id % 10 = 0").isEmpty()
