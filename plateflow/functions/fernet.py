@@ -3,9 +3,10 @@ HMAC-SHA256) built from Spark's native expressions.
 
 Encryption and verification run as JVM expressions inside whole-stage code generation:
 ``aes_encrypt``/``aes_decrypt`` in CBC mode, and HMAC as two nested ``sha2`` calls over
-the padded key (RFC 2104). The only Python step is a small pandas UDF that hands each row
-its key blocks and, when encrypting, a fresh random IV from ``os.urandom``. Keeping the
-key inside that UDF keeps it out of query plans and logs: plans show only the UDF's name.
+the padded key (RFC 2104). The only Python steps are small pandas UDFs: one hands over the
+key blocks, once per query, and one gives each row to encrypt fresh random IVs from
+``os.urandom``. Keeping the key inside a UDF keeps it out of query plans and logs: plans
+show only the UDF's name.
 
 Tokens are URL-safe base64 with padding and no line breaks, readable by any Fernet
 implementation; tokens from any Fernet implementation decrypt here.
@@ -47,19 +48,21 @@ def _hmac_pads(signing_key: bytes) -> bytes:
     return bytes(b ^ 0x36 for b in padded) + bytes(b ^ 0x5C for b in padded)
 
 
-def _key_blocks_udf(key: str | bytes, with_iv: bool, iv_source=os.urandom):
-    """A nondeterministic pandas UDF giving each row ``[iv(16)] ipad(64) opad(64) aes_key(16)``."""
+def _key_blocks(df: DataFrame, key: str | bytes) -> Column:
+    """``ipad(64) opad(64) aes_key(16)`` as a subquery of one row, so Python runs once and not along the rows of ``df``."""
     signing, encryption = _split_key(key)
     blocks = _hmac_pads(signing) + encryption
+    material = F.pandas_udf(lambda one: pd.Series([blocks] * len(one), dtype=object), BinaryType())
+    return df.sparkSession.range(0, 1, 1, 1).select(material("id")).scalar()
 
-    def material(anchor: pd.Series) -> pd.Series:
-        n = len(anchor)
-        if not with_iv:
-            return pd.Series([blocks] * n, dtype=object)
-        ivs = iv_source(16 * n)
-        return pd.Series([ivs[16 * i:16 * i + 16] + blocks for i in range(n)], dtype=object)
 
-    return F.pandas_udf(material, BinaryType()).asNondeterministic()
+def _ivs_udf(size: int, iv_source=os.urandom):
+    """A nondeterministic pandas UDF giving each row ``size`` random bytes."""
+    def ivs(anchor: pd.Series) -> pd.Series:
+        drawn = iv_source(size * len(anchor))
+        return pd.Series([drawn[size * i:size * (i + 1)] for i in range(len(anchor))], dtype=object)
+
+    return F.pandas_udf(ivs, BinaryType()).asNondeterministic()
 
 
 def _hmac_sha256(ipad: Column, opad: Column, message: Column) -> Column:
@@ -79,26 +82,7 @@ def encrypt_column(df: DataFrame, column: str, key: str | bytes,
     (seconds since the epoch) defaults to the current time; ``iv_source`` exists for
     known-answer tests.
     """
-    if not isinstance(df.schema[column].dataType, StringType):
-        raise TypeError(f"column {column!r} is {df.schema[column].dataType.simpleString()}, "
-                        "only string columns can be encrypted")
-    stamp = int(time.time()) if now is None else int(now)
-    # the UDF needs only the row count, so it gets a constant instead of the plaintext
-    material = _key_blocks_udf(key, True, iv_source)(F.lit(True))
-    tmp = f"__fernet_{column}"
-    with_material = df.withColumn(tmp, material)
-    m = F.col(tmp)
-    iv, ipad, opad, aes_key = (F.substring(m, 1, 16), F.substring(m, 17, 64),
-                               F.substring(m, 81, 64), F.substring(m, 145, 16))
-    sealed = F.aes_encrypt(F.encode(F.col(column), "UTF-8"), aes_key, F.lit("CBC"),
-                           F.lit("PKCS"), iv)  # IV followed by the ciphertext
-    # the body is its own projection so that the cipher runs once per value
-    with_body = with_material.withColumn(f"{tmp}_body",
-                                         F.concat(F.lit(_VERSION), _time_bytes(stamp), sealed))
-    body = F.col(f"{tmp}_body")
-    token = F.concat(body, _hmac_sha256(ipad, opad, body))
-    text = F.translate(F.base64(token), "+/\r\n", "-_")
-    return with_body.withColumn(column, text).drop(tmp, f"{tmp}_body")
+    return encrypt_columns(df, [column], key, now, iv_source)
 
 
 INVALID_TOKEN_MESSAGE = "invalid Fernet token"
@@ -111,9 +95,8 @@ def decrypt_column(df: DataFrame, column: str, key: str | bytes) -> DataFrame:
     that fails (wrong key, altered byte, truncation, not base64) fails the whole job with
     the same error message. Token age is not checked.
     """
-    material = _key_blocks_udf(key, False)(F.lit(True))
     tmp = f"__fernet_{column}"
-    with_material = df.withColumn(tmp, material)
+    with_material = df.withColumn(tmp, _key_blocks(df, key))
     m = F.col(tmp)
     ipad, opad, aes_key = F.substring(m, 1, 64), F.substring(m, 65, 64), F.substring(m, 129, 16)
     decoded = F.try_to_binary(F.translate(F.col(column), "-_", "+/"), F.lit("base64"))
@@ -134,15 +117,32 @@ def decrypt_column(df: DataFrame, column: str, key: str | bytes) -> DataFrame:
 
 
 def encrypt_columns(df: DataFrame, columns: list[str], key: str | bytes,
-                    now: int | None = None) -> DataFrame:
-    """Encrypt several string columns; all are checked to be strings before any work."""
-    bad = [c for c in columns if not isinstance(df.schema[c].dataType, StringType)]
+                    now: int | None = None, iv_source=os.urandom) -> DataFrame:
+    """:func:`encrypt_column` for several columns; all are checked to be strings before any work.
+
+    One Python call draws the IVs of all columns, so a task needs one Python worker however many there are.
+    """
+    bad = [f"{c!r} is {df.schema[c].dataType.simpleString()}" for c in columns
+           if not isinstance(df.schema[c].dataType, StringType)]
     if bad:
-        raise TypeError(f"only string columns can be encrypted, not {bad}")
+        raise TypeError(f"only string columns can be encrypted, but column {', '.join(bad)}")
     stamp = int(time.time()) if now is None else int(now)
-    for c in columns:
-        df = encrypt_column(df, c, key, stamp)
-    return df
+    keys, ivs = "__fernet_keys", "__fernet_ivs"
+    ipad, opad, aes_key = F.substring(keys, 1, 64), F.substring(keys, 65, 64), F.substring(keys, 129, 16)
+    # the UDF needs only the row count, so it gets a constant instead of the plaintext
+    with_material = df.withColumns({keys: _key_blocks(df, key), ivs: _ivs_udf(16 * len(columns), iv_source)(F.lit(True))})
+
+    def sealed(i: int, column: str) -> Column:  # IV followed by the ciphertext
+        return F.aes_encrypt(F.encode(F.col(column), "UTF-8"), aes_key, F.lit("CBC"), F.lit("PKCS"),
+                             F.substring(ivs, 16 * i + 1, 16))
+
+    def token(body: Column) -> Column:
+        return F.translate(F.base64(F.concat(body, _hmac_sha256(ipad, opad, body))), "+/\r\n", "-_")
+
+    # the bodies are their own projection so that the cipher runs once per value
+    bodies = {f"__fernet_{i}": F.concat(F.lit(_VERSION), _time_bytes(stamp), sealed(i, c)) for i, c in enumerate(columns)}
+    return (with_material.withColumns(bodies)
+            .withColumns({c: token(F.col(f"__fernet_{i}")) for i, c in enumerate(columns)}).drop(keys, ivs, *bodies))
 
 
 def decrypt_columns(df: DataFrame, columns: list[str], key: str | bytes) -> DataFrame:
@@ -158,6 +158,6 @@ def with_match_value(df: DataFrame, column: str, name: str, key: str | bytes) ->
     reads them, but nobody without the key can test a guess. Null and empty texts have none.
     """
     material, text = f"__match_{name}", F.col(column)
-    pads = df.withColumn(material, _key_blocks_udf(key, False)(F.lit(True)))
+    pads = df.withColumn(material, _key_blocks(df, key))
     mac = _hmac_sha256(F.substring(material, 1, 64), F.substring(material, 65, 64), F.encode(text, "UTF-8"))
     return pads.withColumn(name, F.when(text != "", F.base64(mac))).drop(material)

@@ -6,6 +6,7 @@ The names, e-mail addresses and keys below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import re
 import hashlib
 import hmac
 import math
@@ -135,3 +136,19 @@ def test_match_values_are_equal_exactly_for_equal_texts(spark):
     assert not set(first[:6]) & set(second[:6])
     plan = fernet.with_match_value(rows, "t", "m", key)._jdf.queryExecution().toString()
     assert key not in plan and fernet._split_key(key)[0].hex() not in plan
+
+
+def test_several_columns_share_one_python_step(spark, capsys):
+    # made-up contacts
+    people = spark.createDataFrame([("a@x.example", "1", None)], "email STRING, phone STRING, note STRING")
+    key = fernet.generate_key()
+    sealed = fernet.encrypt_columns(fernet.with_match_value(people, "email", "m", key), people.columns, key)
+
+    def python_steps_over_rows(df):
+        df.explain()
+        inputs = re.findall(r"ArrowEvalPython.*\n(.*)", capsys.readouterr().out)
+        return sum("Range" not in i for i in inputs)  # the keys come from a range of one row
+
+    assert python_steps_over_rows(sealed) == 1
+    plain = fernet.decrypt_columns(sealed, people.columns, key).drop("m")
+    assert python_steps_over_rows(plain) == 1 and plain.collect() == people.collect()
