@@ -1,21 +1,19 @@
 """Delivery-time model: a regression forest on restaurant, location, hour and distance.
 
-Restaurants and locations are numbered by falling frequency in the training rows and
-one-hot encoded; a category never seen in training goes to an extra slot that the encoder
-drops, so it still gets a prediction. Training rows are cached for the forest's passes and
-released after fitting. Test rows are orders whose id ends in 0 or 5, a split by key that
+Restaurants and locations are numbered by falling frequency in the training rows, and each
+is a feature of its own (one-hot); a category never seen in training has none of these
+features, so it still gets a prediction. Test rows are orders whose id ends in 0 or 5, a split by key that
 does not depend on partitioning.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plateflow.plans._parallel import spread_for_fitting
+from plateflow.operators.forest import CategoryForest
 from plateflow.sources.tables import read_source
 
 FEATURE_INPUTS = ("restaurant_id", "delivery_location", "order_time", "distance")
@@ -48,12 +46,8 @@ def category_indexers() -> list[StringIndexer]:
 def delivery_time_pipeline(seed: int = SEED) -> Pipeline:
     return Pipeline(stages=[
         *category_indexers(),
-        OneHotEncoder(inputCols=["restaurant_idx", "location_idx"],
-                      outputCols=["restaurant_vec", "location_vec"], dropLast=True),
-        VectorAssembler(inputCols=["restaurant_vec", "location_vec", "order_time", "distance"],
-                        outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=20, maxDepth=5,
-                              maxBins=32, seed=seed),
+        CategoryForest(categoryCols=["restaurant_idx", "location_idx"], numberCols=["order_time", "distance"],
+                       labelCol=LABEL, numTrees=20, maxDepth=5, maxBins=32, seed=seed),
     ])
 
 
@@ -77,11 +71,7 @@ def split(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train(training: DataFrame, seed: int = SEED) -> PipelineModel:
-    cached = spread_for_fitting(training).persist()
-    try:
-        return delivery_time_pipeline(seed).fit(cached)
-    finally:
-        cached.unpersist()
+    return delivery_time_pipeline(seed).fit(training)
 
 
 def evaluate(model: PipelineModel, training: DataFrame, test: DataFrame) -> DataFrame:

@@ -106,3 +106,16 @@ def test_planted_segments_are_recovered(spark):
         groups.setdefault(r.customer_id.split("-")[0], set()).add(r.prediction)
     assert all(len(p) == 1 for p in groups.values())
     assert len({next(iter(p)) for p in groups.values()}) == 5
+
+
+def test_forest_with_very_many_restaurants(spark):
+    # made-up deliveries: 60,000 restaurants, one of them slow, and slower over long distances
+    rows = spark.range(240_000).selectExpr(
+        "string(id) as order_id", "if(id % 4 = 0, 'slow', concat('r', id % 60000)) as restaurant_id", "'here' as delivery_location",
+        "int(id % 24) as order_time", "double(id % 7) as distance", "20D + if(id % 4 = 0, 30, 0) + id % 7 as delivery_time")
+    training, test = dtm.split(rows)
+    model = dtm.train(training)
+    report = dtm.evaluate(model, training, test).first()
+    assert report.rmse < 0.6 * report.baseline_rmse
+    again = dtm.train(training.repartition(3))
+    assert again.stages[-1].getOrDefault("trees") == model.stages[-1].getOrDefault("trees")
