@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from plateflow.operators.dimensions import label_as_of
 from plateflow.operators.order_events import latest_state
+from plateflow.sources.files import written_table
 
+#: Restaurants are compared in blocks, one for so many visits.
+VISITS_PER_BLOCK = 100_000
 DELIVERY_FACTS = ("driver_id", "distance", "delivery_time", "delivered_at")
 
 
@@ -108,23 +111,24 @@ def similar_restaurants(orders: DataFrame, k: int = 10) -> DataFrame:
     ``similarity`` is the share of customers of either restaurant that both have. Ties go to the lower id;
     restaurants that share no customer give no row.
 
-    Restaurants meet through their common customers: each pair is counted in the tasks of those customers
-    and only the counts are added up, so a restaurant that most customers use is spread over all tasks. Each
-    pair is made once, from its lower id, and turned round afterwards.
+    Restaurants are dealt into blocks, and a customer's list goes once to each block that holds one of its
+    restaurants. All pairs of a restaurant are made, counted and ranked there, so no pair is ever shuffled.
     """
-    visits = orders.select("restaurant_id", "customer_id").dropna().distinct()
-    sizes = visits.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
-    other = visits.select(F.col("restaurant_id").alias("similar_restaurant_id"), "customer_id")
-    shared = (visits.join(other, "customer_id").where("restaurant_id < similar_restaurant_id")
-              .groupBy("restaurant_id", "similar_restaurant_id").agg(F.count("*").alias("shared_customers")))
+    visits = written_table(orders.select("restaurant_id", "customer_id").dropna().distinct(), "restaurant-visits")
+    restaurants = written_table(visits.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
+                                .withColumn("number", F.monotonically_increasing_id()), "restaurant-sizes")
+    blocks = 1 + visits.count() // VISITS_PER_BLOCK
+    lists = (visits.join(F.broadcast(restaurants), "restaurant_id")
+             .groupBy("customer_id").agg(F.collect_list("number").alias("visited")))
+    dealt = (lists.select("visited", F.explode(F.array_distinct(F.transform("visited", lambda r: r % blocks))).alias("block"))
+             .repartition(blocks, "block"))
+    shared = (dealt.select("block", "visited", F.explode(F.filter("visited", lambda r: r % blocks == F.col("block"))).alias("number"))
+              .select("block", "number", F.explode("visited").alias("other")).where("number <> other")
+              .groupBy("block", "number", "other").agg(F.count("*").alias("shared_customers")))
+    similar = restaurants.toDF("similar_restaurant_id", "other_customers", "other")
     either = F.col("customers") + F.col("other_customers") - F.col("shared_customers")
-    scored = (shared.join(sizes, "restaurant_id")
-              .join(sizes.toDF("similar_restaurant_id", "other_customers"), "similar_restaurant_id")
-              .withColumn("similarity", F.col("shared_customers") / either)
-              .withColumn("pair", F.explode(F.array(
-                  F.struct(F.col("restaurant_id").alias("a"), F.col("similar_restaurant_id").alias("b")),
-                  F.struct(F.col("similar_restaurant_id").alias("a"), F.col("restaurant_id").alias("b"))))))
-    best = Window.partitionBy("pair.a").orderBy(F.desc("similarity"), "pair.b")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select(F.col("pair.a").alias("restaurant_id"), "rank", F.col("pair.b").alias("similar_restaurant_id"),
-                    "shared_customers", "similarity"))
+    best = Window.partitionBy("block", "number").orderBy(F.desc("similarity"), "similar_restaurant_id")
+    return (shared.join(F.broadcast(restaurants), "number").join(F.broadcast(similar), "other")
+            .withColumn("similarity", F.col("shared_customers") / either)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("restaurant_id", "rank", "similar_restaurant_id", "shared_customers", "similarity"))
