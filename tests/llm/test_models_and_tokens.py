@@ -158,6 +158,14 @@ def test_suffix_tree_keeps_contexts_that_are_a_small_share_of_a_large_input(spar
     assert got and all(r.score > 0.6 * r.base_score for r in got)
 
 
+def test_suffix_tree_sends_small_tables_for_few_contexts(spark):
+    rng = np.random.default_rng(1)
+    keys = rng.integers(-2 ** 62, 2 ** 62, 1000)
+    bits = suffix_tree._bits(spark.createDataFrame([(int(k),) for k in keys], "context long"))
+    assert bits.nbytes < 32_000 and suffix_tree._has(bits, keys.view(np.uint64)).all()
+    assert suffix_tree._has(bits, rng.integers(0, 2 ** 62, 10_000).view(np.uint64)).mean() < 0.05
+
+
 def test_models_separate_held_out_documents(spark, sf_mid):
     labels = {r.doc_id: r for r in spark.read.parquet(f"{sf_mid}/labels.parquet").collect()}
     verdicts = [(r.accepted, labels[r.doc_id].quality) for r in quality.document_quality(spark, sf_mid).collect() if r.doc_id in labels]
