@@ -50,6 +50,18 @@ def _node_of(tree: np.ndarray, inputs: np.ndarray, categories: int, splits: int)
     return node
 
 
+def _draw(number: int, seed: int):
+    """Adds ``drawn``, how often each of ``number`` trees draws a row, one byte per tree."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = batch.column("row").to_numpy()
+            drawn = np.stack([np.searchsorted(_DRAWN, _mixed(seed, t, row) / 2.0 ** 64) for t in range(number)], axis=1)
+            ends = np.arange(len(row) + 1, dtype=np.int32) * number
+            drawn = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(drawn.astype(np.uint8))])
+            yield batch.drop_columns(["row"]).append_column("drawn", drawn)
+    return run
+
+
 class CategoryForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Adds ``prediction``, the mean over all trees."""
 
@@ -89,7 +101,9 @@ class CategoryForest(Estimator):
         rows = dataset.select(*[F.col(c).cast("double").alias(n) for c, n in zip(inputs, names)],
                               F.col(s["labelCol"]).cast("double").alias("y"), F.xxhash64(*dataset.columns).alias("row"))
         # rows of one category lie together, so each task has few sums; a frequent category is still spread
-        rows = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *names[:1], "row").persist()
+        rows = rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *names[:1], "row")
+        kept = ", ".join(f"{name} double" for name in [*names, "y"])
+        rows = rows.mapInArrow(_draw(s["numTrees"], s["seed"]), f"{kept}, drawn binary").persist()
         try:
             trees = _grow(rows, names, categories, s["numTrees"], s["maxDepth"], s["maxBins"], s["seed"])
         finally:
@@ -122,22 +136,22 @@ def _grow(rows: DataFrame, names: list[str], categories: int, number: int, depth
 
         def of_chunk(table: pa.Table) -> Iterator[pa.RecordBatch]:
             x = np.array([table[n].to_numpy() for n in names])
-            y, row = np.rint((table["y"].to_numpy() - low) / step), table["row"].to_numpy()
+            y = np.rint((table["y"].to_numpy() - low) / step)
+            draws = np.concatenate([np.frombuffer(c.buffers()[2], np.uint8, len(c) * number, c.offset * number)
+                                    for c in table["drawn"].chunks]).reshape(-1, number).T.astype(np.float64)
+            if level < 0:
+                yield pa.RecordBatch.from_pylist([dict(tree=t, node=0, feature=-1, value=0.0, n=int(n.sum()), total=int((n * y).sum()))
+                                                  for t, n in enumerate(draws)], schema)
+                return
             kinds = [np.unique(c, return_inverse=True) for c in x[:categories]]
             kinds += [(b, np.searchsorted(b, c)) for b, c in zip(bounds, x[categories:])]
             for t in range(number):
-                drawn = np.searchsorted(_DRAWN, _mixed(seed, t, row) / 2.0 ** 64)
-                used = np.flatnonzero(drawn)
-                node = _node_of(trees[t], x[:, used], categories, max(level, 0)) - first
-                used, node = used[node >= 0], node[node >= 0]
-                n, total = drawn[used], drawn[used] * y[used]
-                if level < 0:
-                    yield pa.RecordBatch.from_pylist([dict(tree=t, node=0, feature=-1, value=0.0, n=int(n.sum()),
-                                                           total=int(total.sum()))], schema)
-                    continue
+                node = _node_of(trees[t], x, categories, level) - first
+                n = draws[t] * (node >= 0)  # others ended in a node further up
+                node, total = np.maximum(node, 0), n * y
                 for feature, (values, code) in enumerate(kinds):
                     size = len(values) + (feature >= categories)
-                    table_of = [np.bincount(node * size + code[used], w, width * size).reshape(width, size) for w in (n, total)]
+                    table_of = [np.bincount(node * size + code, w, width * size).reshape(width, size) for w in (n, total)]
                     if feature >= categories:  # a number splits at a bound, with all bins below it on one side
                         table_of = [np.cumsum(w, axis=1)[:, :-1] for w in table_of]
                     at, value = np.nonzero(table_of[0])

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
-from plateflow.operators import utilization
+from plateflow.operators import forest, utilization
 from plateflow.plans import delivery_time as dtm
 from plateflow.plans import monitoring, segmentation
 
@@ -119,3 +120,11 @@ def test_forest_with_very_many_restaurants(spark):
     assert report.rmse < 0.6 * report.baseline_rmse
     again = dtm.train(training.repartition(3))
     assert again.stages[-1].getOrDefault("trees") == model.stages[-1].getOrDefault("trees")
+
+
+def test_forest_stores_draws_per_row():
+    rows = pa.RecordBatch.from_pydict({"y": np.zeros(3000), "row": np.arange(3000)})
+    whole = np.array([list(d) for b in forest._draw(4, 1)([rows]) for d in b["drawn"].to_pylist()])
+    parts = [list(d) for b in forest._draw(4, 1)([rows[:7], rows[7:]]) for d in b["drawn"].to_pylist()]
+    assert whole.tolist() == parts and whole.shape == (3000, 4)
+    assert np.allclose(whole.mean(axis=0), 1, atol=0.1) and not (whole[:, 0] == whole[:, 1]).all()
