@@ -40,13 +40,23 @@ def _mixed(*parts: np.ndarray | int) -> np.ndarray:
 
 
 def _node_of(tree: np.ndarray, inputs: np.ndarray, categories: int, splits: int) -> np.ndarray:
-    """The node of ``tree`` (rows: feature or -1, value, mean) where each column of ``inputs`` is after some splits."""
-    node, rows = np.zeros(inputs.shape[1], np.int64), np.arange(inputs.shape[1])
-    for _ in range(splits):
-        feature, value = tree[0, node].astype(np.int64), tree[1, node]
-        given = inputs[feature, rows]
-        inside = np.where(feature < categories, given == value, given <= value)
-        node = np.where(feature < 0, node, 2 * node + 2 - inside)
+    """The node of ``tree`` (rows: feature or -1, value, mean) where each column of ``inputs`` is after some splits.
+
+    Every split is tested on all columns at once, which for trees of few levels is far faster than to look up
+    each column's own split.
+    """
+    node = np.zeros(inputs.shape[1], np.int32)
+
+    def descend(at: int, here: np.ndarray, left: int) -> None:
+        feature, value = int(tree[0, at]), tree[1, at]
+        if feature < 0 or not left:
+            np.add(node, here * np.int32(at), out=node)
+            return
+        inside = inputs[feature] == value if feature < categories else inputs[feature] <= value
+        descend(2 * at + 1, here & inside, left - 1)
+        descend(2 * at + 2, here & ~inside, left - 1)
+
+    descend(0, np.ones(len(node), bool), splits)
     return node
 
 

@@ -128,3 +128,12 @@ def test_forest_stores_draws_per_row():
     parts = [list(d) for b in forest._draw(4, 1)([rows[:7], rows[7:]]) for d in b["drawn"].to_pylist()]
     assert whole.tolist() == parts and whole.shape == (3000, 4)
     assert np.allclose(whole.mean(axis=0), 1, atol=0.1) and not (whole[:, 0] == whole[:, 1]).all()
+
+
+def test_forest_descent_tells_nodes_apart():
+    tree = np.zeros((3, 15))
+    tree[0] = [0, 1, -1, 1, 0, -1, -1, *[-1] * 8]
+    tree[1, :5] = [2, 0.5, 0, 0.25, 7]
+    inputs = np.array([[2, 2, 2, 3, 2], [0.1, 0.4, 0.9, 0.1, np.nan]])
+    assert [forest._node_of(tree, inputs, 1, n).tolist() for n in range(4)] == [
+        [0] * 5, [1, 1, 1, 2, 1], [3, 3, 4, 2, 4], [7, 8, 10, 2, 10]]
