@@ -14,7 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plateflow.llm.components import components
@@ -27,6 +28,10 @@ SYMBOLS = 64
 MAX_ERRORS = 27
 #: Enough to tell texts of up to some 2,000 shingles apart without their sets.
 PARITY_BITS = 2048
+#: Larger buckets are cut into blocks of about this size, so that each task meets a bounded number of members at once.
+BLOCK_MEMBERS = 512
+#: Pairs that a task compares in one step, at about 0.5 kB each.
+PAIRS_AT_ONCE = 1 << 15
 
 _SEEDS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
@@ -94,6 +99,30 @@ def _shingle_sets(size: int):
     return run
 
 
+def _near_members(percent: int):
+    """Pairs ``(a, b)`` of ``members`` of one block and different components whose bounds allow the similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = pc.list_value_length(batch.column("members")).to_numpy(False).astype(np.int64)
+            *numbers, parity = batch.column("members").flatten().flatten()
+            node, component, size, own = (c.to_numpy(False) for c in numbers)
+            parity = parity.flatten().to_numpy(False).view(np.uint64).reshape(-1, PARITY_BITS // 64)
+            later = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(node)) - 1  # members behind it in its block
+            starts = np.flatnonzero(np.diff(np.cumsum(later) // PAIRS_AT_ONCE, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(node)]):
+                n = later[start:end]
+                a = np.repeat(np.arange(start, end), n)
+                b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(n) - n, n)
+                most, both = np.minimum(size[a] - own[a], size[b] - own[b]), size[a] + size[b]
+                able = (component[a] != component[b]) & (100 * most >= percent * (both - most))
+                a, b, both = a[able], b[able], both[able]
+                apart = np.bitwise_count(parity[a] ^ parity[b]).sum(axis=1, dtype=np.int64)
+                near = (100 + percent) * apart <= (100 - percent) * both
+                a, b = node[a[near]], node[b[near]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    return run
+
+
 def index_keys(signature: F.Column, symbols: int = SYMBOLS, errors: int = MAX_ERRORS) -> F.Column:
     """An array of keys; signatures that differ in ``errors`` symbols or fewer share one or more."""
     count = errors // 2 + 1
@@ -123,9 +152,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Texts with equal sets are taken as one class before any comparison. In each index bucket,
     members are first compared with one leader; only members whose components still differ are
-    then compared with each other, first by bounds on what they can share: the shingles that they have in
-    common with any document, and the parities of their sets. Full sets are met only where both
-    bounds allow a link. So a large group of copies costs a few set comparisons per member, and no link
+    then compared with each other, in blocks of bounded size and first by bounds on what they can share: the
+    shingles that they have in common with any document, and the parities of their sets. Full sets are met
+    only where both bounds allow a link. So a large group of copies costs a few set comparisons per member, and no link
     between components is lost.
 
     Null, empty and blank texts have no shingles and stay alone; a row without doc_id is linked
@@ -153,33 +182,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     buckets = saved(buckets.join(alone, "node", "left")
                     .select("key", "node", "n_shingles", F.coalesce("own", F.lit(0)).alias("own")), "members")
 
-    def other(rows: DataFrame, *more: str) -> DataFrame:
-        return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles", "own", *more)])
-
-    def linked(met: DataFrame, near: Column = F.lit(True)) -> DataFrame:
-        """Confirmed links among candidate pairs of different components that could reach the similarity.
-
-        ``near`` is a further condition, which costs more and is tested last.
-        """
-        most = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
-        possible = 100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most)
-        pairs = met.where(F.col("component") != F.col("other_component")).where(possible).where(near)
-        return _confirmed(pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-                          .distinct(), sets, percent)
-
     each = buckets.withColumn("component", F.col("node"))
     # the member with the fewest shingles of its own is most like the source of the others
-    leaders = (each.groupBy("key").agg(F.min_by(F.struct("node", "component", "n_shingles", "own"),
-                                                F.struct("own", "node")).alias("lead")).select("key", "lead.*"))
-    links = saved(linked(each.join(other(leaders), "key")), "links")
+    leaders = (each.groupBy("key").agg(F.min_by(F.struct("node", "n_shingles", "own"), F.struct("own", "node")).alias("lead"))
+               .select("key", *[F.col(f"lead.{c}").alias(f"other_{c}") for c in ("node", "n_shingles", "own")]))
+    most = F.least(F.col("n_shingles") - F.col("own"), F.col("other_n_shingles") - F.col("other_own"))
+    pairs = (each.join(leaders, "key").where(F.col("node") != F.col("other_node"))
+             .where(100 * most >= percent * (F.col("n_shingles") + F.col("other_n_shingles") - most))
+             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+    links = saved(_confirmed(pairs, sets, percent), "links")
     labels = saved(components(links), "labels")
-    each = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = (each.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-               .where("low < high").select("key"))
-    rest = saved(each.join(several, "key").join(sets.select("node", "parity"), "node"), "open")
-    apart = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
-    near = (100 + percent) * apart <= (100 - percent) * (F.col("n_shingles") + F.col("other_n_shingles"))
-    links = saved(links.union(linked(rest.join(other(rest, "parity"), "key").where("node < other_node"), near)), "links")
+
+    # members with too many shingles of their own are like nobody; the others of an open bucket meet in blocks, any two in one at least
+    each = (buckets.where(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
+            .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    several = (each.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+               .where("low < high").select("key", "blocks"))
+    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
+    met = (each.join(several, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .where((F.col("blocks") == 1) | (other != block))
+           .select("key", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"),
+                   "node", "component", "n_shingles", "own")
+           .join(sets.select("node", "parity"), "node").groupBy("key", "low", "high")
+           .agg(F.collect_list(F.struct("node", "component", "n_shingles", "own", "parity")).alias("members")))
+    pairs = saved(met.select("members").mapInArrow(_near_members(percent), "a long, b long").distinct(), "pairs")
+    links = saved(links.union(_confirmed(pairs, sets, percent)), "links")
     labels = saved(components(links), "labels")
     result = (signed.join(classes.select(*same, "node"), same, "left")
               .join(labels, "node", "left"))

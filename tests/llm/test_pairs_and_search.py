@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from plateflow.llm import licenses, near_duplicates, top_k, url_filter
 from plateflow.llm.components import components
@@ -87,6 +88,32 @@ def test_group_of_loosely_similar_texts(spark, monkeypatch):
         assert to_leaders <= near_duplicates.SYMBOLS * size and among_members <= size
 
 
+def test_members_of_large_buckets_meet_in_blocks(spark, monkeypatch):
+    """Short texts around a common line: blocks of a few members give the links that comparing all pairs gives."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    rng, line = random.Random(5), " ".join(f"w{i}" for i in range(40))
+    texts = {i: f"{line} " + " ".join(rng.choice("abc") for _ in range(rng.randrange(4, 16))) for i in range(150)}
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string"), 4).collect()
+    assert {r.doc_id: r.component_id for r in rows} == _brute_components(texts, 4)[0]
+
+
+def test_pairs_within_blocks(monkeypatch):
+    """Only pairs of one block, of different components and near parities come out, however the work is cut."""
+    monkeypatch.setattr(near_duplicates, "PAIRS_AT_ONCE", 4)
+    rng = np.random.default_rng(3)
+    kinds = rng.integers(-2**63, 2**63 - 1, (3, near_duplicates.PARITY_BITS // 64))
+    blocks = [[{"node": 100 * b + i, "component": int(rng.integers(4)), "n_shingles": 50, "own": 0, "kind": int(rng.integers(3))}
+               for i in range(size)] for b, size in enumerate((9, 1, 2, 14))]
+    expected = {(x["node"], y["node"]) for block in blocks for x in block for y in block
+                if x["node"] < y["node"] and x["component"] != y["component"] and x["kind"] == y["kind"]}
+    number = pa.int64()
+    member = pa.struct([*[(c, number) for c in ("node", "component", "n_shingles", "own")], ("parity", pa.list_(number))])
+    members = pa.array([[{**x, "parity": kinds[x["kind"]].tolist()} for x in block] for block in blocks], pa.list_(member))
+    out = near_duplicates._near_members(80)(iter([pa.RecordBatch.from_arrays([members], ["members"])]))
+    found = [(r["a"], r["b"]) for batch in out for r in batch.to_pylist()]
+    assert expected and set(found) == expected and len(found) == len(expected)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(5, 5), (None, 3)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
