@@ -142,6 +142,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (both - shared)).select("a", "b"))
 
 
+def _open_members(members: DataFrame, percent: int) -> DataFrame:
+    """Members of each bucket that some member of another component could still be like, judged by sizes alone.
+
+    What two sets have of their own bounds what they share, and so how large either may be beside the other.
+    A set that is too large or too small for all others of its bucket stays out, as do buckets of one component.
+    """
+    size, component = F.col("n_shingles"), F.col("component")
+    room = F.floor((100 + percent) * (size - F.col("own")) / percent) - size  # the largest set that it can be like
+    members = members.withColumn("room", room).where(100 * F.col("room") >= percent * size)
+    sizes = (members.groupBy("key", "n_shingles")
+             .agg(F.max("room").alias("room"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .groupBy("key").agg(F.collect_list(F.struct("n_shingles", "room", "low", "high")).alias("sizes"),
+                                 F.min("low").alias("low"), F.max("high").alias("high"))
+             .where("low < high").select("key", "sizes"))
+    fits = lambda s: ((s["n_shingles"] <= F.col("room")) & (s["room"] >= size)
+                      & ((s["low"] != component) | (s["high"] != component)))
+    return members.join(sizes, "key").where(F.exists("sizes", fits)).drop("sizes", "room")
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``members`` once for each pair of blocks ``(low, high)`` in which they meet others of their bucket.
+
+    Members of different components meet at least once. Those of a bucket's largest component need not meet each
+    other, so they are repeated only as often as the rest fills blocks: once, however large that component is.
+    """
+    n = F.col("n")
+    several = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                    F.ceil(F.max(n) / BLOCK_MEMBERS).alias("blocks"), F.ceil((F.sum(n) - F.max(n)) / BLOCK_MEMBERS).alias("rest"))
+               .where("rest > 0"))
+    inside, number = F.col("component") == F.col("largest"), F.xxhash64("node")
+    block = F.when(inside, F.col("rest") + F.pmod(number, "blocks")).otherwise(F.pmod(number, "rest"))
+    others = F.sequence(F.lit(0), F.col("rest") - 1 + F.when(inside, 0).otherwise(F.col("blocks")))
+    return (members.join(several, "key").withColumn("block", block)
+            .withColumn("other", F.explode(F.filter(others, lambda other: other != F.col("block"))))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select(*members.columns, "low", "high"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Label every row of ``documents(doc_id, text, ...)`` with its near-duplicate component.
 
@@ -151,8 +190,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     ``component_id`` is the smallest doc_id reachable over links, ``kept`` marks that document.
 
     Texts with equal sets are taken as one class before any comparison. In each index bucket,
-    members are first compared with one leader; only members whose components still differ are
-    then compared with each other, in blocks of bounded size and first by bounds on what they can share: the
+    members are first compared with one leader; only members whose components still differ and whose sizes allow a link
+    are then compared with each other, in blocks of bounded size and first by bounds on what they can share: the
     shingles that they have in common with any document, and the parities of their sets. Full sets are met
     only where both bounds allow a link. So a large group of copies costs a few set comparisons per member, and no link
     between components is lost.
@@ -193,18 +232,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     links = saved(_confirmed(pairs, sets, percent), "links")
     labels = saved(components(links), "labels")
 
-    # members with too many shingles of their own are like nobody; the others of an open bucket meet in blocks, any two in one at least
-    each = (buckets.where(100 * (F.col("n_shingles") - F.col("own")) >= percent * F.col("n_shingles"))
-            .join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    several = (each.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
-               .where("low < high").select("key", "blocks"))
-    block, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    met = (each.join(several, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .where((F.col("blocks") == 1) | (other != block))
-           .select("key", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"),
-                   "node", "component", "n_shingles", "own")
-           .join(sets.select("node", "parity"), "node").groupBy("key", "low", "high")
+    each = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    each = saved(_open_members(each, percent), "open")
+    met = (_in_blocks(each).join(sets.select("node", "parity"), "node").groupBy("key", "low", "high")
            .agg(F.collect_list(F.struct("node", "component", "n_shingles", "own", "parity")).alias("members")))
     pairs = saved(met.select("members").mapInArrow(_near_members(percent), "a long, b long").distinct(), "pairs")
     links = saved(links.union(_confirmed(pairs, sets, percent)), "links")

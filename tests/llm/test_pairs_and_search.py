@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,31 @@ def test_members_of_large_buckets_meet_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == _brute_components(texts, 4)[0]
 
 
+def test_rows_of_a_large_component_are_not_repeated(spark, monkeypatch):
+    """A large linked group beside a few others gives about one row per member, and still meets all of them."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 8)
+    rows = [(1, node, 100, 0, 0 if node < 400 else node) for node in range(405)] + [(2, node, 100, 0, 7) for node in range(50)]
+    members = spark.createDataFrame(rows, "key long, node long, n_shingles long, own long, component long")
+    met = near_duplicates._in_blocks(members).collect()
+    assert len(met) <= 400 + 5 * 400 / 8
+    blocks = defaultdict(set)
+    for r in met:
+        blocks[r.key, r.low, r.high].add(r.node)
+    pairs = {(a, b) for block in blocks.values() for a in block for b in block if a < b}
+    assert {key for key, *_ in blocks} == {1} and pairs >= {(a, b) for b in range(400, 405) for a in range(b)}
+
+
+def test_members_that_fit_nobody_stay_out(spark):
+    """Exactly the members whose sizes and own shingles allow a link to another component are compared."""
+    rng = random.Random(9)
+    rows = [(key, 100 * key + i, n := rng.randrange(80, 130), rng.randrange(n // 4), rng.randrange(3)) for key in range(40) for i in range(4)]
+    members = spark.createDataFrame(rows, "key long, node long, n_shingles long, own long, component long")
+    kept = {r.node for r in near_duplicates._open_members(members, 80).collect()}
+    most = lambda x, y: min(x[2] - x[3], y[2] - y[3])
+    able = {x[1] for x in rows for y in rows if x[0] == y[0] and x[4] != y[4] and 100 * most(x, y) >= 80 * (x[2] + y[2] - most(x, y))}
+    assert able and kept == able and len(able) < len(rows)
+
+
 def test_pairs_within_blocks(monkeypatch):
     """Only pairs of one block, of different components and near parities come out, however the work is cut."""
     monkeypatch.setattr(near_duplicates, "PAIRS_AT_ONCE", 4)
