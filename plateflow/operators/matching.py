@@ -8,7 +8,7 @@ on the few candidates left per point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plateflow.functions.geodesic import geodesic_km, valid_point
@@ -120,6 +120,10 @@ def assign_drivers(pickups: DataFrame, drivers: DataFrame) -> DataFrame:
             .select("order_id", "requested_at", "driver_id", "distance"))
 
 
+#: Slots of time within the largest age of a ping.
+SLOTS = 6
+
+
 def nearest_drivers_at_request(pickups: DataFrame, pings: DataFrame, max_age_seconds: int = 1800) -> DataFrame:
     """Each valid pickup with the driver(s) nearest to it when it was requested.
 
@@ -128,28 +132,21 @@ def nearest_drivers_at_request(pickups: DataFrame, pings: DataFrame, max_age_sec
     ping_at`` and a position, in any order; repeated rows count once. Returns ``order_id, requested_at,
     driver_id, ping_at, driver_lat, driver_lon, distance``.
 
-    Only pings shortly before a request are compared. Each stands for its driver until the next one, and is
-    looked up in short slots of time; inside a slot, the search runs through cubes of space.
+    Only pings shortly before a request are compared. Each stands for its driver until the next one, and is kept
+    once, in the short slot of time in which it was sent. The far fewer requests look in all slots that may hold
+    a ping for them; inside a slot, the search runs through cubes of space.
     """
-    age, slot = max_age_seconds * 1_000_000, max(1, max_age_seconds * 1_000_000 // 6)
-
-    def number(moment: Column, length: int) -> Column:
-        return F.floor(F.unix_micros(moment) / length)
-
-    requests = _valid(pickups, PICKUP).select("order_id", "requested_at", *PICKUP)
-    now = number(F.col("requested_at"), age)
-    periods = requests.select(F.explode(F.array(now, now - 1)).alias("period")).distinct()
-    recent = (_valid(pings, DRIVER).select("driver_id", "ping_at", *DRIVER).withColumn("period", number(F.col("ping_at"), age))
-              .join(periods, "period", "left_semi").drop("period").distinct())
-    following = F.lead(F.unix_micros("ping_at")).over(Window.partitionBy("driver_id").orderBy("ping_at"))
-    sent = F.unix_micros("ping_at")
-    known = (recent.withColumn("until", F.least(following - 1, sent + age))
-             .withColumn("slot", F.explode(F.sequence(F.floor(sent / slot), F.floor(F.col("until") / slot))))
-             .join(requests.select(number(F.col("requested_at"), slot).alias("slot")).distinct(), "slot", "left_semi"))
-    pairs = nearest_candidates(
-        requests.withColumn("slot", number(F.col("requested_at"), slot)), known, PICKUP, DRIVER, ("order_id",), ("slot",),
-        sure=(sent <= F.col("slot") * slot) & (F.col("until") >= (F.col("slot") + 1) * slot - 1),
-        pair=F.unix_micros("requested_at").between(sent, F.col("until")))
+    age, slot = max_age_seconds * 1_000_000, max(1, max_age_seconds * 1_000_000 // SLOTS)
+    moment, sent = F.unix_micros("requested_at"), F.unix_micros("ping_at")
+    requests = (_valid(pickups, PICKUP).select("order_id", "requested_at", *PICKUP, moment.alias("moment"))
+                .withColumn("slot", F.explode(F.sequence(F.floor((F.col("moment") - age) / slot), F.floor(F.col("moment") / slot)))))
+    periods = requests.select(F.explode(F.array(*[F.floor(F.col("moment") / age) - n for n in (0, 1)])).alias("period")).distinct()
+    recent = (_valid(pings, DRIVER).select("driver_id", "ping_at", *DRIVER).withColumn("period", F.floor(sent / age))
+              .join(periods, "period", "left_semi").drop("period").repartition("driver_id").distinct())
+    following = F.lead(sent).over(Window.partitionBy("driver_id").orderBy("ping_at"))
+    known = (recent.withColumns({"sent": sent, "until": F.least(following - 1, sent + age), "slot": F.floor(sent / slot)})
+             .where("until >= sent").join(requests.select("slot").distinct(), "slot", "left_semi"))
+    pairs = nearest_candidates(requests, known, PICKUP, DRIVER, ("order_id",), ("slot",), span=("moment", "sent", "until"))
     pairs = pairs.withColumn("distance", geodesic_km(*[F.col(c) for c in (*PICKUP, *DRIVER)]))
     closest = F.rank().over(Window.partitionBy("order_id").orderBy("distance"))
     return (pairs.withColumn("rank", closest).where(F.col("rank") == 1)

@@ -39,23 +39,27 @@ def _length(x: Column, y: Column, z: Column) -> Column:
 
 
 def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str, str], target: tuple[str, str],
-                       key: tuple[str, ...], within: tuple[str, ...] = (), sure: Column | None = None,
-                       pair: Column | None = None, k: int = 1) -> DataFrame:
+                       key: tuple[str, ...], within: tuple[str, ...] = (), span: tuple[str, str, str] | None = None,
+                       k: int = 1) -> DataFrame:
     """Every pair of a point and a target that may be one of its ``k`` nearest, with all columns of both.
 
     ``point`` and ``target`` name latitude and longitude, which must be valid; ``key`` identifies a point.
-    Only pairs equal in the columns ``within`` are compared, and only those that fulfil the condition
-    ``pair``. Where that condition depends on the point, ``sure`` marks targets that fulfil it for every
-    point they are compared with; only these can rule out others early. Other column names must not clash.
-    A point without any partner gives no row.
+    Only pairs equal in the columns ``within`` are compared; a point may have several rows that differ in these.
+    ``span`` names a moment of the point and the first and last moment at which a target is there; others
+    are no pairs. Other column names must not clash. A point without any partner gives no row.
     """
     finest = [F.floor(F.col(c) / SMALLEST_SIDE_KM).cast("long").alias(n) for c, n in zip(_TARGET, _CUBE)]
     located = written_table(with_position(targets, *target, _TARGET).select("*", *finest), "nearest-targets")
+    fields = _TARGET if span is None else (*_TARGET, *span[1:])
+    # of each cube, the target that stays longest is known: once it is gone, so are all others
+    known = F.min("_known") if span is None else F.max_by("_known", F.col("_known")[span[2]])
+    narrow = located.select(*within, F.struct(*fields).alias("_known"), *_CUBE)
+    if within:  # then all cubes of a target are counted where it is, instead of being sent one by one
+        narrow = narrow.repartition(*within)
     levels = F.explode(F.array(*[F.struct(F.lit(n).alias("_level"), *[F.shiftright(c, 3 * n).alias(c) for c in _CUBE])
                                  for n in range(LEVELS)]))
-    known = F.struct(*_TARGET) if sure is None else F.when(sure, F.struct(*_TARGET))
-    cubes = written_table(located.select(*within, known.alias("_known"), levels.alias("_c"))
-                          .groupBy(*within, "_c").agg(F.min("_known").alias("_known"))
+    cubes = written_table(narrow.select(*within, "_known", levels.alias("_c"))
+                          .groupBy(*within, "_c").agg(known.alias("_known"))
                           .select(*within, "_c.*", "_known"), "nearest-cubes")
 
     def kth_least(distance: Column) -> Column:
@@ -68,6 +72,9 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
     def within_reach(distance: str) -> Column:
         return F.col("_reach").isNull() | (F.col(distance) <= F.col("_reach") * CANDIDATE_FACTOR + 1e-6)
 
+    def there(start: Column, end: Column) -> Column:
+        return F.col(span[0]).between(start, end)
+
     found = with_position(points, *point, _POINT)
     largest = cubes.where(F.col("_level") == LEVELS - 1)
     content = F.collect_list(F.struct(*_CUBE, "_known")).alias("_cubes")  # 64 cubes at most
@@ -81,6 +88,9 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
         gaps = [F.greatest(F.lit(0.0), F.col(c) * side - F.col(p), F.col(p) - (F.col(c) + 1) * side)
                 for p, c in zip(_POINT, _CUBE)]
         to_known = _length(*[F.col(p) - F.col("_known")[t] for p, t in zip(_POINT, _TARGET)])
+        if span is not None:
+            first, last = (F.col("_known")[c] for c in span[1:])
+            found, to_known = found.where(F.col(span[0]) <= last), F.when(there(first, last), to_known)
         found = (found.withColumns({"_reach": kth_least(_arc(to_known)), "_gap": _arc(_length(*gaps))})
                  .where(within_reach("_gap")).drop("_reach", "_gap", "_known"))
         if level:
@@ -89,8 +99,8 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
             outer = found.withColumnsRenamed({c: f"_in{c}" for c in _CUBE})
             found = outer.join(inner, [*within, *[f"_in{c}" for c in _CUBE]]).drop(*[f"_in{c}" for c in _CUBE])
     pairs = found.join(located, [*within, *_CUBE])
-    if pair is not None:
-        pairs = pairs.where(pair)
+    if span is not None:
+        pairs = pairs.where(there(*map(F.col, span[1:])))
     gap = _arc(_length(*[F.col(p) - F.col(t) for p, t in zip(_POINT, _TARGET)]))
     return (pairs.withColumn("_gap", gap).withColumn("_reach", kth_least(F.col("_gap"))).where(within_reach("_gap"))
             .drop(*_POINT, *_TARGET, *_CUBE, "_gap", "_reach"))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from plateflow.functions.geodesic import geodesic_km, vincenty_km
+from plateflow.operators import matching
 from plateflow.operators.matching import assign_drivers, nearest_drivers, nearest_drivers_at_request
 
 PICKUP_DDL = ("order_id STRING, restaurant_id STRING, restaurant_lat DOUBLE, "
@@ -176,6 +177,17 @@ def test_drivers_at_request_equal_brute_force(spark):
     assert {(r.order_id, r.driver_id, r.ping_at) for r in out} == expected and len(out) == len(expected)
 
 
+def test_pings_are_kept_once_however_long_they_hold(spark, monkeypatch):
+    """A ping that several requests may use over half an hour is one target, not one per slot of time."""
+    kept, search = [], matching.nearest_candidates
+    monkeypatch.setattr(matching, "nearest_candidates",
+                        lambda points, targets, *rest, **more: kept.append(targets.count()) or search(points, targets, *rest, **more))
+    pickups = [(f"o{m}", "r", 12.9, 77.6, T + dt.timedelta(minutes=m)) for m in range(-1, 33, 4)]
+    out = nearest_drivers_at_request(spark.createDataFrame(pickups, PICKUP_DDL), spark.createDataFrame(
+        [(1, T, 12.9, 77.7)], "driver_id BIGINT, ping_at TIMESTAMP, driver_lat DOUBLE, driver_lon DOUBLE")).collect()
+    assert {r.order_id for r in out} == {f"o{m}" for m in range(3, 31, 4)} and kept == [1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_brute_force(spark, folder):
     import os
