nearest_driver_at_request: hold one row per ping in the search, not one per cube size

Symptom: The query spills to disk while it prepares the cubes in which pings are searched.
Evidence: That step copied each ping once per cube size and sorted all copies of a time slot in one task. On three jittered copies of the larger test tables with a 2 GB heap, it spilled 418 MB, all in that step.
Fix: Cubes nest, so one sort of the pings tells for how many sizes each ping stands for its cube. That count is stored with the ping and replaces the separate table of cubes. Repeated pings drop out with the same sort that finds each driver's next ping, without a hash table of all pings.
Effect: at 1 GB of input CPU 1011 -> 767 s, shuffle 5.77 -> 5.60 GB, spill 2.03 -> 0.00 GB, read 6.62 -> 4.88 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 1007 -> 336 MB; at 6 GB of input CPU 4264 -> 2890 s, shuffle 38.47 -> 37.27 GB, spill 0.66 -> 0.00 GB, read 31.81 -> 27.80 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 976 -> 604 MB; with hot keys, at 1 GB of input CPU 976 -> 733 s, shuffle 5.77 -> 5.60 GB, spill 2.26 -> 0.00 GB, read 6.62 -> 4.88 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -142,7 +142,8 @@ def nearest_drivers_at_request(pickups: DataFrame, pings: DataFrame, max_age_sec
                 .withColumn("slot", F.explode(F.sequence(F.floor((F.col("moment") - age) / slot), F.floor(F.col("moment") / slot)))))
     periods = requests.select(F.explode(F.array(*[F.floor(F.col("moment") / age) - n for n in (0, 1)])).alias("period")).distinct()
     recent = (_valid(pings, DRIVER).select("driver_id", "ping_at", *DRIVER).withColumn("period", F.floor(sent / age))
-              .join(periods, "period", "left_semi").drop("period").repartition("driver_id").distinct())
+              .join(periods, "period", "left_semi").drop("period").repartition("driver_id"))
+    # each row lasts until the next one, so of repeated rows only the last stays
     following = F.lead(sent).over(Window.partitionBy("driver_id").orderBy("ping_at"))
     known = (recent.withColumns({"sent": sent, "until": F.least(following - 1, sent + age), "slot": F.floor(sent / slot)})
              .where("until >= sent").join(requests.select("slot").distinct(), "slot", "left_semi"))

@@ -38,6 +38,23 @@ def _length(x: Column, y: Column, z: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)
 
 
+def _with_sizes(targets: DataFrame, within: tuple[str, ...], last: str | None) -> DataFrame:
+    """``targets`` with ``_sizes``, the number of cube sizes for which each is the one known of its cube.
+
+    That is the target with the greatest ``last``. It is also the one known of all smaller cubes around it, so a
+    count says which. A cube's row is a target's row, and one sort along the nested cubes serves all sizes.
+    """
+    steps = {f"_step{n}": sum(F.shiftright(c, 3 * n).bitwiseAND(F.lit(7)) * 8 ** i for i, c in enumerate(_CUBE))
+             for n in reversed(range(LEVELS))}  # where each cube lies in the next larger one
+    own = F.struct(*([last] if last else []), F.monotonically_increasing_id().alias("_id"))
+    found, best = targets.withColumns(steps | {"_own": own, "_sizes": F.lit(0)}), "_own"
+    for n in range(LEVELS):
+        cube = Window.partitionBy(*within, *list(steps)[:LEVELS - n])
+        found, best = found.withColumn("_best", F.max(best).over(cube)), "_best"
+        found = found.withColumn("_sizes", F.col("_sizes") + (F.col("_best") == F.col("_own")).cast("int"))
+    return found.drop(*steps, "_own", "_best")
+
+
 def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str, str], target: tuple[str, str],
                        key: tuple[str, ...], within: tuple[str, ...] = (), span: tuple[str, str, str] | None = None,
                        k: int = 1) -> DataFrame:
@@ -49,18 +66,23 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
     are no pairs. Other column names must not clash. A point without any partner gives no row.
     """
     finest = [F.floor(F.col(c) / SMALLEST_SIDE_KM).cast("long").alias(n) for c, n in zip(_TARGET, _CUBE)]
-    located = written_table(with_position(targets, *target, _TARGET).select("*", *finest), "nearest-targets")
-    fields = _TARGET if span is None else (*_TARGET, *span[1:])
-    # of each cube, the target that stays longest is known: once it is gone, so are all others
-    known = F.min("_known") if span is None else F.max_by("_known", F.col("_known")[span[2]])
-    narrow = located.select(*within, F.struct(*fields).alias("_known"), *_CUBE)
-    if within:  # then all cubes of a target are counted where it is, instead of being sent one by one
-        narrow = narrow.repartition(*within)
-    levels = F.explode(F.array(*[F.struct(F.lit(n).alias("_level"), *[F.shiftright(c, 3 * n).alias(c) for c in _CUBE])
-                                 for n in range(LEVELS)]))
-    cubes = written_table(narrow.select(*within, "_known", levels.alias("_c"))
-                          .groupBy(*within, "_c").agg(known.alias("_known"))
-                          .select(*within, "_c.*", "_known"), "nearest-cubes")
+    if within:  # then the cubes of a target are found where it is, instead of being sent one by one
+        targets = targets.repartition(*within)
+    located = with_position(targets, *target, _TARGET).select("*", *finest)
+    known = F.struct(*_TARGET, *(span[1:] if span else ())).alias("_known")
+    at = lambda n: [F.shiftright(c, 3 * n).alias(c) for c in _CUBE]
+    # Of each cube, one target is known: the one that stays longest, as once it is gone, so are all others.
+    if within:
+        located = written_table(_with_sizes(located, within, span and span[2]), "nearest-targets")
+        cubes = [located.where(F.col("_sizes") > n).select(*within, *at(n), known) for n in range(LEVELS)]
+        located = located.drop("_sizes")
+    else:
+        located = written_table(located, "nearest-targets")
+        levels = F.explode(F.array(*[F.struct(F.lit(n).alias("_level"), *at(n)) for n in range(LEVELS)])).alias("_c")
+        one = F.max_by("_known", F.col("_known")[span[2]]) if span else F.min("_known")
+        every = written_table(located.select(known, levels).groupBy("_c").agg(one.alias("_known")).select("_c.*", "_known"),
+                              "nearest-cubes")
+        cubes = [every.where(F.col("_level") == n).drop("_level") for n in range(LEVELS)]
 
     def kth_least(distance: Column) -> Column:
         """The point's k-th smallest known distance, null where fewer are known."""
@@ -76,7 +98,7 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
         return F.col(span[0]).between(start, end)
 
     found = with_position(points, *point, _POINT)
-    largest = cubes.where(F.col("_level") == LEVELS - 1)
+    largest = cubes[-1]
     content = F.collect_list(F.struct(*_CUBE, "_known")).alias("_cubes")  # 64 cubes at most
     if within:
         found = found.join(largest.groupBy(*within).agg(content), list(within))
@@ -94,8 +116,7 @@ def nearest_candidates(points: DataFrame, targets: DataFrame, point: tuple[str,
         found = (found.withColumns({"_reach": kth_least(_arc(to_known)), "_gap": _arc(_length(*gaps))})
                  .where(within_reach("_gap")).drop("_reach", "_gap", "_known"))
         if level:
-            inner = cubes.where(F.col("_level") == level - 1).select(
-                *within, *_CUBE, "_known", *[F.shiftright(c, 3).alias(f"_in{c}") for c in _CUBE])
+            inner = cubes[level - 1].select("*", *[F.shiftright(c, 3).alias(f"_in{c}") for c in _CUBE])
             outer = found.withColumnsRenamed({c: f"_in{c}" for c in _CUBE})
             found = outer.join(inner, [*within, *[f"_in{c}" for c in _CUBE]]).drop(*[f"_in{c}" for c in _CUBE])
     pairs = found.join(located, [*within, *_CUBE])

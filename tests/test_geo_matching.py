@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from plateflow.functions.geodesic import geodesic_km, vincenty_km
-from plateflow.operators import matching
+from plateflow.operators import matching, nearest
 from plateflow.operators.matching import assign_drivers, nearest_drivers, nearest_drivers_at_request
 
 PICKUP_DDL = ("order_id STRING, restaurant_id STRING, restaurant_lat DOUBLE, "
@@ -188,6 +188,17 @@ def test_pings_are_kept_once_however_long_they_hold(spark, monkeypatch):
     assert {r.order_id for r in out} == {f"o{m}" for m in range(3, 31, 4)} and kept == [1]
 
 
+def test_pings_are_written_once_with_all_cube_sizes(spark, monkeypatch):
+    """The search holds one row per ping, not one per ping and cube size; repeated pings and those without driver count once."""
+    written, write = [], nearest.written_table
+    monkeypatch.setattr(nearest, "written_table", lambda df, name: written.append(write(df, name)) or written[-1])
+    pings = [(d, T, 12.9, 77.0 + (d or 9) / 10) for d in (1, 2, 3, None)] * 2
+    out = nearest_drivers_at_request(_pickups(spark, [(12.9, 77.31), (12.9, 77.89)]), spark.createDataFrame(
+        pings, "driver_id BIGINT, ping_at TIMESTAMP, driver_lat DOUBLE, driver_lon DOUBLE")).collect()
+    assert {(r.order_id, r.driver_id) for r in out} == {("o0", 3), ("o1", None)} and len(out) == 2
+    assert [t.count() for t in written] == [4]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_tables_equal_brute_force(spark, folder):
     import os
