@@ -1,69 +1,87 @@
 """Exact top-k inner-product search by Fagin's threshold algorithm over blocks of vectors.
 
-Within a block, each dimension has its own sorted list. A query reads all lists from their best
-end at the same pace and scores whatever vector appears; once no unseen vector can reach the k-th
-best score, it stops. The blocks' winners are then merged.
+Within a block, each dimension has its own sorted list. All lists are read from both ends at the same
+pace, and whatever vectors appear are scored for all queries at once. A query stops when no unseen
+vector can reach its k-th best score. The blocks' winners are then merged.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plateflow.sources.tables import read_source
 
 BLOCK = 4096
+#: Queries that read the lists together, so that their scores for a block take about 2 MB.
+TOGETHER = 64
 
 
-def best_in_block(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int | None, k: int,
-                  lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(ids, scores)`` of the ``k`` best rows for ``query``, ties to the smaller id, without ``own``.
+def best_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int,
+                  lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query numbers, ids, scores)`` of each query's ``k`` best rows, ties to the smaller id.
 
-    ``lists`` has, for each column of ``vectors``, the row numbers in ascending order of value.
+    Rows whose id is the query's in ``own`` take no part. ``lists`` has, for each column of ``vectors``,
+    the row numbers in ascending order of value.
     """
-    used = np.flatnonzero(query)
-    rows, weights = len(vectors), query[used]
-    seen = np.zeros(rows, bool)
-    top_ids, top_scores = ids[:0], np.zeros(0, query.dtype)
-    begin, end = 0, min(rows, 8 if len(used) else rows)
+    rows, lowest = len(vectors), -np.inf if vectors.dtype.kind == "f" else np.iinfo(vectors.dtype).min
+    seen, reading = np.zeros(rows, bool), np.arange(len(queries))
+    asker, found, score = reading[:0], ids[:0], np.zeros(0, vectors.dtype)
+    begin, end = 0, min(rows, 8)
     while True:
-        # the best end of a list is its last one where the query's component is positive
-        reached = [lists[rows - end:rows - begin, d] if w > 0 else lists[begin:end, d] for d, w in zip(used, weights)]
-        fresh = np.unique(np.concatenate(reached)) if len(used) else np.arange(rows)
-        fresh = fresh[~seen[fresh]]
-        seen[fresh] = True
-        fresh = fresh[ids[fresh] != own] if own is not None else fresh
-        top_ids = np.concatenate([top_ids, ids[fresh]])
-        top_scores = np.concatenate([top_scores, vectors[fresh] @ query])
-        best = np.lexsort((top_ids, -top_scores))[:k]
-        top_ids, top_scores = top_ids[best], top_scores[best]
-        if end == rows or seen.all():
-            return top_ids, top_scores
-        following = [lists[rows - end - 1, d] if w > 0 else lists[end, d] for d, w in zip(used, weights)]
-        bound = (vectors[following, used] * weights).sum()
-        if len(top_ids) == k and bound < top_scores[-1]:
-            return top_ids, top_scores
+        reached = np.full(rows, end == rows)
+        reached[lists[begin:end]] = reached[lists[rows - end:rows - begin]] = True
+        fresh = np.flatnonzero(reached & ~seen)
+        seen |= reached
+        if len(fresh):
+            itself = ids[fresh] == own[reading, None]
+            scores = np.where(itself, lowest, queries[reading] @ vectors[fresh].T)
+            least = np.partition(scores, -k, axis=1)[:, -k, None] if len(fresh) > k else lowest
+            who, which = np.nonzero((scores >= least) & ~itself)
+            asker, found = np.concatenate([asker, reading[who]]), np.concatenate([found, ids[fresh[which]]])
+            score = np.concatenate([score, scores[who, which]])
+            order = np.lexsort((found, -score, asker))
+            order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]
+            asker, found, score = asker[order], found[order], score[order]
+        if seen.all():
+            return asker, found, score
+        # no unseen row has more than the next value from the top of a list, or less than the next from its bottom
+        low, high = (vectors[lists[at], np.arange(vectors.shape[1])] for at in (end, rows - end - 1))
+        bound = np.maximum(queries, 0) @ high + np.minimum(queries, 0) @ low
+        kth = np.full(len(queries), lowest, vectors.dtype)
+        full = np.flatnonzero(np.bincount(asker, minlength=len(queries)) == k)
+        kth[full] = score[np.searchsorted(asker, full, side="right") - 1]
+        reading = reading[bound[reading] >= kth[reading]]
+        if not len(reading):
+            return asker, found, score
         begin, end = end, min(rows, end * 8)
 
 
+def _matrix(parts: pa.ChunkedArray, width: int) -> np.ndarray:
+    """The lists as rows, padded with zeros."""
+    out = np.zeros((len(parts), width), np.int64)
+    out[np.arange(width) < pc.list_value_length(parts).to_numpy()[:, None]] = pc.list_flatten(parts).combine_chunks().to_numpy()
+    return out
+
+
 def _search(k: int):
     def run(key: tuple, vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        out: list[tuple[int, int, int]] = []
+        out = []
         if vectors.num_rows and queries.num_rows:
-            width = max(len(v) for t in (vectors, queries) for v in t["parts"].to_pylist())
-            def matrix(t):
-                return np.array([v + [0] * (width - len(v)) for v in t["parts"].to_pylist()], np.int64).reshape(-1, width)
-            table, asked = matrix(vectors), matrix(queries)
+            width = max(pc.max(pc.list_value_length(t["parts"])).as_py() for t in (vectors, queries))
+            table, asked = (_matrix(t["parts"], width) for t in (vectors, queries))
             # products of floats are exact below 2**53, and much faster
             if width * float(np.abs(table).max(initial=0)) * float(np.abs(asked).max(initial=0)) < 2 ** 53:
                 table, asked = table.astype(float), asked.astype(float)
-            lists, ids = np.argsort(table, axis=0, kind="stable"), vectors["vec_id"].to_numpy()
-            for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
-                found = best_in_block(table, ids, query, query_id, k, lists)
-                out += [(query_id, i, int(s)) for i, s in zip(*found)]
-        columns = list(zip(*out)) or [(), (), ()]
+            lists, ids, own = np.argsort(table, axis=0, kind="stable"), vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+            for first in range(0, len(asked), TOGETHER):
+                some = slice(first, first + TOGETHER)
+                asker, found, score = best_in_block(table, ids, asked[some], own[some], k, lists)
+                out.append((own[some][asker], found, score.astype(np.int64)))
+        columns = [np.concatenate(c) for c in zip(*out)] or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
     return run
 

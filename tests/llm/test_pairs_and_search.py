@@ -159,6 +159,23 @@ def test_top_k_equals_brute_force_with_ties_and_nulls(spark):
     assert top_k.top_k(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_queries_of_a_block_are_searched_together(monkeypatch):
+    """One pass over a block serves many queries, also with short and empty vectors, zeros and repeated ids."""
+    passes, search = [], top_k.best_in_block
+    monkeypatch.setattr(top_k, "best_in_block", lambda *block: passes.append(1) or search(*block))
+    rng = np.random.default_rng(4)
+    ids = [i % 650 for i in range(700)]
+    for scale in (1, 10 ** 7):  # the larger products are not exact as floats
+        rows = [[int(x) * scale for x in rng.geometric(0.1, 3) * rng.integers(-1, 2, 3)][:i % 4] for i in range(700)]
+        passes.clear()
+        block = pa.table({"vec_id": pa.array(ids, pa.int64()), "parts": pa.array(rows, pa.list_(pa.int64()))})
+        found = top_k._search(5)((), block, block.slice(0, 100)).to_pylist()
+        for query, mine in zip(ids, rows[:100]):
+            scored = [(-sum(a * b for a, b in zip(mine, other)), i) for i, other in zip(ids, rows) if i != query]
+            assert [(-r["score"], r["vec_id"]) for r in found if r["query_id"] == query] == sorted(scored)[:5]
+        assert len(passes) == 2
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1", "https://EXAMPLE.com/de/?x", "http://x.net", "http://x.net/?q", "http://w.org/fr/a#b",
             "http://myexample.com/de/1", "no address", "", None, "http://x.net/a://b.org/fr/"]
