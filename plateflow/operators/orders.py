@@ -114,21 +114,25 @@ def similar_restaurants(orders: DataFrame, k: int = 10) -> DataFrame:
     Restaurants are dealt into blocks, and a customer's list goes once to each block that holds one of its
     restaurants. All pairs of a restaurant are made, counted and ranked there, so no pair is ever shuffled.
     """
-    visits = written_table(orders.select("restaurant_id", "customer_id").dropna().distinct(), "restaurant-visits")
-    restaurants = written_table(visits.groupBy("restaurant_id").agg(F.count("*").alias("customers"))
-                                .withColumn("number", F.monotonically_increasing_id()), "restaurant-sizes")
-    blocks = 1 + visits.count() // VISITS_PER_BLOCK
-    lists = (visits.join(F.broadcast(restaurants), "restaurant_id")
-             .groupBy("customer_id").agg(F.collect_list("number").alias("visited")))
-    dealt = (lists.select("visited", F.explode(F.array_distinct(F.transform("visited", lambda r: r % blocks))).alias("block"))
+    visits = orders.select("restaurant_id", "customer_id").dropna()
+    # numbers in the order of the ids, so that lists and ties need no ids
+    numbers = F.broadcast(written_table(visits.select("restaurant_id").distinct().orderBy("restaurant_id")
+                                        .withColumn("number", F.monotonically_increasing_id()), "restaurant-numbers"))
+    lists = written_table(visits.join(numbers, "restaurant_id").groupBy("customer_id")
+                          .agg(F.collect_set("number").alias("visited")).select("visited"), "restaurant-visits")
+    sizes = written_table(lists.select(F.explode("visited").alias("number")).groupBy("number")
+                          .agg(F.count("*").alias("customers")), "restaurant-sizes")
+    blocks = 1 + (sizes.agg(F.sum("customers")).first()[0] or 0) // VISITS_PER_BLOCK
+    dealt = (lists.where(F.size("visited") > 1)
+             .select("visited", F.explode(F.array_distinct(F.transform("visited", lambda r: r % blocks))).alias("block"))
              .repartition(blocks, "block"))
     shared = (dealt.select("block", "visited", F.explode(F.filter("visited", lambda r: r % blocks == F.col("block"))).alias("number"))
               .select("block", "number", F.explode("visited").alias("other")).where("number <> other")
               .groupBy("block", "number", "other").agg(F.count("*").alias("shared_customers")))
-    similar = restaurants.toDF("similar_restaurant_id", "other_customers", "other")
     either = F.col("customers") + F.col("other_customers") - F.col("shared_customers")
-    best = Window.partitionBy("block", "number").orderBy(F.desc("similarity"), "similar_restaurant_id")
-    return (shared.join(F.broadcast(restaurants), "number").join(F.broadcast(similar), "other")
+    best = Window.partitionBy("block", "number").orderBy(F.desc("similarity"), "other")
+    return (shared.join(F.broadcast(sizes), "number").join(F.broadcast(sizes.toDF("other", "other_customers")), "other")
             .withColumn("similarity", F.col("shared_customers") / either)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .join(numbers, "number").join(numbers.toDF("similar_restaurant_id", "other"), "other")
             .select("restaurant_id", "rank", "similar_restaurant_id", "shared_customers", "similarity"))

@@ -25,3 +25,19 @@ def test_a_guest_of_very_many_restaurants_adds_no_shuffled_pairs(spark, monkeypa
     similar.explain()
     shuffled_by = re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out)
     assert not any("restaurant_id" in keys or "other" in keys for keys in shuffled_by)
+
+
+def test_each_visit_is_shuffled_once(spark, monkeypatch, capsys):
+    """Repeats go with the shuffle that brings a customer's visits together; ties follow the restaurants' ids."""
+    write = orders.written_table
+    monkeypatch.setattr(orders, "written_table", lambda frame, name: frame.explain() or write(frame, name))
+    rows = [(r, "c1") for r in ("b", "a", "é", "B", "b")] + [("alone", "c2"), ("a", None), (None, None)]
+    frame = spark.createDataFrame(rows, "restaurant_id string, customer_id string")
+    similar = orders.similar_restaurants(frame)
+    ids = ["B", "a", "b", "é"]
+    assert sorted(map(tuple, similar.collect())) == [
+        (r, i, other, 1, 1.0) for r in ids for i, other in enumerate([x for x in ids if x != r], 1)]
+    similar.explain()
+    shuffled_by = re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out)
+    assert sum("customer_id" in keys for keys in shuffled_by) == 1
+    assert orders.similar_restaurants(frame.limit(0)).count() == 0
